@@ -149,17 +149,23 @@ def review_queue(runs: DataFrame, outcomes: DataFrame, radii: DataFrame, small_r
     )
 
 
+# Initial agent state: each field's value before any step sets it, and its type.
 STATE_FIELDS = {
-    "attempts": F.lit(0).cast("int"),
-    "status": F.lit("running"),
-    "tier": F.lit("T3"),
-    "test_result": F.lit(""),
-    "semantic_result": F.lit(""),
-    "blast_radius": F.lit(0).cast("long"),
-    "pr_url": F.lit(""),
+    "attempts": (0, "int"),
+    "status": ("running", "string"),
+    "tier": ("T3", "string"),
+    "test_result": ("", "string"),
+    "semantic_result": ("", "string"),
+    "blast_radius": (0, "bigint"),
+    "pr_url": ("", "string"),
 }
 
 
+def initial(field: str) -> Column:
+    value, dtype = STATE_FIELDS[field]
+    return F.lit(value).cast(dtype)
+
+
 def run_history(steps: DataFrame) -> DataFrame:
     """The full agent state after every step, rebuilt from partial step updates.
 
@@ -172,7 +178,7 @@ def run_history(steps: DataFrame) -> DataFrame:
     return s.select(
         "run_id", "step_no", "node", "recorded_at",
         F.coalesce(F.lead("node").over(order), F.lit("END")).alias("next_node"),
-        *[F.coalesce(F.last(c, ignorenulls=True).over(upto), init).alias(c) for c, init in STATE_FIELDS.items()],
+        *[F.coalesce(F.last(c, ignorenulls=True).over(upto), initial(c)).alias(c) for c in STATE_FIELDS],
     )
 
 
