@@ -164,3 +164,72 @@ def sum_reconciliation(spark: SparkSession, data_dir: str, env: str = "staging")
     target, _ = _backfill(spark, data_dir, folder, env)
     raw = read_table(spark, data_dir, "raw_sales")
     return S.sum_reconciliation(raw, spark.read.parquet(target.path))
+
+
+def staging_run(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
+    """Run every distinct proposed fix's statements in order in a staging schema of this run.
+
+    SQL statements can only be issued from the driver, so identical fix texts are
+    first collapsed by Spark and each distinct text runs once; its per-statement
+    outcome is then joined back to every attempt that proposed it. Statements are
+    separated by ``;``; blank ones are skipped and a fix stops at its first failing
+    statement. Output: one row per (run_id, attempt_no): statements attempted, ran and
+    the first failure.
+    """
+    from pipecheck.operators.writers import run_statements
+
+    attempts = read_table(spark, data_dir, "fix_attempts").dropDuplicates(["run_id", "attempt_no"])
+    fixes = attempts.select("proposed_fix").distinct()
+    schema = "staging_run_" + run_folder(spark, "x").rsplit("-", 1)[-1]
+    results = []
+    current = spark.catalog.currentDatabase()
+    try:
+        for row in fixes.toLocalIterator():
+            text = row["proposed_fix"]
+            log = run_statements(spark, (text or "").split(";"), schema=schema, env=env)
+            failed = [r for r in log if not r["ok"]]
+            results.append((text, len(log), sum(r["ok"] for r in log),
+                            failed[0]["position"] if failed else None, failed[0]["error"] if failed else None))
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    outcome = spark.createDataFrame(
+        results, "proposed_fix string, n_statements int, n_ran int, failed_statement int, error string"
+    )
+    return attempts.join(outcome, attempts["proposed_fix"].eqNullSafe(outcome["proposed_fix"])).select(
+        "run_id", "attempt_no", "n_statements", "n_ran", "failed_statement", "error",
+        F.col("failed_statement").isNull().alias("ok"),
+    )
+
+
+def rerun_diff(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
+    """Idempotence of three writers: rows that differ between applying each once and twice."""
+    folder = run_folder(spark, "rerun-diff")
+    raw = read_table(spark, data_dir, "raw_sales")
+
+    def snapshot(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    results = []
+    # Replace: the per-user totals into an empty target, once and twice.
+    t = Target(f"{folder}/replace_target", None, env)
+    once = snapshot(replace_table(S.daily_sales_totals(raw), t), "replace_once")
+    twice = replace_table(S.daily_sales_totals(raw), t)
+    results.append(("replace_daily_sales", once, twice))
+    # Append: landed sales into an empty table, once and twice.
+    t = Target(f"{folder}/append_target", None, env)
+    once = snapshot(append_rows(raw, t), "append_once")
+    twice = append_rows(raw, t)
+    results.append(("append_sales", once, twice))
+    # Merge: the correction feed into a copy of landed sales, once and twice.
+    t = _landed_copy(spark, data_dir, folder, env)
+    corrections = read_table(spark, data_dir, "sale_corrections")
+    once = snapshot(merge_corrections_once(spark, t, corrections, folder), "merge_once")
+    twice = merge_corrections_once(spark, t, corrections, folder)
+    results.append(("merge_corrections", once, twice))
+    rows = []
+    for name, a, b in results:
+        b = b.select(*a.columns)
+        rows.append((name, a.exceptAll(b).count(), b.exceptAll(a).count()))
+    out = spark.createDataFrame(rows, "writer string, rows_only_once bigint, rows_only_twice bigint")
+    return out.withColumn("idempotent", (F.col("rows_only_once") == 0) & (F.col("rows_only_twice") == 0))

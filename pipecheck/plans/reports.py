@@ -71,3 +71,24 @@ def previous_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_validation_previous_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard checks per sales day with the previous day's count as baseline."""
     return S.daily_validation(_raw(spark, data_dir))
+
+
+def check_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales day, caller-defined checks over the day's statistics in place of the standard ones.
+
+    The checks here: the day has rows; at most 5% of its rows lack a user; no sale id
+    is null; the amount total is a number (no NaN amount).
+    """
+    from pyspark.sql import functions as F
+
+    from pipecheck.operators.checks import Check
+    from pipecheck.operators.validation import evaluate_checks
+
+    stats = S.stats_by_day(_raw(spark, data_dir))
+    checks = [
+        Check("has_rows", F.col("row_count") > 0),
+        Check("null_user_share_at_most_5pct", F.col("null_user_id") <= F.col("row_count") * F.lit(0.05)),
+        Check("no_null_sale_id", F.col("null_sale_id") == 0),
+        Check("amount_total_is_number", ~F.isnan("sum_amount")),
+    ]
+    return evaluate_checks(stats, checks).drop("checks")
