@@ -24,44 +24,69 @@ UNKNOWN_RADIUS = 9999
 SMALL_RADIUS = 3
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` to ``path`` and return its row count from the same job."""
-    from pyspark.sql import Observation
+def short_paths(spark: SparkSession, edges: DataFrame, folder: str, hops: int, reverse: bool = False) -> DataFrame:
+    """``(manifest_id, _from, _to, hops)``: the fewest edges from ``_from`` to ``_to``, when at most ``hops``.
 
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"])
+    Built by ``hops - 1`` joins with the edges in one job and written once, so each step of
+    :func:`reachable` can advance ``hops`` levels at a time.
+    """
+    src, dst = ("child", "parent") if reverse else ("parent", "child")
+    step = edges.select("manifest_id", F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct()
+    paths = step.withColumn("hops", F.lit(1))
+    last = step
+    for h in range(2, hops + 1):
+        last = (
+            last.alias("p").join(step.alias("e"), (F.col("p.manifest_id") == F.col("e.manifest_id")) & (F.col("p._to") == F.col("e._from")))
+            .select(F.col("p.manifest_id").alias("manifest_id"), F.col("p._from").alias("_from"), F.col("e._to").alias("_to"))
+            .distinct()
+        )
+        paths = paths.unionByName(last.withColumn("hops", F.lit(h)))
+    best = paths.groupBy("manifest_id", "_from", "_to").agg(F.min("hops").alias("hops"))
+    best.write.mode("overwrite").parquet(f"{folder}/within")
+    return spark.read.parquet(f"{folder}/within")
 
 
-def reachable(spark: SparkSession, edges: DataFrame, roots: DataFrame, folder: str, reverse: bool = False) -> DataFrame:
+def reachable(
+    spark: SparkSession, edges: DataFrame, roots: DataFrame, folder: str, reverse: bool = False, hops: int = 4
+) -> DataFrame:
     """All ``(manifest_id, root, node, distance)`` with ``node`` reachable from ``root``.
 
     ``roots`` has ``manifest_id, root``. With ``reverse`` the edges are followed from
-    child to parent (upstream). ``distance`` is the fewest edges, at least 1. Level
-    ``k`` is written to ``<folder>/level=k``; reading the folder gives every pair seen
-    so far, which the next level removes with one anti-join.
+    child to parent (upstream). ``distance`` is the fewest edges, at least 1.
+
+    Breadth-first, ``hops`` levels per step: the frontier holds the nodes at distance
+    exactly ``k``; every shortest path to a node farther away passes through it, so a
+    node first met ``h <= hops`` edges beyond the frontier (and not seen before) is at
+    distance ``k + h``. The next frontier is the nodes at ``k + hops``. Each step is
+    written to ``<folder>/step=i``; reading the folder gives every pair seen so far.
     """
-    src, dst = ("child", "parent") if reverse else ("parent", "child")
-    step = edges.select("manifest_id", F.col(src).alias("_from"), F.col(dst).alias("_to"))
-    frontier = roots.select("manifest_id", "root").distinct().withColumn("node", F.col("root"))
-    level = 0
+    within = short_paths(spark, edges, f"{folder}/paths", hops, reverse)
+    frontier = roots.select("manifest_id", "root").distinct().select(
+        "manifest_id", "root", F.col("root").alias("node"), F.lit(0).alias("distance")
+    )
+    found = f"{folder}/found"
+    step_no = 0
     while True:
-        level += 1
-        nxt = (
-            frontier.join(step, (frontier["manifest_id"] == step["manifest_id"]) & (frontier["node"] == step["_from"]))
-            .select(frontier["manifest_id"], frontier["root"], step["_to"].alias("node"))
-            .distinct()
+        step_no += 1
+        cand = (
+            frontier.join(within, (frontier["manifest_id"] == within["manifest_id"]) & (frontier["node"] == within["_from"]))
+            .select(frontier["manifest_id"], frontier["root"], within["_to"].alias("node"),
+                    (frontier["distance"] + within["hops"]).alias("distance"))
+            .groupBy("manifest_id", "root", "node")
+            .agg(F.min("distance").alias("distance"))
         )
-        if level > 1:
-            seen = spark.read.parquet(folder).select("manifest_id", "root", "node")
-            nxt = nxt.join(seen, ["manifest_id", "root", "node"], "left_anti")
-        path = f"{folder}/level={level}"
-        if _write_counted(nxt, path) == 0:
+        if step_no > 1:
+            seen = spark.read.parquet(found).select("manifest_id", "root", "node")
+            cand = cand.join(seen, ["manifest_id", "root", "node"], "left_anti")
+        path = f"{found}/step={step_no}"
+        cand.write.mode("overwrite").parquet(path)
+        level = step_no * hops
+        frontier = spark.read.parquet(path).filter(F.col("distance") == level).select(
+            "manifest_id", "root", "node", "distance"
+        )
+        if frontier.isEmpty():
             break
-        frontier = spark.read.parquet(path)
-    return spark.read.parquet(folder).select(
-        "manifest_id", "root", "node", F.col("level").cast("int").alias("distance")
-    )
+    return spark.read.parquet(found).select("manifest_id", "root", "node", F.col("distance").cast("int"))
 
 
 def path_index(nodes: DataFrame) -> DataFrame:

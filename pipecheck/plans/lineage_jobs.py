@@ -41,9 +41,8 @@ def load_lineage(spark: SparkSession, data_dir: str, label: str) -> Lineage:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         out[name] = spark.read.parquet(f"{folder}/{name}")
     health = M.manifest_health(parsed, out["edges"])
-    health.write.mode("overwrite").parquet(f"{folder}/health")
     manifests = parsed.select("manifest_id", "project", "generated_at", "status")
-    return Lineage(folder, manifests, out["nodes"], out["edges"], spark.read.parquet(f"{folder}/health"))
+    return Lineage(folder, manifests, out["nodes"], out["edges"], health)
 
 
 def _ok(lin: Lineage, df: DataFrame) -> DataFrame:
@@ -72,10 +71,7 @@ def _incident_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resolved_runs(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
     index = L.path_index(lin.nodes)
-    resolved = L.resolve_changes(_incident_runs(spark, data_dir), lin.health, index)
-    path = f"{lin.folder}/resolved_runs"
-    resolved.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return L.resolve_changes(_incident_runs(spark, data_dir), lin.health, index)
 
 
 def _roots(resolved: DataFrame) -> DataFrame:
