@@ -147,20 +147,25 @@ def latest_sales_snapshot(raw: DataFrame) -> DataFrame:
 
     Amount order puts null last and NaN above every number. The remaining columns
     only break ties between rows the rule leaves equal, so the choice is deterministic.
+    It is one aggregation (``min_by`` over a rank struct), so even a sale id holding a
+    large share of rows is reduced on the map side instead of sorted in one task.
     """
-    order = [
-        F.col("loaded_at").desc(),
-        F.col("batch_id").desc(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("amount").asc_nulls_last(),
-        F.col("user_id").asc_nulls_last(),
-        F.col("sale_ts").asc_nulls_last(),
-        F.col("currency").asc_nulls_last(),
-        F.col("channel").asc_nulls_last(),
-        F.col("note").asc_nulls_last(),
-    ]
-    w = Window.partitionBy("sale_id").orderBy(*order)
-    return raw.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*SALES_COLUMNS)
+    def asc_nulls_last(c: str) -> Column:
+        return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
+
+    rank = F.struct(
+        (-F.unix_micros("loaded_at")).alias("loaded"),
+        (-F.col("batch_id")).alias("batch"),
+        asc_nulls_last("source_file").alias("file"),
+        asc_nulls_last("amount").alias("amount"),
+        *[asc_nulls_last(c).alias(c) for c in ("user_id", "sale_ts", "currency", "channel", "note")],
+    )
+    others = [c for c in SALES_COLUMNS if c != "sale_id"]
+    return (
+        raw.groupBy("sale_id")
+        .agg(F.min_by(F.struct(*others), rank).alias("_row"))
+        .select("sale_id", *[F.col(f"_row.{c}").alias(c) for c in others])
+    )
 
 
 # ---------------------------------------------------------------- dimensions
@@ -237,8 +242,10 @@ def upsert_source(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     ups = corrections.filter(norm_text("action").isin("update", "insert"))
     quarantine = ups.filter(F.col("sale_id").isNull()).withColumn("reason", F.lit("null_sale_id"))
     keyed = ups.filter(F.col("sale_id").isNotNull())
-    w = Window.partitionBy("sale_id").orderBy(F.col("corrected_at").desc(), F.col("correction_id").desc())
-    latest = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("sale_id", "amount", "user_id")
+    rank = F.struct("corrected_at", "correction_id")
+    latest = keyed.groupBy("sale_id").agg(F.max_by(F.struct("amount", "user_id"), rank).alias("_c")).select(
+        "sale_id", "_c.amount", "_c.user_id"
+    )
     return latest, quarantine
 
 

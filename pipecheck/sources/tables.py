@@ -76,13 +76,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a raw table's landing folder as a stream of Parquet files, declared schema, no inference.
+    """Read a raw table as a stream of Parquet files, declared schema, no inference.
 
-    The data folder holds one file per table, so the file name filters the folder.
+    The table may be one file or a folder of files. The file stream source needs a
+    folder or a glob, so the location is given as a one-character glob that matches
+    exactly ``<name>.parquet``, file or folder alike.
     """
+    location = table_path(data_dir, name)
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
+        .parquet(location[:-1] + "[" + location[-1] + "]")
     )
