@@ -26,17 +26,23 @@ from pipecheck.sources.tables import SALES_COLUMNS, read_table
 DAILY_SALES = "staging.daily_sales"
 
 
-def repair_daily_sales(spark: SparkSession, data_dir: str, env: str = "staging", folder: str | None = None) -> DataFrame:
+def repair_daily_sales(
+    spark: SparkSession, data_dir: str, env: str = "staging", folder: str | None = None, validate: bool = True
+) -> DataFrame:
     """Rebuild ``staging.daily_sales`` (per-user totals without keyless rows) as a rerunnable replace.
 
     The replace is applied twice, as a rerun would, and the table is validated
     against every check spec that names it; the verdicts are written beside it.
+    With ``validate=False`` the table is written once and not validated (for callers
+    that validate it themselves).
     """
     folder = folder or run_folder(spark, "daily-sales")
     raw = read_table(spark, data_dir, "raw_sales")
     target = Target(f"{folder}/daily_sales", DAILY_SALES, env)
     totals = S.daily_sales_totals(raw)
-    replace_table(totals, target)
+    out = replace_table(totals, target)
+    if not validate:
+        return out
     out = replace_table(totals, target)
     specs = spec_catalog(read_table(spark, data_dir, "spec_files"))
     mine = specs.filter(F.col("table_name") == DAILY_SALES)

@@ -134,3 +134,19 @@ def test_review_queue(spark, mid_dir):
         assert (r.tier, r.status, r.approver) == rule, run
         assert (r.attempts, r.is_idempotent, r.is_data_fix, r.blast_radius) == (n, idem, fixd, radius), run
         assert (r.has_runbook, r.draft, r.branch, r.summary) == (bool(book), outcome == "gave_up", f"ai-fix/{issue}", summary), run
+
+
+def test_check_suite_agrees_with_verdicts(spark, mid_dir):
+    from pipecheck.plans import building_blocks
+
+    suite = building_blocks.check_suite(spark, mid_dir).collect()
+    verdicts = {r.issue_id: r for r in validation.validate_issue_outputs(spark, mid_dir).collect()}
+    by_issue = {}
+    for r in suite:
+        by_issue.setdefault(r.issue_id, []).append(r)
+    assert set(by_issue) == {i for i, v in verdicts.items() if v.verdict != "ERROR"}
+    for issue, checks in by_issue.items():
+        checks.sort(key=lambda r: r.position)
+        assert [c.position for c in checks] == list(range(len(checks)))
+        assert len(checks) == verdicts[issue].n_checks
+        assert "; ".join(c.check for c in checks if not c.passed) == verdicts[issue].failed_checks
