@@ -210,9 +210,10 @@ def production_targets(incidents: DataFrame) -> DataFrame:
 def match_runbooks(spark: SparkSession, runs: DataFrame, catalog: DataFrame, broadcast_limit: int = 5000) -> DataFrame:
     """All ``(run_id, runbook_issue_id)`` whose signature matches the run's error log.
 
-    Signatures are few (one per runbook file). They are counted first; each chunk of
-    at most ``broadcast_limit`` signatures is broadcast and matched with a nested-loop
-    theta join, so the broadcast stays bounded however many runbooks exist.
+    Signatures are few (one per runbook file). They are counted first; beyond
+    ``broadcast_limit`` they are split into hash chunks of about half that size, and
+    each chunk is broadcast and matched with a nested-loop theta join, so the broadcast
+    stays bounded however many runbooks exist.
     """
     sigs = catalog.filter(F.col("signature").isNotNull()).select(
         F.col("issue_id").alias("runbook_issue_id"), F.col("signature").alias("_sig")
@@ -220,10 +221,11 @@ def match_runbooks(spark: SparkSession, runs: DataFrame, catalog: DataFrame, bro
         "_valid", F.expr("try_reflect('java.util.regex.Pattern', 'compile', _sig)").isNotNull()
     )
     n = sigs.count()
-    chunks = max(1, -(-n // broadcast_limit))
-    w = Window.orderBy("runbook_issue_id")
+    # Hash chunks (twice as many as needed, so each stays near half the limit) keep the
+    # split distributed: no global sort of the signatures.
+    chunks = 1 if n <= broadcast_limit else 2 * -(-n // broadcast_limit)
     if chunks > 1:
-        sigs = sigs.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / broadcast_limit))
+        sigs = sigs.withColumn("_chunk", F.pmod(F.xxhash64("runbook_issue_id", "_sig"), F.lit(chunks)))
     logs = runs.select("run_id", "issue_id", "error_log")
     out = None
     for k in range(chunks):

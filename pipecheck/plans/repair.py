@@ -207,6 +207,23 @@ def staging_run(spark: SparkSession, data_dir: str, env: str = "staging") -> Dat
     )
 
 
+def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``rows_only_once`` (rows of ``a`` not matched in ``b``) and ``rows_only_twice`` (the reverse).
+
+    Rows are compared as multisets, null equal to null and NaN equal to NaN: one
+    aggregation counts each distinct row on both sides, so a single shuffle serves both
+    directions.
+    """
+    tagged = a.select(F.struct(*a.columns).alias("_row"), F.lit(1).alias("_side")).unionByName(
+        b.select(F.struct(*b.columns).alias("_row"), F.lit(-1).alias("_side"))
+    )
+    per_row = tagged.groupBy("_row").agg(F.sum("_side").alias("_d"))
+    return per_row.agg(
+        F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("long").alias("rows_only_once"),
+        F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("long").alias("rows_only_twice"),
+    )
+
+
 def rerun_diff(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Idempotence of three writers: rows that differ between applying each once and twice."""
     folder = run_folder(spark, "rerun-diff")
@@ -233,9 +250,6 @@ def rerun_diff(spark: SparkSession, data_dir: str, env: str = "staging") -> Data
     once = snapshot(merge_corrections_once(spark, t, corrections, folder), "merge_once")
     twice = merge_corrections_once(spark, t, corrections, folder)
     results.append(("merge_corrections", once, twice))
-    rows = []
-    for name, a, b in results:
-        b = b.select(*a.columns)
-        rows.append((name, a.exceptAll(b).count(), b.exceptAll(a).count()))
-    out = spark.createDataFrame(rows, "writer string, rows_only_once bigint, rows_only_twice bigint")
+    parts = [multiset_difference(a, b.select(*a.columns)).select(F.lit(name).alias("writer"), "*") for name, a, b in results]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("idempotent", (F.col("rows_only_once") == 0) & (F.col("rows_only_twice") == 0))

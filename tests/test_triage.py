@@ -138,3 +138,17 @@ def test_runbook_match_regex_and_literal(spark):
 def test_error_signature(spark):
     df = spark.createDataFrame([("Trace\n  at x 12\nError: Row 42 of 7 failed  \n\n",), ("   \n",)], "log string")
     assert [r[0] for r in df.select(TR.error_signature("log")).collect()] == ["error: row # of # failed", ""]
+
+
+def test_runbook_match_in_chunks_equals_one_broadcast(spark):
+    files = spark.createDataFrame(
+        [(f"runbooks/r{i}.md", f"Error signature: `code {i}`") for i in range(7)] + [("runbooks/x.md", "Error signature: `co.e 3`")],
+        "path string, content string",
+    )
+    runs = spark.createDataFrame(
+        [(f"run{i}", "r0", f"failed with code {i % 9}") for i in range(20)], "run_id string, issue_id string, error_log string"
+    )
+    cat = runbook_catalog(files)
+    whole = sorted(map(tuple, TR.match_runbooks(spark, runs, cat).collect()))
+    chunked = sorted(map(tuple, TR.match_runbooks(spark, runs, cat, broadcast_limit=2).collect()))
+    assert whole == chunked and len(whole) > 0
