@@ -66,3 +66,36 @@ def test_batch_stats_and_run_state_split(spark, small_dir, scratch_dir):
     last = state.filter(F.col("run_id").isNotNull()).select("run_id", "last_step").collect()
     want = dict(con.execute("SELECT run_id, max(step_no) FROM run_steps GROUP BY run_id").fetchall())
     assert {r.run_id: r.last_step for r in last} == want
+
+
+def test_late_cut_and_drift_alerts_split(spark, small_dir, scratch_dir):
+    import os
+
+    src = f"{scratch_dir}/sales"
+    os.makedirs(src)
+    landing(small_dir, src, "raw_sales", "loaded_at", 7)
+    con = oracle.duck(small_dir)
+    totals = SJ.daily_totals_late_cut(stream(spark, src, "raw_sales"), f"{scratch_dir}/late")
+    sql = (
+        "WITH r AS (SELECT CAST(timezone('UTC', sale_ts) AS DATE) AS day, amount, "
+        "timezone('UTC', loaded_at) > CAST(CAST(timezone('UTC', sale_ts) AS DATE) AS TIMESTAMP) + INTERVAL 48 HOUR AS late FROM raw_sales) "
+        "SELECT day, CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS rows, "
+        "CAST(coalesce(sum(CASE WHEN NOT late AND NOT isnan(amount) THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS DECIMAL(38,2)) AS amount, "
+        "CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows FROM r GROUP BY day"
+    )
+    assert oracle.diff(totals, con, sql) is None
+    # Every day was closed exactly once, with its final on-time totals.
+    closed = spark.read.option("basePath", f"{scratch_dir}/late/closed_days").parquet(f"{scratch_dir}/late/closed_days")
+    rows = closed.select("day", "rows", "amount").collect()
+    assert len(rows) == len({r.day for r in rows})
+    final = {r.day: (r.rows, r.amount) for r in totals.collect()}
+    assert all(final[r.day] == (r.rows, r.amount) for r in rows)
+    alerts = SJ.drift_alerts(stream(spark, src, "raw_sales"), f"{scratch_dir}/drift")
+    sql = (
+        "WITH b AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS row_count FROM raw_sales GROUP BY batch_id), "
+        "l AS (SELECT batch_id, row_count, lag(batch_id) OVER (ORDER BY batch_id) AS previous_batch, "
+        "lag(row_count) OVER (ORDER BY batch_id) AS baseline FROM b) "
+        "SELECT batch_id, row_count, previous_batch, baseline, abs(row_count - baseline) / CAST(baseline AS DOUBLE) AS drift "
+        "FROM l WHERE baseline IS NOT NULL AND baseline <> 0 AND abs(row_count - baseline) / CAST(baseline AS DOUBLE) > 0.10"
+    )
+    assert oracle.diff(alerts, con, sql) is None
