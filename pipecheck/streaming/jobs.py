@@ -70,13 +70,29 @@ def batch_stats(stream: DataFrame, folder: str) -> DataFrame:
     return latest(stream.sparkSession, log, ["batch_id"])
 
 
+def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The small snapshot a micro-batch left for the next one (empty before the first)."""
+    log = read_log(spark, folder, upto=batch_id - 1)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    last = log.agg(F.max("batch")).first()[0]
+    return log.filter(F.col("batch") == last).drop("batch")
+
+
+_DAY_MICROS = 86_400_000_000
+_CUT_MICROS = 48 * 3_600_000_000
+
+
 def daily_totals_late_cut(stream: DataFrame, folder: str) -> DataFrame:
     """Per-day totals of on-time rows, closing each day 48 hours after it starts.
 
     On time means loaded within 48 hours of the day's start, by the row's own columns.
-    Each micro-batch updates the running totals (late rows only add to ``late_rows``,
-    a side count that never changes a closed day's totals) and appends, once, every
-    day whose close time the stream's load time has passed.
+    The streaming aggregation keeps running totals per day (late rows only add to
+    ``late_rows``, a side count that never changes a closed day's totals). Each
+    micro-batch also carries forward a small snapshot of the days still open and the
+    load-time horizon; a day is appended to the closed-days table, once, in the batch
+    whose horizon passes its close time. A micro-batch reads only the previous snapshot,
+    never the whole history.
     """
     spark = stream.sparkSession
     rows = stream.select(
@@ -88,25 +104,25 @@ def daily_totals_late_cut(stream: DataFrame, folder: str) -> DataFrame:
         F.count_if("late").cast("long").alias("late_rows"),
         F.max("loaded_at").alias("_max_loaded"),
     )
-    log, closed = f"{folder}/day_totals_log", f"{folder}/closed_days"
+    log, closed, state = f"{folder}/day_totals_log", f"{folder}/closed_days", f"{folder}/open_days"
+    close_at = F.unix_date("day").cast("long") * F.lit(_DAY_MICROS) + F.lit(_CUT_MICROS)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_updates(df.withColumn("amount", F.coalesce("_amount", F.lit(0)).cast(TOTAL)).drop("_amount"), log, batch_id)
-        now = latest(spark, log, ["day"], upto=batch_id)
-        horizon = now.agg(F.max("_max_loaded")).first()[0]
-        if horizon is None:
-            return
-        # A day closes 48 hours after its UTC start; compare in microseconds since the epoch.
-        day_start = F.unix_date("day").cast("long") * F.lit(86_400_000_000)
-        due = now.filter(F.lit(horizon).cast("timestamp") > F.timestamp_micros(day_start + F.lit(48 * 3_600_000_000)))
-        prior = read_log(spark, closed, upto=batch_id - 1)
-        if prior is not None:
-            due = due.join(prior.select("day"), "day", "left_anti")
-        write_updates(due.select("day", "rows", "amount"), closed, batch_id)
+        changed = df.withColumn("amount", F.coalesce("_amount", F.lit(0)).cast(TOTAL)).drop("_amount")
+        write_updates(changed.drop("_max_loaded"), log, batch_id)
+        prev = _previous(spark, state, batch_id, f"day date, rows bigint, amount {TOTAL}, horizon bigint")
+        before = prev.agg(F.max("horizon")).first()[0]
+        seen = changed.agg(F.max(F.unix_micros("_max_loaded"))).first()[0]
+        horizon = max(h for h in (before, seen, -1) if h is not None)
+        was_open = F.lit(True) if before is None else (close_at >= F.lit(before))
+        current = prev.select("day", "rows", "amount").join(changed.select("day"), "day", "left_anti").unionByName(
+            changed.select("day", "rows", "amount")
+        ).filter(was_open)
+        write_updates(current.filter(close_at < F.lit(horizon)), closed, batch_id)
+        write_updates(current.filter(close_at >= F.lit(horizon)).withColumn("horizon", F.lit(horizon)), state, batch_id)
 
     run_to_end(_start(agg, folder, "late_cut", sink))
-    final = latest(spark, log, ["day"])
-    return final.select("day", "rows", "amount", "late_rows")
+    return latest(spark, log, ["day"]).select("day", "rows", "amount", "late_rows")
 
 
 STATE_COLUMNS = list(TR.STATE_FIELDS)
@@ -144,20 +160,26 @@ def drift_alerts(stream: DataFrame, folder: str, tolerance: float = 0.10) -> Dat
     """Alert for every load batch whose count drifts over ``tolerance`` from the previous batch.
 
     A batch is judged once a later batch has arrived (the stream is in load order, so
-    its count is then final), against the previous batch's full count. Batches still
-    open when the stream ends are judged by :func:`flush_drift`.
+    its count is then final), against the previous batch's full count. Each micro-batch
+    carries forward only the batches not yet judged plus the last judged one (the next
+    baseline). Batches still open when the stream ends are judged by :func:`flush_drift`.
     """
     spark = stream.sparkSession
     agg = stream.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-    log, alerts = f"{folder}/batch_counts_log", f"{folder}/drift_alerts"
+    alerts, state = f"{folder}/drift_alerts", f"{folder}/open_batches"
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_updates(df, log, batch_id)
-        counts = latest(spark, log, ["batch_id"], upto=batch_id)
-        prev_log = read_log(spark, log, upto=batch_id - 1)
-        lo = None if prev_log is None else prev_log.agg(F.max("batch_id")).first()[0]
-        hi = counts.agg(F.max("batch_id")).first()[0]
-        write_updates(_judge(counts, lo, hi, tolerance), alerts, batch_id)
+        prev = _previous(spark, state, batch_id, "batch_id bigint, row_count bigint, judged boolean")
+        current = prev.join(df.select("batch_id"), "batch_id", "left_anti").unionByName(
+            df.select("batch_id", "row_count", F.lit(False).alias("judged"))
+        )
+        hi = current.agg(F.max("batch_id")).first()[0]
+        if hi is None:
+            return
+        write_updates(_judge(current, hi, tolerance), alerts, batch_id)
+        last_judged = current.filter(F.col("batch_id") < hi).agg(F.max("batch_id")).first()[0]
+        keep = current.filter((F.col("batch_id") >= hi) | (F.col("batch_id") == F.lit(last_judged)))
+        write_updates(keep.withColumn("judged", F.col("batch_id") < hi), state, batch_id)
 
     run_to_end(_start(agg, folder, "drift", sink))
     flush_drift(spark, folder, tolerance)
@@ -167,18 +189,18 @@ def drift_alerts(stream: DataFrame, folder: str, tolerance: float = 0.10) -> Dat
 ALERT_SCHEMA = "batch_id bigint, row_count bigint, previous_batch bigint, baseline bigint, drift double"
 
 
-def _judge(counts: DataFrame, lo, hi, tolerance: float, include_hi: bool = False) -> DataFrame:
+def _judge(counts: DataFrame, hi, tolerance: float, include_hi: bool = False) -> DataFrame:
+    """Alerts for the not-yet-judged batches below ``hi`` (or up to it), each against its predecessor."""
     from pyspark.sql import Window
 
-    # One row per load hour: the window's single partition is bounded by the time span.
+    # Only open batches and one baseline are here: the window's single partition is tiny.
     w = Window.orderBy("batch_id")
     j = counts.select(
-        "batch_id", "row_count", F.lag("batch_id").over(w).alias("previous_batch"),
+        "batch_id", "row_count", "judged", F.lag("batch_id").over(w).alias("previous_batch"),
         F.lag("row_count").over(w).alias("baseline"),
     )
-    cond = F.lit(True) if lo is None else (F.col("batch_id") >= F.lit(lo))
-    cond = cond & ((F.col("batch_id") <= F.lit(hi)) if include_hi else (F.col("batch_id") < F.lit(hi)))
-    j = j.filter(cond).withColumn("drift", drift_ratio(F.col("row_count"), F.col("baseline")))
+    upper = (F.col("batch_id") <= F.lit(hi)) if include_hi else (F.col("batch_id") < F.lit(hi))
+    j = j.filter(upper & ~F.col("judged")).withColumn("drift", drift_ratio(F.col("row_count"), F.col("baseline")))
     return j.filter(~row_drift(F.col("row_count"), F.col("baseline"), tolerance)).select(
         "batch_id", "row_count", "previous_batch", "baseline", "drift"
     )
@@ -186,14 +208,14 @@ def _judge(counts: DataFrame, lo, hi, tolerance: float, include_hi: bool = False
 
 def flush_drift(spark: SparkSession, folder: str, tolerance: float = 0.10) -> None:
     """Judge the batches still open when the stream ended (the last one)."""
-    log, alerts = f"{folder}/batch_counts_log", f"{folder}/drift_alerts"
-    full = read_log(spark, log)
-    if full is None:
+    alerts, state = f"{folder}/drift_alerts", f"{folder}/open_batches"
+    log = read_log(spark, state)
+    if log is None:
         return
-    last_batch = full.agg(F.max("batch")).first()[0]
-    counts = latest(spark, log, ["batch_id"])
-    hi = counts.agg(F.max("batch_id")).first()[0]
-    write_updates(_judge(counts, hi, hi, tolerance, include_hi=True), alerts, last_batch + 1)
+    last = log.agg(F.max("batch")).first()[0]
+    current = log.filter(F.col("batch") == last).drop("batch")
+    hi = current.agg(F.max("batch_id")).first()[0]
+    write_updates(_judge(current, hi, tolerance, include_hi=True), alerts, last + 1)
 
 
 INCIDENT_COLUMNS = ["issue_id", "run_id", "trace_url", "runbook", "diagnosis", "opened_at", "manifest_id", "file_path"]
