@@ -120,6 +120,16 @@ def review_queue(runs: DataFrame, outcomes: DataFrame, radii: DataFrame, small_r
     idempotent with runbook; idempotent; anything else.
     """
     j = runs.join(outcomes, "run_id", "left").join(radii.select("run_id", F.col("blast_radius").alias("_radius")), "run_id", "left")
+    return decide(j, small_radius)
+
+
+def decide(j: DataFrame, small_radius: int = 3) -> DataFrame:
+    """The tier rules on one row per run.
+
+    ``j`` has run_id, issue_id, has_runbook, diagnosis, trace_url, outcome (null means
+    running), attempts, passing_fix and ``_radius`` (the run's blast radius). Works on
+    batch and streaming DataFrames alike.
+    """
     outcome = F.coalesce(F.col("outcome"), F.lit("running"))
     fixed = outcome == "fixed"
     idem = F.when(fixed, is_idempotent("passing_fix")).otherwise(F.lit(False))

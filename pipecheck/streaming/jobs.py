@@ -221,6 +221,61 @@ def flush_drift(spark: SparkSession, folder: str, tolerance: float = 0.10) -> No
 INCIDENT_COLUMNS = ["issue_id", "run_id", "trace_url", "runbook", "diagnosis", "opened_at", "manifest_id", "file_path"]
 ATTEMPT_COLUMNS = ["run_id", "attempt_no", "proposed_fix", "test_result", "semantic_result", "finished_at"]
 
+RUN_STATE = (
+    "issue_id string, trace_url string, runbook string, diagnosis string, manifest_id bigint, file_path string, "
+    "has_incident boolean, first_pass int, pass_fix string, has_last boolean, max_no int, decided boolean"
+)
+DECISION = (
+    "run_id string, issue_id string, trace_url string, runbook string, diagnosis string, manifest_id bigint, "
+    "file_path string, outcome string, attempts int, passing_fix string"
+)
+
+
+def _decide_runs(key, batches, state):
+    """Per run: fold newly arrived incident and attempt rows into the run's state and emit
+    the decision once the incident is there and an attempt decides the run."""
+    import pandas as pd
+
+    (run_id,) = key
+    if state.exists:
+        (issue_id, trace_url, runbook, diagnosis, manifest_id, file_path,
+         has_incident, first_pass, pass_fix, has_last, max_no, decided) = state.get
+    else:
+        issue_id = trace_url = runbook = diagnosis = file_path = pass_fix = None
+        manifest_id = first_pass = max_no = None
+        has_incident = has_last = decided = False
+    for pdf in batches:
+        inc = pdf[pdf["_kind"] == "incident"]
+        if len(inc) and not has_incident:
+            r = inc.iloc[0]
+            issue_id, trace_url, runbook, diagnosis = r["issue_id"], r["trace_url"], r["runbook"], r["diagnosis"]
+            manifest_id = None if pd.isna(r["manifest_id"]) else int(r["manifest_id"])
+            file_path, has_incident = r["file_path"], True
+        att = pdf[pdf["_kind"] == "attempt"]
+        if len(att):
+            nos = att["attempt_no"].astype("int64")
+            passed = (att["test_result"].fillna("").str.startswith("PASS")
+                      & att["semantic_result"].fillna("").str.startswith("PASS"))
+            if passed.any():
+                best = nos[passed].idxmin()
+                if first_pass is None or int(nos[best]) < first_pass:
+                    first_pass, pass_fix = int(nos[best]), att.loc[best, "proposed_fix"]
+            has_last = bool(has_last or (nos == 3).any())
+            max_no = int(max(nos.max(), max_no or 0))
+    out = pd.DataFrame(columns=DECISION.replace(" string", "").replace(" bigint", "").replace(" int", "").split(", "))
+    fixed = first_pass is not None and first_pass <= 3
+    if not decided and has_incident and (fixed or has_last):
+        decided = True
+        out = pd.DataFrame([{
+            "run_id": run_id, "issue_id": issue_id, "trace_url": trace_url, "runbook": runbook,
+            "diagnosis": diagnosis, "manifest_id": manifest_id, "file_path": file_path,
+            "outcome": "fixed" if fixed else "gave_up", "attempts": first_pass if fixed else 3,
+            "passing_fix": pass_fix if fixed else None,
+        }])
+    state.update((issue_id, trace_url, runbook, diagnosis, manifest_id, file_path,
+                  has_incident, first_pass, pass_fix, has_last, max_no, decided))
+    yield out
+
 
 def review_queue(
     incidents: DataFrame, attempts: DataFrame, catalog: DataFrame, radii: DataFrame, folder: str
@@ -229,36 +284,32 @@ def review_queue(
 
     ``incidents`` and ``attempts`` are streams; ``catalog`` (runbooks) and ``radii``
     (``manifest_id, file_path, blast_radius`` of every resolvable file) are static. The
-    two streams are unioned; each micro-batch logs its rows, re-decides only the runs
-    it touched, and appends decisions for runs not decided before, so re-delivered
-    rows change nothing and no run is appended twice.
+    two streams are unioned and grouped by run; ``applyInPandasWithState`` keeps a small
+    per-run state (the incident fields and a summary of attempts) and emits a run's
+    decision exactly once. Stream-static joins add the runbook and blast radius, the
+    tier rules run as columns, and a file sink appends each decision once.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     spark = incidents.sparkSession
     inc = incidents.select(*INCIDENT_COLUMNS).withColumn("_kind", F.lit("incident"))
     att = attempts.select(*ATTEMPT_COLUMNS).withColumn("_kind", F.lit("attempt"))
     both = inc.unionByName(att, allowMissingColumns=True)
-    inc_log, att_log, queue_log = f"{folder}/incident_log", f"{folder}/attempt_log", f"{folder}/review_queue"
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_updates(df.filter(F.col("_kind") == "incident").select(*INCIDENT_COLUMNS), inc_log, batch_id)
-        write_updates(df.filter(F.col("_kind") == "attempt").select(*ATTEMPT_COLUMNS), att_log, batch_id)
-        touched = df.select("run_id").distinct()
-        runs = read_log(spark, inc_log, upto=batch_id)
-        tries = read_log(spark, att_log, upto=batch_id)
-        if runs is None or tries is None:
-            return
-        runs = runs.drop("batch").join(touched, "run_id", "left_semi").dropDuplicates(["run_id"])
-        tries = tries.drop("batch").join(touched, "run_id", "left_semi")
-        outcomes = TR.run_outcomes(tries).filter(F.col("outcome").isin("fixed", "gave_up"))
-        decided = runs.join(outcomes.select("run_id"), "run_id", "left_semi")
-        before = read_log(spark, queue_log, upto=batch_id - 1)
-        if before is not None:
-            decided = decided.join(before.select("run_id"), "run_id", "left_anti")
-        r = decided.join(radii, ["manifest_id", "file_path"], "left").select(
-            "run_id", F.coalesce("blast_radius", F.lit(9999)).cast("long").alias("blast_radius")
-        )
-        queue = TR.review_queue(TR.attach_runbooks(decided, catalog), outcomes, r)
-        write_updates(queue.drop("trace_url"), queue_log, batch_id)
-
-    run_to_end(_start(both, folder, "review_queue", sink, output_mode="append"))
-    return spark.read.option("basePath", queue_log).parquet(queue_log).drop("batch")
+    decisions = both.groupBy("run_id").applyInPandasWithState(
+        _decide_runs, DECISION, RUN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    books = catalog.select("issue_id", F.col("runbook").alias("_file_runbook"))
+    r = radii.select("manifest_id", "file_path", F.col("blast_radius").alias("_known_radius"))
+    joined = decisions.join(books, "issue_id", "left").join(r, ["manifest_id", "file_path"], "left")
+    joined = joined.withColumn(
+        "has_runbook", F.length(F.coalesce("runbook", "_file_runbook", F.lit(""))) > 0
+    ).withColumn("_radius", F.coalesce("_known_radius", F.lit(9999)).cast("long"))
+    queue = TR.decide(joined).drop("trace_url")
+    out = f"{folder}/review_queue"
+    q = (
+        queue.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", f"{folder}/_checkpoints/review_queue")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    run_to_end(q)
+    return spark.read.parquet(out)

@@ -99,3 +99,29 @@ def test_late_cut_and_drift_alerts_split(spark, small_dir, scratch_dir):
         "FROM l WHERE baseline IS NOT NULL AND baseline <> 0 AND abs(row_count - baseline) / CAST(baseline AS DOUBLE) > 0.10"
     )
     assert oracle.diff(alerts, con, sql) is None
+
+
+def test_review_queue_split_and_restart(spark, small_dir, scratch_dir):
+    import os
+    from pathlib import Path
+
+    from pipecheck.plans.lineage_jobs import _all_file_radii, load_lineage
+    from pipecheck.sources.runbooks import runbook_catalog
+    from pipecheck.sources.tables import read_table
+
+    inc, att = f"{scratch_dir}/incidents", f"{scratch_dir}/attempts"
+    os.makedirs(inc)
+    os.makedirs(att)
+    # Incidents arrive in fewer, later pieces than their attempts.
+    landing(small_dir, inc, "incidents", "opened_at", 2)
+    landing(small_dir, att, "fix_attempts", "finished_at", 5)
+    lin = load_lineage(spark, small_dir, "stream-test")
+    radii = _all_file_radii(spark, lin).select("manifest_id", "file_path", "blast_radius")
+    catalog = runbook_catalog(read_table(spark, small_dir, "runbook_files"))
+    out = f"{scratch_dir}/queue"
+    first = SJ.review_queue(stream(spark, inc, "incidents"), stream(spark, att, "fix_attempts"), catalog, radii, out)
+    again = SJ.review_queue(stream(spark, inc, "incidents"), stream(spark, att, "fix_attempts"), catalog, radii, out)
+    sql = (Path(__file__).resolve().parents[1] / "pipecheck" / "plans" / "sql" / "stream_review_queue.sql").read_text()
+    con = oracle.duck(small_dir)
+    assert oracle.diff(again, con, sql) is None
+    assert first.count() == again.count()
