@@ -45,7 +45,7 @@ def heavy_users(raw: DataFrame, min_share: float = 0.01, floor_share: float = 0.
 
     A frequent-items pass (memory bounded by ``1 / floor_share`` per partition) returns
     a superset of users above ``floor_share``; at most ``1 / floor_share`` candidates
-    reach the driver. One more pass counts those candidates and all keyed rows
+    reach the Spark driver. One more pass counts those candidates and all keyed rows
     exactly, so the reported shares are exact and no user below ``min_share`` is kept.
     """
     keyed = raw.filter(F.col("user_id").isNotNull()).select("user_id")

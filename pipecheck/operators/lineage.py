@@ -6,7 +6,7 @@ the edges, pairs already seen are removed with an anti-join, and the new level i
 written to the run folder on shared storage before the next step. Writing each level
 cuts the plan's lineage (the loop never builds an ever-growing plan), bounds memory,
 and lets a lost executor recompute only the current step. Only the emptiness test of
-each level reaches the driver; nodes and edges stay on the executors.
+each level reaches the Spark driver; nodes and edges stay on the executors.
 
 A root's descendants are the ids reachable by one or more edges; the root itself
 appears only when a cycle returns to it, and cycles end because seen pairs are never

@@ -175,7 +175,7 @@ def sum_reconciliation(spark: SparkSession, data_dir: str, env: str = "staging")
 def staging_run(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Run every distinct proposed fix's statements in order in a staging schema of this run.
 
-    SQL statements can only be issued from the driver, so identical fix texts are
+    SQL statements can only be issued from the Spark driver, so identical fix texts are
     first collapsed by Spark and each distinct text runs once; its per-statement
     outcome is then joined back to every attempt that proposed it. Statements are
     separated by ``;``; blank ones are skipped and a fix stops at its first failing
