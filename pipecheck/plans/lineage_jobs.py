@@ -225,18 +225,26 @@ def ambiguous_file_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_manifest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose lineage came from a manifest other than the project's latest at opening time."""
+    """Runs whose lineage came from a manifest other than the project's latest at opening time.
+
+    The latest snapshot at each opening time is an as-of lookup: snapshots and runs of a
+    project are merged into one time-ordered sequence (snapshots first on ties, then by
+    id) and each run takes the last snapshot id seen so far. One sorted pass per project,
+    instead of pairing every run with every snapshot.
+    """
     inc = read_table(spark, data_dir, "incidents").select("run_id", "manifest_id", "opened_at").dropDuplicates(["run_id"])
     man = read_table(spark, data_dir, "manifest_files").select("manifest_id", "project", "generated_at")
     used = inc.filter(F.col("manifest_id").isNotNull()).join(man, "manifest_id")
-    cand = man.select(
-        F.col("project"), F.col("manifest_id").alias("_cand"), F.col("generated_at").alias("_cand_at")
+    events = man.select(
+        "project", F.col("generated_at").alias("_t"), F.lit(0).alias("_kind"), F.col("manifest_id").alias("_cand"),
+        F.lit(None).cast("string").alias("run_id"),
+    ).unionByName(
+        used.select("project", F.col("opened_at").alias("_t"), F.lit(1).alias("_kind"),
+                    F.lit(None).cast("long").alias("_cand"), "run_id")
     )
-    # Per run, the latest same-project snapshot generated at or before opening.
-    cur = used.join(cand, "project", "left").filter(
-        F.col("_cand_at").isNull() | (F.col("_cand_at") <= F.col("opened_at"))
-    ).groupBy("run_id").agg(F.max_by("_cand", F.struct("_cand_at", "_cand")).alias("current_manifest"))
-    j = used.join(cur, "run_id", "left")
+    w = Window.partitionBy("project").orderBy("_t", "_kind", "_cand").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cur = events.withColumn("current_manifest", F.last("_cand", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
+    j = used.join(cur.select("run_id", "current_manifest"), "run_id", "left")
     future = F.col("generated_at") > F.col("opened_at")
     stale = future | ~F.col("manifest_id").eqNullSafe(F.col("current_manifest"))
     return j.filter(stale).select(
