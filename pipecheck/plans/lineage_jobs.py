@@ -118,27 +118,43 @@ def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_owners").select("uid", "owner").distinct()
 
 
-def _owned_descendants(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
-    d = _run_descendants(spark, data_dir, lin).filter(~is_test_id("node"))
-    owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
-    return d.join(owners, "node", "left").select("run_id", "manifest_id", "node", "owner")
-
-
 def downstream_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owner teams affected by each incident's change, with their non-test downstream asset counts."""
+    """Owner teams affected by each incident's change, with their non-test downstream asset counts.
+
+    Counts are made once per changed node and then given to every run that changed it,
+    so a node shared by many runs is not expanded into runs times descendants.
+    """
     lin = load_lineage(spark, data_dir, "owners")
-    od = _owned_descendants(spark, data_dir, lin)
-    return od.groupBy("run_id", "owner").agg(F.count_distinct("node").cast("long").alias("n_assets"))
+    resolved = _resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
+    owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
+    per_root = reach.join(owners, "node", "left").groupBy("manifest_id", "root", "owner").agg(
+        F.count_distinct("node").cast("long").alias("n_assets")
+    )
+    runs = resolved.filter("known").select("run_id", "manifest_id", F.col("node_id").alias("root"))
+    return runs.join(per_root, ["manifest_id", "root"]).select("run_id", "owner", "n_assets")
 
 
 def impact_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per owner team: incident runs that touched their assets and distinct assets affected."""
+    """Per owner team: incident runs that touched their assets and distinct assets affected.
+
+    Works at the level of changed nodes, not runs: many runs share a changed node (a hot
+    issue can own a large share of runs), so owned descendants are found once per node
+    and runs are only counted per node. A run has one changed node, so summing runs over
+    the distinct nodes that touch an owner counts each run once.
+    """
     lin = load_lineage(spark, data_dir, "owner-impact")
-    od = _owned_descendants(spark, data_dir, lin).filter(F.col("owner").isNotNull())
-    return od.groupBy("owner").agg(
-        F.count_distinct("run_id").cast("long").alias("n_runs"),
-        F.count_distinct("manifest_id", "node").cast("long").alias("n_assets"),
+    resolved = _resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
+    owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
+    owned = reach.join(owners, "node").select("manifest_id", "root", "node", "owner")
+    runs_per_root = resolved.filter("known").groupBy("manifest_id", F.col("node_id").alias("root")).agg(
+        F.count_distinct("run_id").alias("_runs")
     )
+    touched = owned.select("owner", "manifest_id", "root").distinct().join(runs_per_root, ["manifest_id", "root"])
+    n_runs = touched.groupBy("owner").agg(F.sum("_runs").cast("long").alias("n_runs"))
+    n_assets = owned.groupBy("owner").agg(F.count_distinct("manifest_id", "node").cast("long").alias("n_assets"))
+    return n_runs.join(n_assets, "owner").select("owner", "n_runs", "n_assets")
 
 
 def _all_file_radii(spark: SparkSession, lin: Lineage) -> DataFrame:
