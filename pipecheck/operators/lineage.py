@@ -89,27 +89,40 @@ def reachable(
     return spark.read.parquet(found).select("manifest_id", "root", "node", F.col("distance").cast("int"))
 
 
+def _claims(nodes: DataFrame) -> DataFrame:
+    rank = F.when(F.col("section") == "nodes", 0).otherwise(1)
+    return nodes.select(
+        "manifest_id", "uid", rank.alias("_rank"), "ordinal",
+        F.explode(F.array_distinct(F.array("original_file_path", "path"))).alias("file_path"),
+    ).filter(F.col("file_path").isNotNull())
+
+
 def path_index(nodes: DataFrame) -> DataFrame:
     """Map every file path of every manifest to the entry lineage resolution picks.
 
     An entry claims a path through ``original_file_path`` or ``path``; the first
-    claimant in document order wins, ``nodes`` before ``sources``. Columns:
-    manifest_id, file_path, node_id, and ``claims`` (ordered distinct claimants).
+    claimant in document order wins, ``nodes`` before ``sources``. One ``min_by``
+    aggregation, so a path claimed by very many entries is reduced map-side.
+    Columns: manifest_id, file_path, node_id.
     """
-    rank = F.when(F.col("section") == "nodes", 0).otherwise(1)
-    claims = nodes.select(
-        "manifest_id", "uid", rank.alias("_rank"), "ordinal",
-        F.explode(F.array_distinct(F.array("original_file_path", "path"))).alias("file_path"),
-    ).filter(F.col("file_path").isNotNull())
-    return claims.groupBy("manifest_id", "file_path").agg(
-        F.min_by("uid", F.struct("_rank", "ordinal")).alias("node_id"),
-        F.sort_array(F.collect_list(F.struct("_rank", "ordinal", "uid"))).alias("_claims"),
-    ).select(
-        "manifest_id", "file_path", "node_id",
-        F.array_distinct(F.transform("_claims", lambda c: c["uid"])).alias("claims"),
+    return _claims(nodes).groupBy("manifest_id", "file_path").agg(
+        F.min_by("uid", F.struct("_rank", "ordinal")).alias("node_id")
     )
 
 
+def path_claimants(nodes: DataFrame) -> DataFrame:
+    """Paths claimed by two or more entries: ``manifest_id, file_path, ids`` (claimants in
+    resolution order, without repeats). Only multiply-claimed paths build a list."""
+    claims = _claims(nodes)
+    shared = claims.groupBy("manifest_id", "file_path").agg(F.count_distinct("uid").alias("_n")).filter("_n >= 2")
+    first = claims.join(shared.select("manifest_id", "file_path"), ["manifest_id", "file_path"]).groupBy(
+        "manifest_id", "file_path", "uid"
+    ).agg(F.min(F.struct("_rank", "ordinal")).alias("_pos"))
+    return first.groupBy("manifest_id", "file_path").agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "uid"))).alias("_c")
+    ).select("manifest_id", "file_path", F.transform("_c", lambda c: c["uid"]).alias("ids"))
+
+
 def resolve_changes(changes: DataFrame, health: DataFrame, index: DataFrame) -> DataFrame:
     """Resolve ``(manifest_id, file_path)`` of each change to a node of a usable manifest.
 

@@ -233,10 +233,9 @@ def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_file_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """File paths claimed by several manifest entries, where resolution silently takes the first."""
     lin = load_lineage(spark, data_dir, "ambiguous")
-    index = L.path_index(lin.nodes)
-    return index.filter(F.size("claims") >= 2).select(
-        "manifest_id", "file_path", F.size("claims").cast("int").alias("n_entries"),
-        F.col("claims")[0].alias("chosen_id"), F.col("claims").alias("ids"),
+    return L.path_claimants(lin.nodes).select(
+        "manifest_id", "file_path", F.size("ids").cast("int").alias("n_entries"),
+        F.col("ids")[0].alias("chosen_id"), "ids",
     )
 
 
