@@ -239,27 +239,53 @@ def ambiguous_file_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_intervals(manifests: DataFrame, until) -> DataFrame:
+    """Each snapshot's validity interval ``[valid_from, valid_to)`` within its project,
+    exploded into the UTC days it covers (``day``), so an as-of lookup becomes an equi-join
+    on ``(project, day)`` plus a range test. The window runs over snapshots only.
+
+    Snapshots with the same time are ordered by id; the last one wins. ``until`` bounds
+    the open interval of each project's latest snapshot.
+    """
+    from pipecheck.functions import utc_day
+
+    w = Window.partitionBy("project").orderBy("generated_at", "manifest_id")
+    iv = manifests.select(
+        "project", "manifest_id", F.col("generated_at").alias("valid_from"),
+        F.lead("generated_at").over(w).alias("valid_to"),
+    )
+    last_day = F.coalesce(utc_day("valid_to"), utc_day(F.lit(until)))
+    return iv.withColumn(
+        "day", F.explode(F.sequence(utc_day("valid_from"), F.greatest(utc_day("valid_from"), last_day)))
+    )
+
+
 def stale_manifest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose lineage came from a manifest other than the project's latest at opening time.
 
-    The latest snapshot at each opening time is an as-of lookup: snapshots and runs of a
-    project are merged into one time-ordered sequence (snapshots first on ties, then by
-    id) and each run takes the last snapshot id seen so far. One sorted pass per project,
-    instead of pairing every run with every snapshot.
+    The latest snapshot at opening time is an as-of lookup: each run meets only the
+    snapshot intervals of its project that cover its opening day, so a project with very
+    many runs is spread over days instead of sorted in one task.
     """
+    from pipecheck.functions import utc_day
+
     inc = read_table(spark, data_dir, "incidents").select("run_id", "manifest_id", "opened_at").dropDuplicates(["run_id"])
     man = read_table(spark, data_dir, "manifest_files").select("manifest_id", "project", "generated_at")
     used = inc.filter(F.col("manifest_id").isNotNull()).join(man, "manifest_id")
-    events = man.select(
-        "project", F.col("generated_at").alias("_t"), F.lit(0).alias("_kind"), F.col("manifest_id").alias("_cand"),
-        F.lit(None).cast("string").alias("run_id"),
-    ).unionByName(
-        used.select("project", F.col("opened_at").alias("_t"), F.lit(1).alias("_kind"),
-                    F.lit(None).cast("long").alias("_cand"), "run_id")
+    until = used.agg(F.max("opened_at")).first()[0]
+    if until is None:
+        return used.select(
+            "run_id", "project", F.col("manifest_id").alias("used_manifest"),
+            F.lit(None).cast("long").alias("current_manifest"), F.lit(None).cast("string").alias("reason"),
+        )
+    iv = snapshot_intervals(man, until).select(
+        "project", "day", F.col("manifest_id").alias("current_manifest"), "valid_from", "valid_to"
     )
-    w = Window.partitionBy("project").orderBy("_t", "_kind", "_cand").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cur = events.withColumn("current_manifest", F.last("_cand", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    j = used.join(cur.select("run_id", "current_manifest"), "run_id", "left")
+    runs = used.select("run_id", "project", "opened_at", utc_day("opened_at").alias("day"))
+    hit = runs.join(iv, ["project", "day"]).filter(
+        (F.col("valid_from") <= F.col("opened_at")) & (F.col("valid_to").isNull() | (F.col("opened_at") < F.col("valid_to")))
+    ).select("run_id", "current_manifest")
+    j = used.join(hit, "run_id", "left")
     future = F.col("generated_at") > F.col("opened_at")
     stale = future | ~F.col("manifest_id").eqNullSafe(F.col("current_manifest"))
     return j.filter(stale).select(
