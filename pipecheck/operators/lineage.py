@@ -15,7 +15,7 @@ expanded again. The level at which an id is first found is its fewest-edge dista
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipecheck.functions import is_test_id
@@ -213,10 +213,11 @@ def weak_components(spark: SparkSession, ids: DataFrame, edges: DataFrame, folde
         labels = new
         if changed.isEmpty():
             break
-    w = Window.partitionBy("manifest_id", "label")
-    return labels.select(
-        "manifest_id", "node_id", F.col("label").alias("component"),
-        F.count(F.lit(1)).over(w).cast("long").alias("component_size"),
+    # Sizes by aggregation (partial counts), not a window, so a giant component is not
+    # gathered into one task.
+    sizes = labels.groupBy("manifest_id", "label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, ["manifest_id", "label"]).select(
+        "manifest_id", "node_id", F.col("label").alias("component"), "component_size"
     )
 
 
