@@ -74,8 +74,14 @@ def append_table(df: DataFrame, target: Target) -> DataFrame:
     """
     refuse_production(target.env)
     spark = df.sparkSession
+    if target.name and not spark.catalog.tableExists(target.name):
+        parts = target.name.split(".")
+        if len(parts) > 1:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote('.'.join(parts[:-1]))}")
+        spark.catalog.createTable(target.name, path=target.path, source="parquet", schema=df.schema)
     df.write.mode("append").parquet(target.path)
-    register(spark, target)
+    if target.name:
+        spark.sql(f"REFRESH TABLE {_quote(target.name)}")
     return spark.read.parquet(target.path)
 
 

@@ -63,9 +63,12 @@ def append_sales_twice(spark: SparkSession, data_dir: str, env: str = "staging")
     """Create the table if missing and append landed sales, then append again as a rerun would."""
     folder = run_folder(spark, "append")
     raw = read_table(spark, data_dir, "raw_sales")
-    target = Target(f"{folder}/sales_appended", None, env)
+    # A fresh table name per run, so the job always starts from a table it creates.
+    name = "staging.sales_appended_" + folder.rsplit("-", 1)[-1]
+    target = Target(f"{folder}/sales_appended", name, env)
     append_rows(raw, target)
-    return append_rows(raw, target).select(*SALES_COLUMNS)
+    append_rows(raw, target)
+    return spark.table(name).select(*SALES_COLUMNS)
 
 
 def _landed_copy(spark: SparkSession, data_dir: str, folder: str, env: str) -> Target:

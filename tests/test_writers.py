@@ -79,3 +79,14 @@ def test_volume_anomalies(spark):
     out = {r.batch_id: r.anomalous for r in volume_anomalies(spark.createDataFrame(rows, "batch_id long, row_count long")).collect()}
     assert out[2026112512] is True
     assert sum(out.values()) == 1
+
+
+def test_append_creates_namespace_and_table(spark, scratch_dir):
+    name = "appendns_" + os.path.basename(scratch_dir).replace("-", "_") + ".events"
+    df = spark.createDataFrame([(1, float("nan")), (None, 2.0)], "k long, v double")
+    target = Target(f"{scratch_dir}/events", name)
+    append_table(df, target)
+    assert spark.catalog.tableExists(name)
+    append_table(df, target)
+    assert spark.table(name).count() == 4
+    assert spark.table(name).filter(F.isnan("v")).count() == 2
