@@ -129,15 +129,29 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
     return df.sparkSession.read.parquet(target.path)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> DataFrame:
+class MergeSourceError(ValueError):
+    """Raised when a merge source has a null key or two rows for one key."""
+
+
+def merge_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update_columns: Sequence[str], check_source: bool = True
+) -> DataFrame:
     """Upsert ``source`` into ``target`` by ``keys`` (as a new DataFrame, not written).
 
     Target rows whose key matches a source row keep every column but take the
     source's non-null values of ``update_columns``; all other target rows stay as they
     are, duplicates included. Source rows whose key is in no target row are added,
     with the target's other columns null. ``source`` must hold one row per key with
-    no null keys (see :func:`latest_per_key`).
+    no null keys; with ``check_source`` that is verified first (one aggregation over
+    the source) and a :class:`MergeSourceError` is raised otherwise.
     """
+    if check_source:
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        bad = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > 1) | null_key)
+        if not bad.isEmpty():
+            raise MergeSourceError("merge source has null or repeated keys")
     src = source.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in update_columns]).withColumn("_src", F.lit(True))
     joined = target.join(src, list(keys), "left")
     updated = joined.select(
@@ -156,14 +170,6 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], upda
     return updated.unionByName(inserts)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (e.g. latest time, then highest id)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def without_keys(df: DataFrame, deleted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``df`` whose key is not in ``deleted`` (an anti-join; duplicates kept)."""
     return df.join(deleted.select(*keys).distinct(), list(keys), "left_anti")

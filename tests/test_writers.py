@@ -90,3 +90,13 @@ def test_append_creates_namespace_and_table(spark, scratch_dir):
     append_table(df, target)
     assert spark.table(name).count() == 4
     assert spark.table(name).filter(F.isnan("v")).count() == 2
+
+
+@pytest.mark.parametrize("rows", [[(1, 1.0), (1, 2.0)], [(None, 1.0)]])
+def test_merge_rejects_bad_source(spark, rows):
+    from pipecheck.operators.writers import MergeSourceError, merge_upsert
+
+    target = spark.createDataFrame([(1, 0.0)], "sale_id long, amount double")
+    source = spark.createDataFrame(rows, "sale_id long, amount double")
+    with pytest.raises(MergeSourceError):
+        merge_upsert(target, source, ["sale_id"], ["amount"]).collect()
