@@ -47,3 +47,15 @@ def test_descendants_agree_with_radius(spark, small_dir):
     counts = {r.run_id: r["count"] for r in desc}
     for run, (n, unknown) in radii.items():
         assert (n == 9999) if unknown else (counts.get(run, 0) == n)
+
+
+def test_approx_blast_radius_bounds(spark, mid_dir):
+    exact = expected_radii(mid_dir)
+    for r in lineage_jobs.approx_blast_radius(spark, mid_dir).collect():
+        e = exact[r.run_id]
+        if e == 9999 and r.unknown:
+            assert r.approx_blast_radius == 9999.0
+        elif e == 0:
+            assert r.approx_blast_radius == 0.0
+        else:
+            assert abs(r.approx_blast_radius - e) <= 0.1 * e, (r.run_id, e, r.approx_blast_radius)

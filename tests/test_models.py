@@ -38,3 +38,24 @@ def test_sketch_bounds(spark, mid_dir):
     heavy = {r.user_id: r.est_share for r in approx_jobs.approx_heavy_users(spark, mid_dir).collect()}
     assert {u for u, s in shares.items() if s >= 0.01} <= set(heavy)
     assert all(shares[u] >= 0.005 and abs(s - shares[u]) <= 0.001 for u, s in heavy.items())
+
+
+def test_quantile_ranks(spark, mid_dir):
+    import bisect
+    import math
+
+    con = duckdb.connect()
+    vals = {}
+    for ch, v in con.execute(
+        f"SELECT coalesce(lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')), 'unknown'), amount "
+        f"FROM '{mid_dir}/raw_sales.parquet' WHERE amount IS NOT NULL AND NOT isnan(amount)"
+    ).fetchall():
+        vals.setdefault(ch, []).append(v)
+    for r in approx_jobs.approx_amount_quantiles(spark, mid_dir).collect():
+        xs = sorted(vals[r.channel])
+        n = len(xs)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(xs, got) + 1, bisect.bisect_right(xs, got)
+            target = math.ceil(q * n)
+            assert got in xs and min(abs(target - lo), abs(target - hi), 0 if lo <= target <= hi else n) <= 0.01 * n
