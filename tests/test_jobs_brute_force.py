@@ -150,3 +150,35 @@ def test_check_suite_agrees_with_verdicts(spark, mid_dir):
         assert [c.position for c in checks] == list(range(len(checks)))
         assert len(checks) == verdicts[issue].n_checks
         assert "; ".join(c.check for c in checks if not c.passed) == verdicts[issue].failed_checks
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_runbook_match_and_coverage(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    sigs = {}
+    for path, content in rows(data_dir, "SELECT path, content FROM runbook_files"):
+        m = re.match(r"^runbooks/([^/]+)\.md$", path)
+        if not m:
+            continue
+        line = next((l for l in re.split(r"\r\n|\r|\n", content) if "Error signature:" in l), None)
+        g = re.match(r"^[^`]*`([^`]*)`", line) if line is not None else None
+        if g:
+            sigs[m.group(1)] = g.group(1)
+
+    def hit(sig, log):
+        try:
+            return re.search(sig, log) is not None
+        except re.error:
+            return sig in log
+
+    runs = {r: (i, log) for r, i, log in rows(data_dir, "SELECT DISTINCT run_id, issue_id, error_log FROM incidents")}
+    want = set()
+    for run, (issue, log) in runs.items():
+        found = [b for b, s in sigs.items() if hit(s, log)]
+        want |= {(run, b, b == issue) for b in found} or {(run, None, False)}
+    got = {(r.run_id, r.runbook_issue_id, r.own) for r in triage_jobs.runbook_match(spark, data_dir).collect()}
+    assert got == want
+    cov = {r.issue_id: (r.n_runs, r.n_matched) for r in triage_jobs.runbook_signature_coverage(spark, data_dir).collect()}
+    for issue, sig in sigs.items():
+        mine = [log for i, log in runs.values() if i == issue]
+        assert cov[issue] == (len(mine), sum(hit(sig, log) for log in mine))
