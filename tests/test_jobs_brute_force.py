@@ -182,3 +182,25 @@ def test_runbook_match_and_coverage(spark, request, which):
     for issue, sig in sigs.items():
         mine = [log for i, log in runs.values() if i == issue]
         assert cov[issue] == (len(mine), sum(hit(sig, log) for log in mine))
+
+
+def test_issue_scorecard(spark, mid_dir):
+    specs = python_specs(mid_dir)
+    books = {re.match(r"^runbooks/([^/]+)\.md$", p).group(1): c
+             for p, c in rows(mid_dir, "SELECT path, content FROM runbook_files") if re.match(r"^runbooks/([^/]+)\.md$", p)}
+    queue = triage_jobs.triage_review_queue(spark, mid_dir).collect()
+    want = {}
+    for r in queue:
+        w = want.setdefault(r.issue_id, [0, 0, 0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1] += r.status not in ("gave_up", "running")
+        w[2] += r.status == "gave_up"
+        w[3] += r.status == "running"
+        w[4 + ["T1", "T2", "T3"].index(r.tier)] += 1
+    got = {r.issue_id: r for r in triage_jobs.issue_scorecard(spark, mid_dir).collect()}
+    assert set(got) == set(want)
+    for issue, w in want.items():
+        r = got[issue]
+        assert [r.n_runs, r.n_fixed, r.n_gave_up, r.n_running, r.n_t1, r.n_t2, r.n_t3] == w
+        assert r.has_spec == (specs.get(issue, ("none",))[0] == "ok")
+        assert r.has_runbook_file == bool(books.get(issue))
