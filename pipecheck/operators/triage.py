@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipecheck.functions import is_data_fix, is_idempotent, starts_pass, strip_ws, utc_day
+from pipecheck.functions import is_data_fix, is_idempotent, starts_pass, strip_ws
 
 MAX_ATTEMPTS = 3
 DEFAULT_SUMMARY = "fix pipeline"

@@ -9,15 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.config import refuse_production
-from pipecheck.operators import sales as S
+from pipecheck.config import refuse_production, run_folder
 from pipecheck.operators.lineage import path_index, resolve_changes
 from pipecheck.operators.stats import output_stats
 from pipecheck.operators.validation import check_rows
-from pipecheck.plans.lineage_jobs import _incident_runs, load_lineage
-from pipecheck.plans.triage_jobs import _queue
+from pipecheck.plans.lineage_jobs import incident_runs, load_lineage
+from pipecheck.plans.triage_jobs import review_queue_table
 from pipecheck.plans.validation import staging_tables
-from pipecheck.config import run_folder
 from pipecheck.sources.specs import spec_catalog
 from pipecheck.sources.tables import read_table
 
@@ -99,11 +97,11 @@ check_row_drift = _one_check("row_drift")
 def lineage_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident run's changed file resolved to a node of its usable manifest (null if none)."""
     lin = load_lineage(spark, data_dir, "resolve")
-    return resolve_changes(_incident_runs(spark, data_dir), lin.health, path_index(lin.nodes)).select(
+    return resolve_changes(incident_runs(spark, data_dir), lin.health, path_index(lin.nodes)).select(
         "run_id", "manifest_id", "file_path", "node_id", "known"
     )
 
 
 def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's tier, status and approver from its outcome, fix text, runbook and blast radius."""
-    return _queue(spark, data_dir)[0].select("run_id", "tier", "status", "approver")
+    return review_queue_table(spark, data_dir)[0].select("run_id", "tier", "status", "approver")

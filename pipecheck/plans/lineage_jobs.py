@@ -64,14 +64,15 @@ def manifest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_lineage(spark, data_dir, "manifest-health").health
 
 
-def _incident_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per incident run: run_id, issue_id, manifest_id, file_path."""
     inc = read_table(spark, data_dir, "incidents")
     return inc.select("run_id", "issue_id", "manifest_id", "file_path").dropDuplicates(["run_id"])
 
 
 def _resolved_runs(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
     index = L.path_index(lin.nodes)
-    return L.resolve_changes(_incident_runs(spark, data_dir), lin.health, index)
+    return L.resolve_changes(incident_runs(spark, data_dir), lin.health, index)
 
 
 def _roots(resolved: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def impact_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return n_runs.join(n_assets, "owner").select("owner", "n_runs", "n_assets")
 
 
-def _all_file_radii(spark: SparkSession, lin: Lineage) -> DataFrame:
+def all_file_radii(spark: SparkSession, lin: Lineage) -> DataFrame:
+    """Blast radius of every file path of every usable manifest, written to the run folder."""
     index = _ok(lin, L.path_index(lin.nodes))
     roots = index.select("manifest_id", F.col("node_id").alias("root")).distinct()
     reach = L.reachable(spark, lin.edges, roots, f"{lin.folder}/reach-all")
@@ -173,13 +175,13 @@ def _all_file_radii(spark: SparkSession, lin: Lineage) -> DataFrame:
 def change_impact_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blast radius of a change to every file of every usable manifest."""
     lin = load_lineage(spark, data_dir, "all-files")
-    return _all_file_radii(spark, lin)
+    return all_file_radii(spark, lin)
 
 
 def snapshot_impact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose blast radius differs between consecutive usable snapshots of a project."""
     lin = load_lineage(spark, data_dir, "snapshot-drift")
-    radii = _all_file_radii(spark, lin)
+    radii = all_file_radii(spark, lin)
     snaps = lin.manifests.join(lin.health.filter(F.col("status") == "ok").select("manifest_id"), "manifest_id")
     w = Window.partitionBy("project").orderBy("generated_at", "manifest_id")
     pairs = snaps.select("manifest_id", F.lag("manifest_id").over(w).alias("previous_manifest")).filter(

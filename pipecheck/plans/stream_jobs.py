@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pipecheck.config import run_folder
-from pipecheck.plans.lineage_jobs import _all_file_radii, load_lineage
+from pipecheck.plans.lineage_jobs import all_file_radii, load_lineage
 from pipecheck.sources.runbooks import runbook_catalog
 from pipecheck.sources.tables import SALES_COLUMNS, read_stream, read_table
 from pipecheck.streaming import jobs as SJ
@@ -42,7 +41,7 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue kept live as incidents and fix attempts stream in."""
     lin = load_lineage(spark, data_dir, "stream-queue")
-    radii = _all_file_radii(spark, lin).select("manifest_id", "file_path", "blast_radius")
+    radii = all_file_radii(spark, lin).select("manifest_id", "file_path", "blast_radius")
     catalog = runbook_catalog(read_table(spark, data_dir, "runbook_files"))
     return SJ.review_queue(
         read_stream(spark, data_dir, "incidents"), read_stream(spark, data_dir, "fix_attempts"),

@@ -103,7 +103,8 @@ def runbook_signature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("match_share", F.try_divide(F.col("n_matched").cast("double"), F.col("n_runs").cast("double")))
 
 
-def _queue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def review_queue_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Build and write the review queue and its audit rows; return the queue and the run folder."""
     lin = load_lineage(spark, data_dir, "review-queue")
     radii = incident_radius(spark, data_dir, lin).select("run_id", "blast_radius")
     runs = TR.attach_runbooks(TR.distinct_runs(read_table(spark, data_dir, "incidents")), _catalog(spark, data_dir))
@@ -124,12 +125,12 @@ QUEUE_COLUMNS = [
 
 def triage_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's outcome, risk tier, approver and change record; an audit row per run is written too."""
-    return _queue(spark, data_dir)[0].select(*QUEUE_COLUMNS)
+    return review_queue_table(spark, data_dir)[0].select(*QUEUE_COLUMNS)
 
 
 def triage_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of runs by tier and final status."""
-    queue, _ = _queue(spark, data_dir)
+    queue, _ = review_queue_table(spark, data_dir)
     inc = TR.distinct_runs(read_table(spark, data_dir, "incidents")).select("run_id", "opened_at")
     return queue.join(inc, "run_id").groupBy(utc_day("opened_at").alias("day"), "tier", "status").agg(
         F.count_distinct("run_id").cast("long").alias("n_runs")
@@ -138,7 +139,7 @@ def triage_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issue: how its runs ended and were tiered, and whether it has a spec and a runbook."""
-    queue, _ = _queue(spark, data_dir)
+    queue, _ = review_queue_table(spark, data_dir)
     per_issue = queue.groupBy("issue_id").agg(
         F.count_distinct("run_id").cast("long").alias("n_runs"),
         F.count_if(~F.col("status").isin("gave_up", "running")).cast("long").alias("n_fixed"),

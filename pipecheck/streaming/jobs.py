@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pipecheck.functions import late_flag, utc_day
 from pipecheck.operators import triage as TR
 from pipecheck.operators.checks import drift_ratio, row_drift
-from pipecheck.operators.sales import MONEY, TOTAL, money
+from pipecheck.operators.sales import TOTAL, money
 from pipecheck.sources.tables import SALES_COLUMNS
 from pipecheck.streaming.updates import latest, read_log, run_to_end, write_updates
 

@@ -1,6 +1,5 @@
 """Jobs without result SQL, checked against plain-Python versions over the same tables."""
 
-import math
 import re
 
 import duckdb

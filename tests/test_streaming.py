@@ -105,7 +105,7 @@ def test_review_queue_split_and_restart(spark, small_dir, scratch_dir):
     import os
     from pathlib import Path
 
-    from pipecheck.plans.lineage_jobs import _all_file_radii, load_lineage
+    from pipecheck.plans.lineage_jobs import all_file_radii, load_lineage
     from pipecheck.sources.runbooks import runbook_catalog
     from pipecheck.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def test_review_queue_split_and_restart(spark, small_dir, scratch_dir):
     landing(small_dir, inc, "incidents", "opened_at", 2)
     landing(small_dir, att, "fix_attempts", "finished_at", 5)
     lin = load_lineage(spark, small_dir, "stream-test")
-    radii = _all_file_radii(spark, lin).select("manifest_id", "file_path", "blast_radius")
+    radii = all_file_radii(spark, lin).select("manifest_id", "file_path", "blast_radius")
     catalog = runbook_catalog(read_table(spark, small_dir, "runbook_files"))
     out = f"{scratch_dir}/queue"
     first = SJ.review_queue(stream(spark, inc, "incidents"), stream(spark, att, "fix_attempts"), catalog, radii, out)

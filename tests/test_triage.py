@@ -48,7 +48,7 @@ def test_attempt_outcomes(spark):
                    ("r", 3): ("give_up", ""), ("s", 1): ("fixed", None)}
 
 
-def _queue(spark, runs, attempts, radii):
+def review_queue_table(spark, runs, attempts, radii):
     runs = spark.createDataFrame(runs, "run_id string, issue_id string, has_runbook boolean, diagnosis string, trace_url string")
     radii = spark.createDataFrame(radii, "run_id string, blast_radius long")
     return {r.run_id: r for r in TR.review_queue(runs, TR.run_outcomes(_attempts(spark, attempts)), radii).collect()}
@@ -67,7 +67,7 @@ def test_every_tier_rule(spark):
         ("t3", 1, "SELECT 1", *ok),
     ]
     radii = [(k, 4 if k == "big" else 1) for k in ["gave", "run", "data", "big", "t1", "t2", "t3"]]
-    q = _queue(spark, runs, attempts, radii)
+    q = review_queue_table(spark, runs, attempts, radii)
     assert (q["gave"].tier, q["gave"].status, q["gave"].approver, q["gave"].draft, q["gave"].attempts) == ("T3", "gave_up", "data_engineer", True, 3)
     assert (q["run"].tier, q["run"].status, q["run"].approver, q["run"].attempts) == ("T3", "running", None, 1)
     assert (q["data"].tier, q["data"].status) == ("T3", "awaiting_review")
