@@ -71,6 +71,7 @@ def test_verdict_empty_table(spark):
     assert (v.verdict, v.failed_checks) == ("FAIL", "non_empty; row_drift")
 
 
+# Empty, malformed and mistyped specs below are made up for the test.
 @pytest.mark.parametrize(
     "content",
     ["", "# only a comment\n", "iceberg_table: [unclosed", "- a\n- b\n", "warehouse: iceberg\n",

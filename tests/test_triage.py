@@ -105,6 +105,7 @@ def test_run_history(spark):
 
 
 def test_runbook_catalog_and_intake(spark):
+    # Runbook texts and incidents here are made up for the test.
     files = spark.createDataFrame(
         [("runbooks/a.md", "# A\n- **Error signature:** `null .* buyer` and `x`\n"),
          ("runbooks/b.md", ""), ("runbooks/README.md", "how to"), ("other/c.md", "x")],
@@ -123,6 +124,7 @@ def test_runbook_catalog_and_intake(spark):
 
 
 def test_runbook_match_regex_and_literal(spark):
+    # Signatures and error logs, including the broken pattern, are made up for the test.
     files = spark.createDataFrame(
         [("runbooks/a.md", "Error signature: `null .* buyer`"), ("runbooks/b.md", "Error signature: `[unclosed`")],
         "path string, content string",
@@ -136,6 +138,7 @@ def test_runbook_match_regex_and_literal(spark):
 
 
 def test_error_signature(spark):
+    # A made-up stack trace for the test.
     df = spark.createDataFrame([("Trace\n  at x 12\nError: Row 42 of 7 failed  \n\n",), ("   \n",)], "log string")
     assert [r[0] for r in df.select(TR.error_signature("log")).collect()] == ["error: row # of # failed", ""]
 
