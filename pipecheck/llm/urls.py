@@ -59,10 +59,10 @@ def _signs(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(SIGNS), c)))
 
 
-def _places(signs: str) -> Column:
+def _places(signs: Column) -> Column:
     """One number per character: the two signs before it and its own, in base ``N``."""
-    before = lambda i, k: F.when(i >= k, F.get(signs, i - k)).otherwise(0)
-    return F.transform(signs, lambda c, i: before(i, 2) * N * N + before(i, 1) * N + c)
+    before = lambda k: F.slice(F.concat(F.array(*[F.lit(0)] * k), signs), 1, F.size(signs))
+    return F.zip_with(F.zip_with(before(2), before(1), lambda a, b: a * N + b), signs, lambda context, c: context * N + c)
 
 
 def _log_ratio(examples: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     urls = (
         pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
         .withColumns({"rule": _first_fit(rules, lambda r: r.name), "ruled": _first_fit(rules, lambda r: r.verdict), "signs": _signs(F.concat("host", "path"))})
-        .withColumn("places", _places("signs"))
+        .withColumn("places", _places(F.col("signs")))
     )
     examples = urls.where("ruled is not null").select("places", (F.col("ruled") == "allow").alias("good"))
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "ratio"))), lambda x: x["ratio"].cast("string"))
