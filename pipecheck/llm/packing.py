@@ -10,25 +10,28 @@ Only the very last sequence needs padding.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecheck.llm.stage import save
 
-#: Words kept with their ids by one Python worker, about 60 MB.
-CACHED_WORDS = 400_000
+#: Entries that each of an encoder's two tables holds at most, about 120 MB.
+CACHED_WORDS = 600_000
 
 
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Right for tokenizers that drop white space and never join tokens across it, as those with
-    word-end marks do. ``encode`` gives little-endian unsigned 32-bit ids.
+    Right for tokenizers that ignore case and white space and split words from punctuation, so
+    that a text's tokens are those of its words in turn. Arrow and numpy handle the running words;
+    Python sees the distinct ones only.
     """
 
     def __init__(self, definition: str):
@@ -36,35 +39,63 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.split(" ") if text.isascii() and text.isprintable() else _spaced(text) for text in texts]
-        known = self._ids
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({w for row in words for w in row if w not in known})
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join([known[w] for w in row]) for row in words]
+        self._known: dict[str, bytes] = {}
+        self._letters: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Unsigned 32-bit ids of each text; null counts as empty."""
+        rows = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        running = rows.flatten().dictionary_encode()
+        words, at = running.dictionary.to_pylist(), running.indices.to_numpy()
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        if len(self._letters) > CACHED_WORDS:
+            self._letters.clear()
+        self._learn(set(words).difference(self._known))
+        found = [self._known[w] for w in words]
+        sizes = np.array([len(x) // 4 for x in found], dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        count = sizes[at]
+        ends = np.cumsum(count)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[at] - (ends - count), count) + np.arange(count.sum())]
+        cuts = np.concatenate([[0], ends])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words; letters with punctuation after them as two parts."""
+        parts = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(string.punctuation)).lower().isalpha()}
+        self._learn_letters([stem for stem in {stem for stem, _ in parts.values()} if stem not in self._letters])
+        others = [*(new - parts.keys()), *({tail for _, tail in parts.values()} - self._known.keys())]
+        for at in range(0, len(others), 256):
+            some = others[at : at + 256]
+            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._known[word] = _pack(found.ids)
+        for word, (stem, tail) in parts.items():
+            self._known[word] = self._letters[stem] + self._known[tail]
+
+    def _learn_letters(self, stems: list[str]) -> None:
+        """Encode words of letters a thousand at a time, which is far faster than one by one."""
+        for at in range(0, len(stems), 1000):
+            some = stems[at : at + 1000]
+            found = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum(np.bincount(found.word_ids, minlength=len(some))) * 4
+            ids = _pack(found.ids)
+            self._letters.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+
+
+def _pack(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
 
 
 #: One encoder per Python worker and vocabulary file, kept from task to task.
 _workers: dict[str, WordEncoder] = {}
 
 
-def _spaced(text: str) -> list[str]:
-    """Words between ASCII white space; rarer kinds of space stay inside for the tokenizer."""
-    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``ids`` (with ``end_id`` last), ``part`` and ``before``: tokens before it in its partition."""
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file, a few MB
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = _pack([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
@@ -72,9 +103,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_colum
             _workers[tokenizer_path] = WordEncoder(definition.value)
         encoder = _workers[tokenizer_path]
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                ids = [x + end for x in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
+            for at in range(0, batch.num_rows, 3000):
+                rows = batch.slice(at, 3000)
+                ids = [x.tobytes() + end for x in encoder.encode(rows.column(1))]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
@@ -120,7 +151,7 @@ def pack_documents(
 def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0, id_column: str = "doc_id") -> DataFrame:
     """Whole sequences: ``sequence_id``, padded ``ids``, and ``pieces`` (document, start, offset, length)."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "start", F.col(id_column), "ids")))
-    pad = np.array([pad_id], dtype="<u4").tobytes()
+    pad = _pack([pad_id])
     joined = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
     return (
         pieces.groupBy("sequence_id").agg(parts.alias("parts"))
