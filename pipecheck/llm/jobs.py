@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.llm import decontamination, packing, quality, sharding, urls
+from pipecheck.llm import decontamination, near_texts, packing, quality, sharding, urls
 
 #: Hosts and paths decided by hand; the longest that fits wins.
 URL_RULES = [
@@ -57,3 +57,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, up to a few edits."""
     return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose word 5-grams overlap by four fifths or more."""
+    return near_texts.near_duplicates(_table(spark, data_dir, "documents"))
