@@ -91,8 +91,8 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
 def _profile(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                rows = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
                 sets = gram_sets(rows.column(1), words)
                 content = [xxhash.xxh3_128_digest(s.tobytes()) if s.size else None for s in sets]
                 values = [min_values(s).tobytes() if s.size else None for s in sets]
@@ -101,6 +101,17 @@ def _profile(words: int):
     return run
 
 
+def _grams(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                sets = [s.tobytes() for s in gram_sets(batch.column(0).slice(at, 500), words)]
+                content = [xxhash.xxh3_128_digest(s) for s in sets]
+                yield pa.RecordBatch.from_arrays([pa.array(content, pa.binary()), pa.array(sets, pa.binary())], ["content", "grams"])
+
+    return run
+
+
 def _compare(threshold: float, tolerance: float):
     need = least_matches(threshold, tolerance)
 
@@ -175,21 +186,14 @@ def near_duplicates(
     first = buckets.groupBy("size", "mark", "mark2").agg(F.min(F.struct("band", "key")).alias("bucket")).select("size", "bucket.*")
     members = save(banded.join(first, ["band", "key"]), "members")
 
-    @F.pandas_udf("struct<content:binary,grams:binary>")
-    def grams(texts):
-        import pandas as pd
-
-        sets = [s.tobytes() for s in gram_sets(pa.array(texts, pa.string()), words)]
-        return pd.DataFrame({"content": [xxhash.xxh3_128_digest(s) for s in sets], "grams": sets})
-
     wanted = members.select("content").distinct().join(classes, "content")
-    texts = source.join(wanted.select("id").distinct(), "id").select(grams("text").alias("found")).select("found.*").dropDuplicates(["content"])
+    texts = source.join(wanted.select("id").distinct(), "id").select("text").mapInArrow(_grams(words), "content binary, grams binary")
     blocks = F.ceil(F.col("size") / BLOCK)
     units = (
         members.withColumn("block", F.pmod(F.xxhash64("content", F.lit(2)), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
         .select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "content")
-        .join(wanted.select("content", "copies", "min_values").join(texts, "content"), "content")
+        .join(wanted.select("content", "copies", "min_values").join(texts.dropDuplicates(["content"]), "content"), "content")
     )
     found = save(in_groups(units, ["key", "band", "low", "high"], _compare(threshold, tolerance), "content binary, links long, mate binary"), "near")
     links = found.groupBy("content").agg(F.sum("links").alias("links"))
