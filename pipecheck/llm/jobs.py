@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.llm import decontamination, near_texts, packing, quality, sharding, urls
+from pipecheck.llm import decontamination, near_texts, packing, quality, repeats, sharding, urls
 
 #: Hosts and paths decided by hand; the longest that fits wins.
 URL_RULES = [
@@ -62,3 +62,12 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose word 5-grams overlap by four fifths or more."""
     return near_texts.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every byte covered by a 400-byte string that occurs more than once in all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
