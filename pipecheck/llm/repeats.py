@@ -178,7 +178,6 @@ def _fetch(length: int, group: int):
     return run
 
 
-@F.pandas_udf("struct<spans:array<struct<start:int,end:int>>,kept:binary>")
 def _cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
     out = []
     for text, found in zip(data, spans):
@@ -220,5 +219,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     partly = in_groups(pieces, ["anchor", "part"], _sort_group(length), "text binary, from int, to int")
 
     spans = whole.unionAll(partly).distinct().groupBy("text").agg(F.collect_list(F.struct("from", "to")).alias("found"))
+    cut = F.pandas_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
     kept = docs.select(F.struct(*without(docs, "spans", "kept")).alias("row"), F.unhex(F.md5(data)).alias("text"), data.alias("data"))
-    return kept.join(spans, "text", "left").select("row", _cut("data", "found").alias("cut")).select("row.*", "cut.*")
+    return kept.join(spans, "text", "left").select("row", cut("data", "found").alias("cut")).select("row.*", "cut.*")
