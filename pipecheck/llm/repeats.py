@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     """
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     named = docs.select(F.unhex(F.md5(data)).alias("text"), data.alias("data"))
-    runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs")
+    runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs", "zstd")
     again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     runs = save(runs.join(again, "anchor", "left_semi"), "repeated")
 
