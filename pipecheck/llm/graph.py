@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,28 +37,30 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def in_groups(df: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each distinct ``keys``; groups must have a bounded size.
+    """Apply ``work`` to the rows of each distinct ``keys``; groups must have a bounded size and no null keys.
 
     Unlike ``applyInPandas`` a task takes its groups from the sorted stream of its rows, so many
     small groups cost no round trip each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
+        held: list[pa.RecordBatch] = []
         last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = list(zip(*[batch.column(i).to_pylist() for i in range(len(keys))]))
-            start = 0
-            for i, key in enumerate(rows):
-                if key != last:
-                    if i > start:
-                        held.append(pa.Table.from_batches([batch.slice(start, i - start)]))
+            own = [batch.column(i) for i in range(len(keys))]
+            changed = np.zeros(batch.num_rows - 1, bool)
+            for column in own:
+                changed |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False).astype(bool)
+            cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start or [c[0].as_py() for c in own] != last:
                     if held:
-                        yield from work(pa.concat_tables(held))
-                    held, start, last = [], i, key
-            held.append(pa.Table.from_batches([batch.slice(start)]))
+                        yield from work(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(start, stop - start))
+            last = [c[-1].as_py() for c in own]
         if held:
-            yield from work(pa.concat_tables(held))
+            yield from work(pa.Table.from_batches(held))
 
     return df.select(*keys, *[c for c in df.columns if c not in keys]).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
