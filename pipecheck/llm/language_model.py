@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecheck.llm import context_tree as ct
@@ -63,28 +63,39 @@ def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[real], np.cumsum(sizes - ct.DEPTH)
 
 
+def _count(texts: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(kind, keys, counts) of the words and the byte strings of some texts."""
+    words, at, _ = running_words(texts)
+    counts = np.bincount(at, minlength=len(words))
+    keys = [word_key(w) for w, n in zip(words, counts) if n] + [word_key(END)]
+    codes = pc.value_counts(pa.array(strings(texts)[0]))
+    return [(WORD, np.array(keys, np.int64), np.append(counts[counts > 0], len(texts))), (STRING, codes.field(0).to_numpy(), codes.field(1).to_numpy())]
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and byte strings per slice of a block with their counts in learning texts."""
+    """Distinct words and byte strings of each block with their counts in learning texts."""
+    def merged(block: int, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for kind in (WORD, STRING):
+            keys, at = np.unique(np.concatenate([k for own, k, _ in parts if own == kind]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([n for own, _, n in parts if own == kind])).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(keys.size, block)), pa.array(np.full(keys.size, kind, np.int8)), pa.array(keys), pa.array(counts)], ["block", "kind", "key", "count"])
+
+    last, parts = None, []
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
             rows = batch.slice(start, 1024)
-            block = rows.column(0).to_numpy()
-            for own in np.unique(block):
+            for block in pc.unique(rows.column(0)).to_pylist():
+                if block != last and parts:
+                    yield from merged(last, parts)
+                    parts = []
+                last = block
                 for learn in (True, False):
-                    mine = pc.and_(pc.equal(rows.column(0), pa.scalar(int(own))), pc.equal(rows.column(1), learn))
-                    texts = rows.column(2).filter(mine)
-                    if not len(texts):
-                        continue
-                    words, at, _ = running_words(texts)
-                    counts = np.bincount(at, minlength=len(words))
-                    keys = [word_key(w) for w, n in zip(words, counts) if n] + [word_key(END)]
-                    counts = np.append(counts[counts > 0], len(texts))
-                    codes = pc.value_counts(pa.array(strings(texts)[0]))
-                    key = np.concatenate([np.array(keys, np.int64), codes.field(0).to_numpy()])
-                    count = np.concatenate([counts, codes.field(1).to_numpy()])
-                    kind = np.repeat(np.array([WORD, STRING], np.int8), [len(keys), len(codes)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(key.size, own, np.int64)), pa.array(kind), pa.array(key), pa.array(count * learn)], ["block", "kind", "key", "count"])
+                    texts = rows.column(2).filter(pc.and_(pc.equal(rows.column(0), block), pc.equal(rows.column(1), learn)))
+                    if len(texts):
+                        parts += [(kind, keys, counts * learn) for kind, keys, counts in _count(texts)]
+    if parts:
+        yield from merged(last, parts)
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,12 +181,15 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     block = F.floor(F.monotonically_increasing_id() / BLOCK)
     blocks = save(docs.select(block.alias("block"), F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"), F.col(id_column).alias("id")), "blocks", "zstd")
-    asked = save(blocks.select("block", "learn", "text").mapInArrow(_ask, "block long, kind byte, key long, count long"), "asked")
-    counted = save(asked.groupBy("kind", "key").agg(F.sum("count").alias("count")), "counted")
-    total, distinct = counted.where(f"kind = {WORD} and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    words = counted.where(f"kind = {WORD}").select("kind", "key", F.col("count").cast("double").alias("value"))
-    values = words.unionAll(string_values(counted.where(f"kind = {STRING}")).select(F.lit(STRING).cast("byte"), "key", "value"))
-    answers = asked.select("block", "kind", "key").distinct().join(values, ["kind", "key"])
+    asked = blocks.select("block", "learn", "text").mapInArrow(_ask, "block long, kind byte, key long, count long")
+    # A key has one row per block that holds it; their sum is the corpus count.
+    same = Window.partitionBy("kind", "key")
+    first = F.row_number().over(same.orderBy("block")) == 1
+    asked = save(asked.select("block", "kind", "key", F.sum("count").over(same.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("count"), first.alias("first")), "asked")
+    total, distinct = asked.where(f"kind = {WORD} and first and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    words = asked.where(f"kind = {WORD}").select("block", "kind", "key", F.col("count").cast("double").alias("value"))
+    values = string_values(asked.where(f"kind = {STRING} and first"))
+    answers = words.unionByName(asked.where(f"kind = {STRING}").select("block", "kind", "key").join(values, "key"))
     nothing = lambda name, kind: F.lit(None).cast(kind).alias(name)
     rows = answers.select("block", "kind", "key", "value", nothing("id", kind), nothing("text", "string")).unionAll(
         blocks.select("block", F.lit(TEXT).cast("byte"), nothing("key", "long"), nothing("value", "double"), "id", "text"))
