@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.llm import decontamination, language_model, near_texts, packing, quality, repeats, sharding, urls
+from pipecheck.llm import decontamination, language_model, near_texts, near_vectors, packing, quality, repeats, sharding, urls
 
 #: Hosts and paths decided by hand; the longest that fits wins.
 URL_RULES = [
@@ -78,3 +78,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings of equal label whose cosine is 0.93 or more."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
