@@ -26,7 +26,7 @@ from pipecheck.llm.graph import components, in_groups
 from pipecheck.llm.stage import save
 
 #: Vectors that a shard should hold, those of one block when it holds far more, and shards per vector.
-SHARD, BLOCK, OVERLAP = 2000, 3000, 3
+SHARD, BLOCK, OVERLAP = 600, 2000, 3
 #: Vectors that centres are fitted to, centres in all, and vectors compared with all others.
 SAMPLE, CENTRES, AUDIT = 50_000, 8192, 200
 
