@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from pipecheck.llm.stage import save
 
-#: Entries that each of an encoder's two tables holds at most, about 120 MB.
-CACHED_WORDS = 600_000
+#: Entries that each of an encoder's two tables holds at most, about 80 MB.
+CACHED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -87,10 +87,6 @@ def _pack(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-#: One encoder per Python worker and vocabulary file, kept from task to task.
-_workers: dict[str, WordEncoder] = {}
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``ids`` (with ``end_id`` last), ``part`` and ``before``: tokens before it in its partition."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -99,12 +95,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_colum
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        if tokenizer_path not in _workers:
-            _workers[tokenizer_path] = WordEncoder(definition.value)
-        encoder = _workers[tokenizer_path]
+        encoder = WordEncoder(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 3000):
-                rows = batch.slice(at, 3000)
+            for at in range(0, batch.num_rows, 2000):
+                rows = batch.slice(at, 2000)
                 ids = [x.tobytes() + end for x in encoder.encode(rows.column(1))]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 starts = before + np.cumsum(sizes) - sizes

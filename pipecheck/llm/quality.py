@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,6 @@ WORDS, SIZE, REACH = 1 << 14, 32, 2
 #: Labelled documents that the network is fitted to at most.
 SAMPLE = 20_000
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_rows: dict[str, int] = {}
 _cells = np.random.default_rng(7).integers(0, SIZE, (WORDS, 2))
 _signs = np.random.default_rng(8).choice([-1.0, 1.0], (WORDS, 2))
 
@@ -42,22 +41,19 @@ def word_key(token: str) -> str:
     return case + (token.lower() if len(token) <= 5 else "~" + token[-3:].lower())
 
 
-def _row(token: str) -> int:
-    if len(_rows) > 500_000:
-        _rows.clear()
-    row = _rows[token] = zlib.crc32(word_key(token).encode()) % WORDS
-    return row
+def word_rows(text: str, known: dict[str, int]) -> np.ndarray:
+    """The table row of each word of ``text``; ``known`` remembers words for the length of a task."""
+    tokens = _TOKEN.findall(text)
+    if len(known) > 200_000:
+        known.clear()
+    for token in set(tokens).difference(known):
+        known[token] = zlib.crc32(word_key(token).encode()) % WORDS
+    return np.array([known[t] for t in tokens], dtype=np.int64)
 
 
-def word_rows(text: str) -> np.ndarray:
-    """The table row of each word of ``text``."""
-    known = _rows.get
-    return np.array([r if (r := known(t)) is not None else _row(t) for t in _TOKEN.findall(text)], dtype=np.int64)
-
-
-def count_contexts(texts: Iterator[str], table: np.ndarray) -> None:
+def count_contexts(texts: Iterable[str], table: np.ndarray, known: dict[str, int]) -> None:
     """Add the index vectors of each word's neighbours, up to ``REACH`` words away, to its row."""
-    rows = [np.concatenate([word_rows(t), np.full(REACH, -1)]) for t in texts]
+    rows = [np.concatenate([word_rows(t, known), np.full(REACH, -1)]) for t in texts]
     words = np.concatenate(rows) if rows else np.empty(0, np.int64)
     for step in range(1, REACH + 1):
         a, b = words[:-step], words[step:]
@@ -73,10 +69,10 @@ def word_vectors(docs: DataFrame, text_column: str) -> np.ndarray:
     names = [f"v{i}" for i in range(SIZE)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(WORDS * SIZE)
+        table, known = np.zeros(WORDS * SIZE), {}
         for batch in batches:
             for at in range(0, len(batch), 500):
-                count_contexts(batch["text"].iloc[at : at + 500], table)
+                count_contexts(batch["text"].iloc[at : at + 500], table, known)
         found = table.reshape(WORDS, SIZE)
         used = np.flatnonzero(found.any(axis=1))
         yield pd.DataFrame(found[used], columns=names).assign(word=used)
@@ -89,9 +85,9 @@ def word_vectors(docs: DataFrame, text_column: str) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pool(text: str | None, vectors: np.ndarray) -> np.ndarray:
+def pool(text: str | None, vectors: np.ndarray, known: dict[str, int]) -> np.ndarray:
     """Mean and spread of the word vectors, share of distinct words, and log of the word count."""
-    rows = word_rows(text or "")
+    rows = word_rows(text or "", known)
     if not rows.size:
         return np.zeros(2 * SIZE + 2, np.float32)
     found, times = np.unique(rows, return_counts=True)
@@ -162,8 +158,10 @@ def score_documents(
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, text_column))
 
     @F.pandas_udf("array<float>")
-    def pooled(texts: pd.Series) -> pd.Series:
-        return pd.Series([pool(t, vectors.value) for t in texts])
+    def pooled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, int] = {}
+        for texts in batches:
+            yield pd.Series([pool(t, vectors.value, known) for t in texts])
 
     kept = docs.select(*without(docs, "score"))
     known = labels.select(F.col(id_column).alias("key"), F.col(label_column).alias("label")).where("key is not null and label is not null")
@@ -178,8 +176,10 @@ def score_documents(
     net = docs.sparkSession.sparkContext.broadcast(fit(np.stack(examples["x"]).astype(float), y))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        x = [pool(t, vectors.value) for t in texts]
-        return pd.Series(net.value.probability(np.stack(x).astype(float)) if x else np.empty(0))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, int] = {}
+        for texts in batches:
+            x = [pool(t, vectors.value, known) for t in texts]
+            yield pd.Series(net.value.probability(np.stack(x).astype(float)) if x else np.empty(0))
 
     return kept.withColumn("score", score(text_column))
