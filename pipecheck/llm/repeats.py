@@ -31,7 +31,7 @@ from pipecheck.llm.suffixes import sort_suffixes
 #: Different runs of one anchor that are sorted in one task, about 1 MB.
 GROUP = 2000
 #: Bytes of text that are hashed at once; longer texts are read in overlapping parts.
-PART = 1 << 21
+PART = 1 << 20
 #: Strings of a run that are looked at together.
 TILE = 16
 _BASE = 0x9E3779B97F4A7C15
@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     """
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     named = docs.select(F.unhex(F.md5(data)).alias("text"), data.alias("data"))
-    runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs", "zstd")
+    runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs", "gzip")
     again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     runs = save(runs.join(again, "anchor", "left_semi"), "repeated")
 

@@ -14,8 +14,8 @@ from pipecheck.config import run_folder
 def save(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet into a new folder of the shared root and read it back.
 
-    ``zstd`` makes large tables a third smaller, but every file it writes holds native memory of
-    the executor until the next garbage collection.
+    ``gzip`` suits tables that are large beside the input. ``zstd`` does not: each file that it
+    writes holds native memory of the executor until the next garbage collection.
     """
     path = f"{run_folder(df.sparkSession, label)}/table"
     df.write.option("compression", compression).parquet(path)
