@@ -45,7 +45,7 @@ def fix_success(train: DataFrame, score: DataFrame) -> DataFrame:
         )
 
     stages = _text_features("_text", "t", 1 << 14) + [
-        IDF(inputCol="t_tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="t_tf", outputCol="features", minDocFreq=0),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(prep(train))

@@ -13,7 +13,7 @@ half-written table and a failed job leaves the old table intact.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +79,10 @@ def append_table(df: DataFrame, target: Target) -> DataFrame:
         if len(parts) > 1:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote('.'.join(parts[:-1]))}")
         spark.catalog.createTable(target.name, path=target.path, source="parquet", schema=df.schema)
+    if target.name:  # the table may live elsewhere than at ``target.path``
+        df.select(*spark.table(target.name).columns).write.insertInto(target.name)
+        return spark.table(target.name)
     df.write.mode("append").parquet(target.path)
-    if target.name:
-        spark.sql(f"REFRESH TABLE {_quote(target.name)}")
     return spark.read.parquet(target.path)
 
 
@@ -168,31 +169,3 @@ def merge_upsert(
         ]
     )
     return updated.unionByName(inserts)
-
-
-def without_keys(df: DataFrame, deleted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``df`` whose key is not in ``deleted`` (an anti-join; duplicates kept)."""
-    return df.join(deleted.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def run_statements(spark: SparkSession, statements: Iterable[str], schema: str | None = None, env: str = "staging") -> list[dict]:
-    """Run SQL statements in order in the staging schema; skip blanks, stop at the first error.
-
-    Returns one record per statement that was attempted: its position, text, whether it
-    ran and the error text. Spark parses each statement; nothing is split by hand.
-    """
-    refuse_production(env)
-    if schema:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(schema)}")
-        spark.catalog.setCurrentDatabase(schema)
-    log = []
-    for i, stmt in enumerate(statements):
-        if stmt is None or not stmt.strip():
-            continue
-        try:
-            spark.sql(stmt).write.format("noop").mode("overwrite").save()
-            log.append({"position": i, "statement": stmt, "ok": True, "error": None})
-        except Exception as exc:
-            log.append({"position": i, "statement": stmt, "ok": False, "error": str(exc).splitlines()[0][:200]})
-            break
-    return log

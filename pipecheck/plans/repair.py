@@ -175,41 +175,6 @@ def sum_reconciliation(spark: SparkSession, data_dir: str, env: str = "staging")
     return S.sum_reconciliation(raw, spark.read.parquet(target.path))
 
 
-def staging_run(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
-    """Run every distinct proposed fix's statements in order in a staging schema of this run.
-
-    SQL statements can only be issued from the Spark driver, so identical fix texts are
-    first collapsed by Spark and each distinct text runs once; its per-statement
-    outcome is then joined back to every attempt that proposed it. Statements are
-    separated by ``;``; blank ones are skipped and a fix stops at its first failing
-    statement. Output: one row per (run_id, attempt_no): statements attempted, ran and
-    the first failure.
-    """
-    from pipecheck.operators.writers import run_statements
-
-    attempts = read_table(spark, data_dir, "fix_attempts").dropDuplicates(["run_id", "attempt_no"])
-    fixes = attempts.select("proposed_fix").distinct()
-    schema = "staging_run_" + run_folder(spark, "x").rsplit("-", 1)[-1]
-    results = []
-    current = spark.catalog.currentDatabase()
-    try:
-        for row in fixes.toLocalIterator():
-            text = row["proposed_fix"]
-            log = run_statements(spark, (text or "").split(";"), schema=schema, env=env)
-            failed = [r for r in log if not r["ok"]]
-            results.append((text, len(log), sum(r["ok"] for r in log),
-                            failed[0]["position"] if failed else None, failed[0]["error"] if failed else None))
-    finally:
-        spark.catalog.setCurrentDatabase(current)
-    outcome = spark.createDataFrame(
-        results, "proposed_fix string, n_statements int, n_ran int, failed_statement int, error string"
-    )
-    return attempts.join(outcome, attempts["proposed_fix"].eqNullSafe(outcome["proposed_fix"])).select(
-        "run_id", "attempt_no", "n_statements", "n_ran", "failed_statement", "error",
-        F.col("failed_statement").isNull().alias("ok"),
-    )
-
-
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """``rows_only_once`` (rows of ``a`` not matched in ``b``) and ``rows_only_twice`` (the reverse).
 

@@ -35,7 +35,7 @@ def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for load batches whose row count drifts over 10% from the batch before."""
-    return SJ.drift_alerts(read_stream(spark, data_dir, "raw_sales"), run_folder(spark, "drift"))
+    return SJ.drift_alerts(read_stream(spark, data_dir, "raw_sales"), run_folder(spark, "drift"), complete=True)
 
 
 def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table as a stream of Parquet files, declared schema, no inference.
 
     The table may be one file or a folder of files. The file stream source needs a
@@ -83,8 +83,4 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     exactly ``<name>.parquet``, file or folder alike.
     """
     location = table_path(data_dir, name)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(location[:-1] + "[" + location[-1] + "]")
-    )
+    return spark.readStream.schema(SCHEMAS[name]).parquet(location[:-1] + "[" + location[-1] + "]")

@@ -14,10 +14,6 @@ from pipecheck.operators.sales import TOTAL, money
 from pipecheck.sources.tables import SALES_COLUMNS
 from pipecheck.streaming.updates import latest, read_log, run_to_end, write_updates
 
-# Copies of a row share loaded_at, and the stream arrives in loaded_at order, so
-# dedup state older than this can be dropped safely.
-DEDUP_WATERMARK = "1 hour"
-
 
 def _start(stream: DataFrame, folder: str, name: str, fn, output_mode: str = "update", once: bool = True):
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoints/{name}")
@@ -26,24 +22,25 @@ def _start(stream: DataFrame, folder: str, name: str, fn, output_mode: str = "up
     return w.start()
 
 
-def ingest_distinct(stream: DataFrame, folder: str, once: bool = True) -> str:
+def ingest_distinct(stream: DataFrame, folder: str) -> str:
     """Append every distinct landed row exactly once to ``<folder>/staging_sales``.
 
-    Streaming ``dropDuplicates`` over all columns removes exact re-deliveries (null
-    equals null, NaN equals NaN); the file sink's commit log makes the append
-    exactly-once across restarts. Returns the table path.
+    Exact copies belong to one load batch, so a micro-batch is compared with the stored rows of
+    its own load batches only, however late it comes and in whatever order files arrive. Null
+    equals null and NaN equals NaN. A repeated micro-batch overwrites its own folder, which keeps
+    the table right across restarts. Returns the table path.
     """
-    out = f"{folder}/staging_sales"
-    q = (
-        stream.withWatermark("loaded_at", DEDUP_WATERMARK)
-        .dropDuplicates(SALES_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{folder}/_checkpoints/ingest")
-        .outputMode("append")
-    )
-    q = q.trigger(availableNow=True) if once else q
-    run_to_end(q.start())
+    spark, out = stream.sparkSession, f"{folder}/staging_sales"
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        new, stored = df.select(*SALES_COLUMNS).distinct(), read_log(spark, out, upto=batch_id - 1)
+        if stored is not None:
+            low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+            near = stored.where(F.col("batch_id").between(low, high)).join(new.select("batch_id").distinct(), "batch_id", "left_semi")
+            new = new.subtract(near.select(*SALES_COLUMNS))
+        write_updates(new, out, batch_id)
+
+    run_to_end(_start(stream, folder, "ingest", sink, output_mode="append"))
     return out
 
 
@@ -156,13 +153,14 @@ def run_state(stream: DataFrame, folder: str) -> DataFrame:
     return latest(stream.sparkSession, log, ["run_id"])
 
 
-def drift_alerts(stream: DataFrame, folder: str, tolerance: float = 0.10) -> DataFrame:
+def drift_alerts(stream: DataFrame, folder: str, tolerance: float = 0.10, complete: bool = False) -> DataFrame:
     """Alert for every load batch whose count drifts over ``tolerance`` from the previous batch.
 
     A batch is judged once a later batch has arrived (the stream is in load order, so
     its count is then final), against the previous batch's full count. Each micro-batch
     carries forward only the batches not yet judged plus the last judged one (the next
-    baseline). Batches still open when the stream ends are judged by :func:`flush_drift`.
+    baseline). The newest batch may still grow: it is judged only when the caller states that the
+    stream is ``complete``.
     """
     spark = stream.sparkSession
     agg = stream.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
@@ -182,7 +180,8 @@ def drift_alerts(stream: DataFrame, folder: str, tolerance: float = 0.10) -> Dat
         write_updates(keep.withColumn("judged", F.col("batch_id") < hi), state, batch_id)
 
     run_to_end(_start(agg, folder, "drift", sink))
-    flush_drift(spark, folder, tolerance)
+    if complete:
+        flush_drift(spark, folder, tolerance)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{alerts}/batch=*")
 
 

@@ -3,6 +3,7 @@
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
@@ -40,7 +41,7 @@ def test_ingest_restart_exactly_once(spark, small_dir, scratch_dir):
     path = SJ.ingest_distinct(stream(spark, src, "raw_sales"), out)
     SJ.ingest_distinct(stream(spark, src, "raw_sales"), out)
     con = oracle.duck(small_dir)
-    assert oracle.diff(spark.read.parquet(path), con, "SELECT DISTINCT * FROM raw_sales") is None
+    assert oracle.diff(spark.read.parquet(path).drop("batch"), con, "SELECT DISTINCT * FROM raw_sales") is None
 
 
 def test_batch_stats_and_run_state_split(spark, small_dir, scratch_dir):
@@ -90,7 +91,7 @@ def test_late_cut_and_drift_alerts_split(spark, small_dir, scratch_dir):
     assert len(rows) == len({r.day for r in rows})
     final = {r.day: (r.rows, r.amount) for r in totals.collect()}
     assert all(final[r.day] == (r.rows, r.amount) for r in rows)
-    alerts = SJ.drift_alerts(stream(spark, src, "raw_sales"), f"{scratch_dir}/drift")
+    alerts = SJ.drift_alerts(stream(spark, src, "raw_sales"), f"{scratch_dir}/drift", complete=True)
     sql = (
         "WITH b AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS row_count FROM raw_sales GROUP BY batch_id), "
         "l AS (SELECT batch_id, row_count, lag(batch_id) OVER (ORDER BY batch_id) AS previous_batch, "
@@ -125,3 +126,13 @@ def test_review_queue_split_and_restart(spark, small_dir, scratch_dir):
     con = oracle.duck(small_dir)
     assert oracle.diff(again, con, sql) is None
     assert first.count() == again.count()
+
+
+def test_ingest_keeps_every_row_of_files_in_any_order(spark, small_dir, scratch_dir):
+    sales = spark.read.parquet(f"{small_dir}/raw_sales.parquet")
+    src, out = f"{scratch_dir}/sales", f"{scratch_dir}/out"
+    for part in reversed(range(3)):  # newest files first, each run picking up the next
+        thirds = sales.withColumn("third", F.ntile(3).over(Window.orderBy("loaded_at")))
+        thirds.where(F.col("third") == part + 1).drop("third").write.mode("append").parquet(src)
+        path = SJ.ingest_distinct(stream(spark, src, "raw_sales"), out)
+    assert spark.read.parquet(path).count() == sales.distinct().count()

@@ -8,26 +8,11 @@ from pyspark.sql import functions as F
 
 from pipecheck.config import Guard, run_folder
 from pipecheck.operators.models import volume_anomalies
-from pipecheck.operators.writers import Target, append_table, replace_table, run_statements
+from pipecheck.operators.writers import Target, append_table, replace_table
 from pipecheck.plans import repair
 from pipecheck.sources.tables import read_table
 
 
-def test_statements_run_in_order_and_stop_at_first_error(spark):
-    schema = "stmt_" + run_folder(spark, "t").rsplit("-", 1)[-1]
-    log = run_statements(spark, ["CREATE TABLE one USING parquet AS SELECT 1 AS x", "  ", "SELECT * FROM one;"], schema=schema)
-    assert [(r["position"], r["ok"]) for r in log] == [(0, True), (2, True)]
-    assert spark.table(f"{schema}.one").collect()[0].x == 1
-    log = run_statements(spark, ["SELECT 1", "SELECT * FROM no_such_table", "SELECT 2"], schema=schema)
-    assert [(r["position"], r["ok"]) for r in log] == [(0, True), (1, False)]
-    spark.catalog.setCurrentDatabase("default")
-
-
-def test_statements_refuse_production(spark):
-    with pytest.raises(Guard):
-        run_statements(spark, ["SELECT 1"], env=" Production")
-
-
 def test_writers_refuse_production(spark, scratch_dir):
     df = spark.range(1)
     for writer in (replace_table, append_table):
@@ -100,3 +85,10 @@ def test_merge_rejects_bad_source(spark, rows):
     source = spark.createDataFrame(rows, "sale_id long, amount double")
     with pytest.raises(MergeSourceError):
         merge_upsert(target, source, ["sale_id"], ["amount"]).collect()
+
+
+def test_append_reaches_a_table_that_lives_elsewhere(spark, scratch_dir):
+    name = "append_" + run_folder(spark, "t").rsplit("-", 1)[-1]
+    append_table(spark.range(3), Target(f"{scratch_dir}/first", name, "staging"))
+    append_table(spark.range(2), Target(f"{scratch_dir}/second", name, "staging"))
+    assert spark.table(name).count() == 5
