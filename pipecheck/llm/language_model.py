@@ -22,7 +22,7 @@ from pipecheck.llm.graph import in_groups
 from pipecheck.llm.stage import save
 
 #: Documents in one block.
-BLOCK = 8192
+BLOCK = 4096
 WORD, STRING, TEXT = 0, 1, 2
 #: Stands for the end of a text: no word holds a line end.
 END = "\n"
@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     kind = docs.schema[id_column].dataType.simpleString()
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     block = F.floor(F.monotonically_increasing_id() / BLOCK)
-    blocks = save(docs.select(block.alias("block"), F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"), F.col(id_column).alias("id")), "blocks", "gzip")
+    blocks = save(docs.select(block.alias("block"), F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"), F.col(id_column).alias("id")), "blocks")
     asked = blocks.select("block", "learn", "text").mapInArrow(_ask, "block long, kind byte, key long, count long")
     # A key has one row per block that holds it; their sum is the corpus count.
     same = Window.partitionBy("kind", "key")
