@@ -10,7 +10,6 @@ from pipecheck.functions.columns import (
     is_test_id,
     late_flag,
     norm_text,
-    null_safe_row_key,
     starts_pass,
     strip_ws,
     utc_day,
@@ -26,7 +25,6 @@ __all__ = [
     "is_test_id",
     "late_flag",
     "norm_text",
-    "null_safe_row_key",
     "starts_pass",
     "strip_ws",
     "utc_day",

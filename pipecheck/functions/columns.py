@@ -81,12 +81,3 @@ def is_test_id(uid: Column | str) -> Column:
     """Lineage ids of tests, which a blast radius leaves out."""
     u = _col(uid)
     return u.startswith("test.") | u.startswith("unit_test.")
-
-
-def null_safe_row_key(cols: Iterable[str]) -> Column:
-    """A struct of the given columns, usable as a grouping key where null equals null.
-
-    Spark groups null with null and NaN with NaN, so grouping on this struct compares
-    whole rows the way the reports define a distinct row.
-    """
-    return F.struct(*[F.col(c) for c in cols])

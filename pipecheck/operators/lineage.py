@@ -1,9 +1,9 @@
 """Lineage reachability as distributed frontier loops.
 
 Graphs are tables: ``edges(manifest_id, parent, child)``. Reachability starts only
-from the requested roots and advances one level per step: the frontier is joined to
-the edges, pairs already seen are removed with an anti-join, and the new level is
-written to the run folder on shared storage before the next step. Writing each level
+from the requested roots and advances a few levels per step: the frontier is joined to
+the edges, pairs already seen are removed with an anti-join, and the new levels are
+written to the run folder on shared storage before the next step. Writing each step
 cuts the plan's lineage (the loop never builds an ever-growing plan), bounds memory,
 and lets a lost executor recompute only the current step. Only the emptiness test of
 each level reaches the Spark driver; nodes and edges stay on the executors.
@@ -24,28 +24,6 @@ UNKNOWN_RADIUS = 9999
 SMALL_RADIUS = 3
 
 
-def short_paths(spark: SparkSession, edges: DataFrame, folder: str, hops: int, reverse: bool = False) -> DataFrame:
-    """``(manifest_id, _from, _to, hops)``: the fewest edges from ``_from`` to ``_to``, when at most ``hops``.
-
-    Built by ``hops - 1`` joins with the edges in one job and written once, so each step of
-    :func:`reachable` can advance ``hops`` levels at a time.
-    """
-    src, dst = ("child", "parent") if reverse else ("parent", "child")
-    step = edges.select("manifest_id", F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct()
-    paths = step.withColumn("hops", F.lit(1))
-    last = step
-    for h in range(2, hops + 1):
-        last = (
-            last.alias("p").join(step.alias("e"), (F.col("p.manifest_id") == F.col("e.manifest_id")) & (F.col("p._to") == F.col("e._from")))
-            .select(F.col("p.manifest_id").alias("manifest_id"), F.col("p._from").alias("_from"), F.col("e._to").alias("_to"))
-            .distinct()
-        )
-        paths = paths.unionByName(last.withColumn("hops", F.lit(h)))
-    best = paths.groupBy("manifest_id", "_from", "_to").agg(F.min("hops").alias("hops"))
-    best.write.mode("overwrite").parquet(f"{folder}/within")
-    return spark.read.parquet(f"{folder}/within")
-
-
 def reachable(
     spark: SparkSession, edges: DataFrame, roots: DataFrame, folder: str, reverse: bool = False, hops: int = 4
 ) -> DataFrame:
@@ -54,39 +32,39 @@ def reachable(
     ``roots`` has ``manifest_id, root``. With ``reverse`` the edges are followed from
     child to parent (upstream). ``distance`` is the fewest edges, at least 1.
 
-    Breadth-first, ``hops`` levels per step: the frontier holds the nodes at distance
-    exactly ``k``; every shortest path to a node farther away passes through it, so a
-    node first met ``h <= hops`` edges beyond the frontier (and not seen before) is at
-    distance ``k + h``. The next frontier is the nodes at ``k + hops``. Each step is
-    written to ``<folder>/step=i``; reading the folder gives every pair seen so far.
+    Breadth-first, ``hops`` levels per written step. Only the newest level meets the
+    edges, so nothing is computed for nodes that no root reaches. Every shortest path to
+    a farther node passes through the frontier, so the least distance found for a node
+    not seen before is exact. Each step is written to ``<folder>/found/step=i``; reading
+    the folder gives every pair seen so far.
     """
-    within = short_paths(spark, edges, f"{folder}/paths", hops, reverse)
-    frontier = roots.select("manifest_id", "root").distinct().select(
-        "manifest_id", "root", F.col("root").alias("node"), F.lit(0).alias("distance")
-    )
+    src, dst = ("child", "parent") if reverse else ("parent", "child")
+    step = edges.select(F.col("manifest_id").alias("_m"), F.col(src).alias("_from"), F.col(dst).alias("_to"))
+    pair = ["manifest_id", "root", "node"]
+    at_edge = (F.col("manifest_id") == F.col("_m")) & (F.col("node") == F.col("_from"))
+    frontier = roots.select("manifest_id", "root", F.col("root").alias("node")).distinct()
     found = f"{folder}/found"
-    step_no = 0
+    level = 0
     while True:
-        step_no += 1
-        cand = (
-            frontier.join(within, (frontier["manifest_id"] == within["manifest_id"]) & (frontier["node"] == within["_from"]))
-            .select(frontier["manifest_id"], frontier["root"], within["_to"].alias("node"),
-                    (frontier["distance"] + within["hops"]).alias("distance"))
-            .groupBy("manifest_id", "root", "node")
-            .agg(F.min("distance").alias("distance"))
-        )
-        if step_no > 1:
-            seen = spark.read.parquet(found).select("manifest_id", "root", "node")
-            cand = cand.join(seen, ["manifest_id", "root", "node"], "left_anti")
-        path = f"{found}/step={step_no}"
-        cand.write.mode("overwrite").parquet(path)
-        level = step_no * hops
-        frontier = spark.read.parquet(path).filter(F.col("distance") == level).select(
-            "manifest_id", "root", "node", "distance"
-        )
+        # The frontier itself is left out: a root counts only when a cycle leads back to it.
+        rows = frontier.join(step, at_edge).select("manifest_id", "root", F.col("_to").alias("node")).distinct()
+        rows = rows.withColumn("distance", F.lit(level + 1))
+        for d in range(level + 1, level + hops):
+            own, beyond = F.struct("node", "distance"), F.struct(F.col("_to").alias("node"), F.lit(d + 1).alias("distance"))
+            rows = (
+                rows.join(step, at_edge & (F.col("distance") == d), "left")
+                .select("manifest_id", "root", F.inline(F.when(F.col("_to").isNull(), F.array(own)).otherwise(F.array(own, beyond))))
+                .groupBy(*pair)
+                .agg(F.min("distance").alias("distance"))
+            )
+        if level:
+            rows = rows.join(spark.read.parquet(found).select(*pair), pair, "left_anti")
+        level += hops
+        path = f"{found}/step={level // hops}"
+        rows.write.parquet(path)
+        frontier = spark.read.parquet(path).filter(F.col("distance") == level).select(*pair)
         if frontier.isEmpty():
-            break
-    return spark.read.parquet(found).select("manifest_id", "root", "node", F.col("distance").cast("int"))
+            return spark.read.parquet(found).select(*pair, F.col("distance").cast("int"))
 
 
 def _claims(nodes: DataFrame) -> DataFrame:

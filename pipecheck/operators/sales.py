@@ -258,6 +258,49 @@ def deleted_sales(corrections: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_users(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Landed sales with missing user keys recovered; nothing else changes.
+
+    A missing user comes from the sale's latest upsert that names one, else from the
+    sale's other rows when they agree on one user, else it stays null.
+    """
+    gaps = raw.filter(F.col("user_id").isNull() & F.col("sale_id").isNotNull()).select("sale_id").distinct()
+    corrected, _ = upsert_source(corrections.filter(F.col("user_id").isNotNull()))
+    named = raw.filter(F.col("user_id").isNotNull()).join(gaps, "sale_id", "left_semi").groupBy("sale_id").agg(
+        F.min("user_id").alias("_least"), F.max("user_id").alias("_most")
+    )
+    agreed = F.when(F.col("_least") == F.col("_most"), F.col("_least"))
+    found = gaps.join(corrected, "sale_id", "left").join(named, "sale_id", "left").select(
+        "sale_id", F.coalesce("user_id", agreed).alias("_found")
+    )
+    filled = raw.join(found, "sale_id", "left").withColumn("user_id", F.coalesce("user_id", "_found"))
+    return filled.select(*raw.columns)
+
+
+def correction_outcomes(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every correction with its ``outcome``; one correction per sale takes effect.
+
+    Of a sale's updates, inserts and deletes the latest ``corrected_at`` wins, then the
+    highest ``correction_id``. Repeated deliveries of one correction count once.
+    """
+    feed = feed.dropDuplicates(["correction_id"])
+    action = correction_action()
+    winners = feed.filter((action != "other") & F.col("sale_id").isNotNull()).groupBy("sale_id").agg(
+        F.max_by("correction_id", F.struct("corrected_at", "correction_id")).alias("_winner")
+    )
+    known = raw.select("sale_id").join(winners, "sale_id", "left_semi").distinct().withColumn("_known", F.lit(True))
+    exists = F.col("_known").isNotNull()
+    outcome = (
+        F.when(action == "other", "bad_action")
+        .when(F.col("sale_id").isNull(), "no_key")
+        .when(F.col("_winner") != F.col("correction_id"), "superseded")
+        .when(action == "delete", F.when(exists, "deleted").otherwise("not_found"))
+        .otherwise(F.when(exists, "updated").otherwise("inserted"))
+    )
+    judged = feed.join(winners.join(known, "sale_id", "left"), "sale_id", "left")
+    return judged.select(*[F.col(c) for c in feed.columns], outcome.alias("outcome"))
+
+
 # ---------------------------------------------------------------- drift and validation
 
 

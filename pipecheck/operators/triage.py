@@ -7,7 +7,7 @@ tier, route and change record) are column rules over whole tables, joined on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecheck.functions import is_data_fix, is_idempotent, starts_pass, strip_ws
@@ -217,32 +217,20 @@ def production_targets(incidents: DataFrame) -> DataFrame:
     )
 
 
-def match_runbooks(spark: SparkSession, runs: DataFrame, catalog: DataFrame, broadcast_limit: int = 5000) -> DataFrame:
-    """All ``(run_id, runbook_issue_id)`` whose signature matches the run's error log.
+def match_runbooks(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``run_id, runbook_issue_id, own``: runbooks whose signature matches the run's error log.
 
-    Signatures are few (one per runbook file). They are counted first; beyond
-    ``broadcast_limit`` they are split into hash chunks of about half that size, and
-    each chunk is broadcast and matched with a nested-loop theta join, so the broadcast
-    stays bounded however many runbooks exist.
+    A run that none matches has one row with a null runbook. Each distinct log is matched
+    once, however many runs share it. A pattern search has no join key; Spark broadcasts
+    the signatures if their measured size allows and pairs partitions otherwise.
     """
     sigs = catalog.filter(F.col("signature").isNotNull()).select(
-        F.col("issue_id").alias("runbook_issue_id"), F.col("signature").alias("_sig")
-    ).withColumn(
-        "_valid", F.expr("try_reflect('java.util.regex.Pattern', 'compile', _sig)").isNotNull()
+        F.col("issue_id").alias("runbook_issue_id"), "signature",
+        F.expr("try_reflect('java.util.regex.Pattern', 'compile', signature)").isNotNull().alias("_valid"),
     )
-    n = sigs.count()
-    # Hash chunks (twice as many as needed, so each stays near half the limit) keep the
-    # split distributed: no global sort of the signatures.
-    chunks = 1 if n <= broadcast_limit else 2 * -(-n // broadcast_limit)
-    if chunks > 1:
-        sigs = sigs.withColumn("_chunk", F.pmod(F.xxhash64("runbook_issue_id", "_sig"), F.lit(chunks)))
-    logs = runs.select("run_id", "issue_id", "error_log")
-    out = None
-    for k in range(chunks):
-        part = sigs if chunks == 1 else sigs.filter(F.col("_chunk") == k).drop("_chunk")
-        cond = F.when(F.col("_valid"), F.regexp_like(F.col("error_log"), F.col("_sig"))).otherwise(
-            F.col("error_log").contains(F.col("_sig"))
-        )
-        m = logs.join(F.broadcast(part), cond, "inner").select("run_id", "issue_id", "runbook_issue_id")
-        out = m if out is None else out.unionByName(m)
-    return out.distinct()
+    matches = F.when(F.col("_valid"), F.regexp_like("error_log", F.col("signature"))).otherwise(
+        F.col("error_log").contains(F.col("signature"))
+    )
+    hits = runs.select("error_log").distinct().join(sigs, matches).select("error_log", "runbook_issue_id").distinct()
+    own = F.coalesce(F.col("runbook_issue_id") == F.col("issue_id"), F.lit(False))
+    return runs.join(hits, "error_log", "left").select("run_id", "runbook_issue_id", own.alias("own"))

@@ -1,20 +1,20 @@
-"""Idempotent writers and the staging statement runner.
+"""Idempotent table writers.
 
 Every writer refuses a production target first. Table data lives at an explicit
 path (on shared storage) and may also be registered in the session catalog under a
 ``namespace.table`` name, so readers can use either.
 
-Rewrites that read their own target (merge, delete rewrite, restore) never
-overwrite the files they are reading: they write the new contents to a separate
-folder first and overwrite the target from that copy, so no reader ever sees a
-half-written table and a failed job leaves the old table intact.
+A replace writes the new contents once, into a folder of their own, and only then
+points the table's name at it. The old files stay as they are, so ``df`` may read the
+table it replaces, no reader sees a half-written table, and a failed write leaves the
+old table in use.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,20 +50,17 @@ def register(spark: SparkSession, target: Target) -> None:
         spark.catalog.createTable(target.name, path=target.path, source="parquet")
 
 
-def read_target(spark: SparkSession, target: Target) -> DataFrame:
-    refuse_production(target.env)
-    return spark.read.parquet(target.path)
-
-
 def replace_table(df: DataFrame, target: Target) -> DataFrame:
     """Replace the table with ``df``; running it again with the same input changes nothing.
 
-    ``df`` must not read from ``target`` itself; use :func:`rewrite_table` for that.
+    Each call writes one new version folder below ``target.path`` and returns the table
+    read from it. The catalog name, if any, moves to that folder after the write.
     """
     refuse_production(target.env)
-    df.write.mode("overwrite").parquet(target.path)
-    register(df.sparkSession, target)
-    return df.sparkSession.read.parquet(target.path)
+    version = replace(target, path=f"{target.path}/version-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(version.path)
+    register(df.sparkSession, version)
+    return df.sparkSession.read.parquet(version.path)
 
 
 def append_table(df: DataFrame, target: Target) -> DataFrame:
@@ -86,32 +83,14 @@ def append_table(df: DataFrame, target: Target) -> DataFrame:
     return spark.read.parquet(target.path)
 
 
-def rewrite_table(df: DataFrame, target: Target, scratch_root: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table with ``df`` even when ``df`` reads from the table itself.
+def write_partitioned(df: DataFrame, target: Target, partition_by: Sequence[str]) -> DataFrame:
+    """Replace the whole table with ``df``, partitioned by ``partition_by``.
 
-    ``df`` is first written in full to a new folder under ``scratch_root``; only then
-    is the target overwritten, from that copy.
+    Rows are first brought together by partition value, large values split over several
+    tasks, so a partition gets a few files however many tasks computed its rows.
     """
     refuse_production(target.env)
-    spark = df.sparkSession
-    copy = f"{scratch_root.rstrip('/')}/copy-{uuid.uuid4().hex[:12]}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(copy)
-    staged = spark.read.parquet(copy)
-    w2 = staged.write.mode("overwrite")
-    if partition_by:
-        w2 = w2.partitionBy(*partition_by)
-    w2.parquet(target.path)
-    register(spark, target)
-    return spark.read.parquet(target.path)
-
-
-def write_partitioned(df: DataFrame, target: Target, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the whole table with ``df``, partitioned by ``partition_by``."""
-    refuse_production(target.env)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target.path)
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target.path)
     return df.sparkSession.read.parquet(target.path)
 
 
@@ -122,7 +101,8 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
     """
     refuse_production(target.env)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target.path)
@@ -161,7 +141,8 @@ def merge_upsert(
             for c in target.columns
         ]
     )
-    tkeys = target.select(*keys).distinct()
+    # Only keys that the source names matter here, so the target's other keys never shuffle.
+    tkeys = target.select(*keys).join(source.select(*keys), list(keys), "left_semi").distinct()
     inserts = source.join(tkeys, list(keys), "left_anti").select(
         *[
             (F.col(c) if c in keys or c in update_columns else F.lit(None).cast(target.schema[c].dataType)).alias(c)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.config import refuse_production, run_folder
+from pipecheck.config import refuse_production
 from pipecheck.operators.lineage import path_index, resolve_changes
 from pipecheck.operators.stats import output_stats
 from pipecheck.operators.validation import check_rows
@@ -70,9 +70,8 @@ def output_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "checks")
     specs = spec_catalog(read_table(spark, data_dir, "spec_files"))
-    return check_rows(spark, specs, staging_tables(spark, data_dir, folder))
+    return check_rows(spark, specs, staging_tables(spark, data_dir))
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.config import run_folder
+from pipecheck.config import refuse_production, run_folder
 from pipecheck.functions import late_flag, utc_day
 from pipecheck.operators import sales as S
 from pipecheck.operators.validation import validate_specs
@@ -17,7 +17,6 @@ from pipecheck.operators.writers import (
     merge_upsert,
     overwrite_partitions,
     replace_table,
-    rewrite_table,
     write_partitioned,
 )
 from pipecheck.sources.specs import spec_catalog
@@ -26,27 +25,17 @@ from pipecheck.sources.tables import SALES_COLUMNS, read_table
 DAILY_SALES = "staging.daily_sales"
 
 
-def repair_daily_sales(
-    spark: SparkSession, data_dir: str, env: str = "staging", folder: str | None = None, validate: bool = True
-) -> DataFrame:
+def repair_daily_sales(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Rebuild ``staging.daily_sales`` (per-user totals without keyless rows) as a rerunnable replace.
 
-    The replace is applied twice, as a rerun would, and the table is validated
-    against every check spec that names it; the verdicts are written beside it.
-    With ``validate=False`` the table is written once and not validated (for callers
-    that validate it themselves).
+    The table is then validated against every check spec that names it; the verdicts are
+    written beside it.
     """
-    folder = folder or run_folder(spark, "daily-sales")
-    raw = read_table(spark, data_dir, "raw_sales")
-    target = Target(f"{folder}/daily_sales", DAILY_SALES, env)
-    totals = S.daily_sales_totals(raw)
-    out = replace_table(totals, target)
-    if not validate:
-        return out
-    out = replace_table(totals, target)
-    specs = spec_catalog(read_table(spark, data_dir, "spec_files"))
-    mine = specs.filter(F.col("table_name") == DAILY_SALES)
-    validate_specs(spark, mine, {DAILY_SALES: out}).write.mode("overwrite").parquet(f"{folder}/daily_sales_verdicts")
+    folder = run_folder(spark, "daily-sales")
+    totals = S.daily_sales_totals(read_table(spark, data_dir, "raw_sales"))
+    out = replace_table(totals, Target(f"{folder}/daily_sales", DAILY_SALES, env))
+    mine = spec_catalog(read_table(spark, data_dir, "spec_files")).filter(F.col("table_name") == DAILY_SALES)
+    validate_specs(spark, mine, {DAILY_SALES: out}).write.parquet(f"{folder}/daily_sales_verdicts")
     return out
 
 
@@ -71,52 +60,72 @@ def append_sales_twice(spark: SparkSession, data_dir: str, env: str = "staging")
     return spark.table(name).select(*SALES_COLUMNS)
 
 
-def _landed_copy(spark: SparkSession, data_dir: str, folder: str, env: str) -> Target:
-    """The landed sales as a table of this run, so rewrites never touch the raw input."""
-    target = Target(f"{folder}/raw_sales", None, env)
-    replace_table(read_table(spark, data_dir, "raw_sales"), target)
-    return target
-
-
-def merge_corrections_once(spark: SparkSession, target: Target, corrections: DataFrame, folder: str) -> DataFrame:
-    """Upsert the applying corrections into the target table, writing via a separate copy."""
+def merge_corrections(current: DataFrame, corrections: DataFrame, target: Target) -> DataFrame:
+    """Upsert the applying corrections into ``current`` and write the result as the target's new version."""
     source, quarantine = S.upsert_source(corrections)
-    quarantine.write.mode("overwrite").parquet(f"{folder}/corrections_quarantine")
-    current = spark.read.parquet(target.path)
-    merged = merge_upsert(current, source, ["sale_id"], ["amount", "user_id"])
-    return rewrite_table(merged, target, f"{folder}/scratch")
+    replace_table(quarantine, Target(f"{target.path}_quarantine", None, target.env))
+    return replace_table(merge_upsert(current, source, ["sale_id"], ["amount", "user_id"]), target)
 
 
 def sales_corrections_merge(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Upsert the correction feed into landed sales by sale_id; keyless corrections are quarantined."""
-    folder = run_folder(spark, "merge")
-    target = _landed_copy(spark, data_dir, folder, env)
-    corrections = read_table(spark, data_dir, "sale_corrections")
-    return merge_corrections_once(spark, target, corrections, folder).select(*SALES_COLUMNS)
+    target = Target(f"{run_folder(spark, 'merge')}/raw_sales", None, env)
+    raw, corrections = (read_table(spark, data_dir, t) for t in ("raw_sales", "sale_corrections"))
+    return merge_corrections(raw, corrections, target).select(*SALES_COLUMNS)
 
 
 def correction_deletes_rewrite(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
-    """Remove every sale named by a delete correction, as a rewrite of the table from a separate copy."""
-    folder = run_folder(spark, "deletes")
-    target = _landed_copy(spark, data_dir, folder, env)
+    """Remove every sale named by a delete correction, as a rewrite of the table."""
     deleted = S.deleted_sales(read_table(spark, data_dir, "sale_corrections"))
-    current = spark.read.parquet(target.path)
-    kept = current.join(deleted, "sale_id", "left_anti")
-    return rewrite_table(kept, target, f"{folder}/scratch").select(*SALES_COLUMNS)
-
-
-def _backfill(spark: SparkSession, data_dir: str, folder: str, env: str) -> tuple[Target, Target]:
-    """Build the day-partitioned totals from on-time rows, save a copy, then backfill late days."""
-    raw = read_table(spark, data_dir, "raw_sales").withColumn("_late", late_flag("sale_ts", "loaded_at"))
-    target = Target(f"{folder}/daily_user_sales", None, env)
-    saved = Target(f"{folder}/daily_user_sales_saved", None, env)
-    initial = S.daily_user_totals(raw.filter(~F.col("_late")))
-    write_partitioned(initial, target, ["day"])
-    write_partitioned(spark.read.parquet(target.path), saved, ["day"])
-    late_days = raw.filter("_late").select(utc_day("sale_ts").alias("day")).distinct()
+    kept = read_table(spark, data_dir, "raw_sales").join(deleted, "sale_id", "left_anti")
+    return replace_table(kept.select(*SALES_COLUMNS), Target(f"{run_folder(spark, 'deletes')}/raw_sales", None, env))
+
+
+def missing_user_backfill(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
+    """Fill missing user keys of landed sales from corrections and other deliveries, as a rewrite."""
+    raw, corrections = (read_table(spark, data_dir, t) for t in ("raw_sales", "sale_corrections"))
+    filled = S.fill_missing_users(raw, corrections)
+    return replace_table(filled, Target(f"{run_folder(spark, 'user-backfill')}/raw_sales", None, env))
+
+
+def close_feed(raw: DataFrame, feed: DataFrame, sales: Target, archive: Target, staging: Target) -> DataFrame:
+    """Apply a correction feed, archive it with outcomes, then empty it; returns the archive.
+
+    The feed is emptied last: a run that fails earlier can be repeated with the same feed.
+    """
+    judged = S.correction_outcomes(raw, feed)
+    archived = replace_table(judged, archive)
+    kept = raw.join(archived.filter("outcome = 'deleted'").select("sale_id"), "sale_id", "left_anti").select(*raw.columns)
+    upserts = archived.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
+    replace_table(merge_upsert(kept, upserts, ["sale_id"], ["amount", "user_id"]), sales)
+    replace_table(feed.limit(0), staging)
+    return archived
+
+
+def correction_feed_close(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
+    """Apply the whole correction feed to landed sales and return every correction with its outcome."""
+    folder = run_folder(spark, "feed-close")
+    raw, feed = (read_table(spark, data_dir, t) for t in ("raw_sales", "sale_corrections"))
+    return close_feed(raw, feed, *(Target(f"{folder}/{t}", None, env) for t in ("raw_sales", "archive", "sale_corrections")))
+
+
+def build_on_time(raw: DataFrame, target: Target) -> DataFrame:
+    """Build the day-partitioned totals from the rows that arrived on time."""
+    return write_partitioned(S.daily_user_totals(raw.filter(~late_flag("sale_ts", "loaded_at"))), target, ["day"])
+
+
+def backfill_late_days(raw: DataFrame, target: Target) -> DataFrame:
+    """Rebuild the days that received late rows from all their rows; other days stay untouched."""
+    late_days = raw.filter(late_flag("sale_ts", "loaded_at")).select(utc_day("sale_ts").alias("day")).distinct()
     rebuilt = S.daily_user_totals(raw.join(late_days, utc_day("sale_ts") == late_days["day"], "left_semi"))
-    overwrite_partitions(rebuilt, target, ["day"])
-    return target, saved
+    return overwrite_partitions(rebuilt, target, ["day"])
+
+
+def _backfilled(spark: SparkSession, data_dir: str, label: str, env: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "raw_sales")
+    target = Target(f"{run_folder(spark, label)}/daily_user_sales", None, env)
+    build_on_time(raw, target)
+    return backfill_late_days(raw, target)
 
 
 def _daily_columns(df: DataFrame) -> DataFrame:
@@ -125,9 +134,7 @@ def _daily_columns(df: DataFrame) -> DataFrame:
 
 def daily_partition_backfill(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Maintain per-day per-user totals, rewriting only the day partitions that received late rows."""
-    folder = run_folder(spark, "backfill")
-    target, _ = _backfill(spark, data_dir, folder, env)
-    return _daily_columns(spark.read.parquet(target.path))
+    return _daily_columns(_backfilled(spark, data_dir, "backfill", env))
 
 
 RESTORE_FIRST = dt.date(2026, 11, 1)
@@ -140,8 +147,6 @@ def restore_days(spark: SparkSession, target: Target, saved: Target, first: dt.d
     Each day is a static partition overwrite, so a day absent from the saved copy ends
     up empty, and no other partition's files are rewritten.
     """
-    from pipecheck.config import refuse_production
-
     refuse_production(target.env)
     view = f"restore_target_{abs(hash(target.path))}"
     spark.sql(f"DROP TABLE IF EXISTS {view}")
@@ -162,17 +167,17 @@ def restore_days(spark: SparkSession, target: Target, saved: Target, first: dt.d
 def partition_restore(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Restore days 2026-11-01..07 of the daily table from the copy saved before its backfill."""
     folder = run_folder(spark, "restore")
-    target, saved = _backfill(spark, data_dir, folder, env)
-    restore_days(spark, target, saved, RESTORE_FIRST, RESTORE_LAST)
+    raw = read_table(spark, data_dir, "raw_sales")
+    target, saved = (Target(f"{folder}/{t}", None, env) for t in ("daily_user_sales", "daily_user_sales_saved"))
+    write_partitioned(build_on_time(raw, target), saved, ["day"])
+    backfill_late_days(raw, target)
     return _daily_columns(restore_days(spark, target, saved, RESTORE_FIRST, RESTORE_LAST))
 
 
 def sum_reconciliation(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Per day, reconcile the backfilled daily table against the landed sales it was built from."""
-    folder = run_folder(spark, "reconcile")
-    target, _ = _backfill(spark, data_dir, folder, env)
     raw = read_table(spark, data_dir, "raw_sales")
-    return S.sum_reconciliation(raw, spark.read.parquet(target.path))
+    return S.sum_reconciliation(raw, _backfilled(spark, data_dir, "reconcile", env))
 
 
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -195,29 +200,16 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 def rerun_diff(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
     """Idempotence of three writers: rows that differ between applying each once and twice."""
     folder = run_folder(spark, "rerun-diff")
-    raw = read_table(spark, data_dir, "raw_sales")
-
-    def snapshot(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    results = []
-    # Replace: the per-user totals into an empty target, once and twice.
-    t = Target(f"{folder}/replace_target", None, env)
-    once = snapshot(replace_table(S.daily_sales_totals(raw), t), "replace_once")
-    twice = replace_table(S.daily_sales_totals(raw), t)
-    results.append(("replace_daily_sales", once, twice))
-    # Append: landed sales into an empty table, once and twice.
-    t = Target(f"{folder}/append_target", None, env)
-    once = snapshot(append_rows(raw, t), "append_once")
-    twice = append_rows(raw, t)
-    results.append(("append_sales", once, twice))
-    # Merge: the correction feed into a copy of landed sales, once and twice.
-    t = _landed_copy(spark, data_dir, folder, env)
-    corrections = read_table(spark, data_dir, "sale_corrections")
-    once = snapshot(merge_corrections_once(spark, t, corrections, folder), "merge_once")
-    twice = merge_corrections_once(spark, t, corrections, folder)
-    results.append(("merge_corrections", once, twice))
-    parts = [multiset_difference(a, b.select(*a.columns)).select(F.lit(name).alias("writer"), "*") for name, a, b in results]
+    raw, corrections = (read_table(spark, data_dir, t) for t in ("raw_sales", "sale_corrections"))
+    totals, merged, one, two = (Target(f"{folder}/{t}", None, env) for t in ("totals", "merged", "appended_once", "appended_twice"))
+    # A replace leaves the version before it in place, so both can be compared as they are.
+    once = merge_corrections(raw, corrections, merged)
+    append_rows(raw, two)
+    results = {
+        "replace_daily_sales": [replace_table(S.daily_sales_totals(raw), totals) for _ in range(2)],
+        "append_sales": [append_rows(raw, one), append_rows(raw, two)],
+        "merge_corrections": [once, merge_corrections(once, corrections, merged)],
+    }
+    parts = [multiset_difference(a, b.select(*a.columns)).select(F.lit(name).alias("writer"), "*") for name, (a, b) in results.items()]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("idempotent", (F.col("rows_only_once") == 0) & (F.col("rows_only_twice") == 0))

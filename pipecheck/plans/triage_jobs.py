@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pipecheck.config import run_folder
 from pipecheck.functions import utc_day
 from pipecheck.operators import triage as TR
-from pipecheck.plans.lineage_jobs import incident_radius, load_lineage
+from pipecheck.operators.lineage import SMALL_RADIUS
+from pipecheck.plans.lineage_jobs import downstream_owners, incident_radius, load_lineage
 from pipecheck.sources.runbooks import runbook_catalog as catalog_of
 from pipecheck.sources.specs import spec_catalog
 from pipecheck.sources.tables import read_table
@@ -79,12 +80,7 @@ def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def runbook_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runbooks whose error signature matches each incident's log (advisory)."""
     runs = TR.distinct_runs(read_table(spark, data_dir, "incidents")).select("run_id", "issue_id", "error_log")
-    m = TR.match_runbooks(spark, runs, _catalog(spark, data_dir))
-    hits = m.select("run_id", "runbook_issue_id", (F.col("runbook_issue_id") == F.col("issue_id")).alias("own"))
-    none = runs.join(m.select("run_id"), "run_id", "left_anti").select(
-        "run_id", F.lit(None).cast("string").alias("runbook_issue_id"), F.lit(False).alias("own")
-    )
-    return hits.unionByName(none)
+    return TR.match_runbooks(runs, _catalog(spark, data_dir))
 
 
 def runbook_signature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +153,40 @@ def issue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("_spec", F.lit(False)).alias("has_spec"),
         F.coalesce("_book", F.lit(False)).alias("has_runbook_file"),
     )
+
+
+def owner_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner team and day: runs awaiting review that affect the team's assets, by approver.
+
+    Runs that affect no owned asset count under a null owner, so no review is lost.
+    """
+    waiting = review_queue_table(spark, data_dir)[0].filter("status = 'awaiting_review'").select("run_id", "approver")
+    days = TR.distinct_runs(read_table(spark, data_dir, "incidents")).select("run_id", utc_day("opened_at").alias("day"))
+    owners = downstream_owners(spark, data_dir).filter(F.col("owner").isNotNull()).select("run_id", "owner")
+    return waiting.join(days, "run_id").join(owners, "run_id", "left").groupBy("owner", "day").agg(
+        F.count("*").cast("long").alias("n_runs"),
+        F.count_if(F.col("approver") == "data_engineer").cast("long").alias("n_data_engineer"),
+        F.count_if(F.col("approver") == "on_call").cast("long").alias("n_on_call"),
+    )
+
+
+def merge_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that the log shows as merged without review, with every tier rule each one breaks."""
+    history = TR.run_history(read_table(spark, data_dir, "run_steps"))
+    last = history.groupBy("run_id").agg(F.max_by(F.struct("status", "tier"), "step_no").alias("_last"))
+    merged = last.filter("_last.status = 'auto_merged'").select("run_id", F.col("_last.tier").alias("logged_tier"))
+    queue = review_queue_table(spark, data_dir)[0].drop("issue_id")
+    production = production_target_guard(spark, data_dir).select("run_id", F.lit(True).alias("_production"))
+    j = merged.join(queue, "run_id", "left").join(production, "run_id", "left")
+    listed, fixed = F.col("status").isNotNull(), ~F.col("status").isin("gave_up", "running")
+    broken = {
+        "no_incident": ~listed,
+        "production": F.col("_production"),
+        "not_fixed": listed & ~fixed,
+        "data_fix": fixed & F.col("is_data_fix"),
+        "blast_radius": fixed & (F.col("blast_radius") > SMALL_RADIUS),
+        "not_idempotent": fixed & ~F.col("is_idempotent"),
+        "no_runbook": fixed & ~F.col("has_runbook"),
+    }
+    violations = F.concat_ws("; ", *[F.when(rule, F.lit(name)) for name, rule in broken.items()])
+    return j.select("run_id", "logged_tier", F.col("tier").alias("rule_tier"), violations.alias("violations"), (violations == "").alias("allowed"))

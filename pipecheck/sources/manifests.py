@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ENTRY = T.StructType(
-    [
-        T.StructField("original_file_path", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("resource_type", T.StringType()),
-    ]
-)
+FIELDS = ("original_file_path", "path", "resource_type")
+# Variants keep each value's JSON type, so that only strings are taken as text.
+ENTRY = T.StructType([T.StructField(f, T.VariantType()) for f in FIELDS])
 DOCUMENT = T.StructType(
     [
         T.StructField("nodes", T.MapType(T.StringType(), ENTRY)),
@@ -53,7 +49,8 @@ def manifest_nodes(parsed: DataFrame) -> DataFrame:
     """One row per entry of ``nodes`` and ``sources`` of every parseable manifest.
 
     Columns: manifest_id, section, ordinal (0-based document position within the
-    section), uid, original_file_path, path, resource_type.
+    section), uid, original_file_path, path, resource_type. A field that is absent or not
+    a string is null.
     """
     parts = []
     for section in SECTIONS:
@@ -67,7 +64,7 @@ def manifest_nodes(parsed: DataFrame) -> DataFrame:
     out = parts[0].unionByName(parts[1])
     return out.select(
         "manifest_id", "section", F.col("ordinal").cast("int"), "uid",
-        "entry.original_file_path", "entry.path", "entry.resource_type",
+        *[F.when(F.schema_of_variant(f"entry.{f}") == "STRING", F.variant_get(f"entry.{f}", "$", "string")).alias(f) for f in FIELDS],
     )
 
 

@@ -61,7 +61,7 @@ def parse_spec(text: str | None) -> dict:
     try:
         doc = yaml.safe_load(text) if text is not None else None
     except Exception as exc:  # any YAML error is a malformed spec
-        out.update(status="malformed", error=f"yaml: {str(exc).splitlines()[0][:80]}")
+        out.update(status="malformed", error=f"yaml: {exc}")
         return out
     if doc is None:
         out.update(status="empty", error="spec holds no value")

@@ -71,10 +71,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table as a stream of Parquet files, declared schema, no inference.
 

@@ -120,3 +120,25 @@ def test_production_is_refused(env):
 def test_other_environments_pass():
     refuse_production("prod")
     refuse_production("staging")
+
+
+def test_every_incident_issue_gets_a_verdict(spark, small_dir):
+    from pipecheck.plans import validation
+    from pipecheck.sources.tables import read_table
+
+    known = {r.issue_id: r.verdict for r in validation.validate_issue_outputs(spark, small_dir).collect()}
+    got = {r.issue_id: r for r in validation.incident_issue_verdicts(spark, small_dir).collect()}
+    assert set(got) == {r[0] for r in read_table(spark, small_dir, "incidents").select("issue_id").distinct().collect()}
+    for issue, r in got.items():
+        assert r.verdict == known.get(issue, "UNVERIFIED") and r.ok == (r.verdict == "PASS") and (not r.ok or r.n_unproven == 0)
+
+
+def test_last_day_of_spec_drift_is_the_whole_table(spark, small_dir):
+    from pipecheck.plans import validation
+
+    whole = {r.issue_id: r.row_count for r in validation.validate_issue_outputs(spark, small_dir).collect() if r.row_count is not None}
+    days = {}
+    for r in validation.spec_table_drift(spark, small_dir).orderBy("day").collect():
+        assert r.row_count >= days.get(r.issue_id, 0)
+        days[r.issue_id] = r.row_count
+    assert days and all(days[i] == whole[i] for i in days if i in whole)

@@ -7,33 +7,36 @@ import duckdb
 from pipecheck.plans import lineage_jobs
 
 
+def radii_by_file(content):
+    """File path to blast radius; empty for an unusable manifest. Sets grow until they stay the same."""
+    try:
+        doc = json.loads(content or "null")
+    except ValueError:
+        return {}
+    if not isinstance(doc, dict) or "child_map" not in doc:
+        return {}
+    below = {parent: frozenset(children) for parent, children in (doc["child_map"] or {}).items()}
+    owner = {}
+    for entries in (doc.get("nodes"), doc.get("sources")):
+        for uid, entry in (entries or {}).items():
+            owner.setdefault(entry.get("original_file_path"), uid)
+            owner.setdefault(entry.get("path"), uid)
+    radii = {}
+    for file, uid in owner.items():
+        reach, size = below.get(uid, frozenset()), -1
+        while size != len(reach):
+            size = len(reach)
+            reach = reach.union(*(below.get(x, ()) for x in reach))
+        radii[file] = len([x for x in reach if x.split(".")[0] not in ("test", "unit_test")])
+    radii.pop(None, None)
+    return radii
+
+
 def expected_radii(data_dir):
     con = duckdb.connect()
-    mans = dict(con.execute(f"SELECT manifest_id, content FROM '{data_dir}/manifest_files.parquet'").fetchall())
+    files = {m: radii_by_file(c) for m, c in con.execute(f"SELECT manifest_id, content FROM '{data_dir}/manifest_files.parquet'").fetchall()}
     runs = con.execute(f"SELECT DISTINCT run_id, manifest_id, file_path FROM '{data_dir}/incidents.parquet'").fetchall()
-    out = {}
-    for run, mid, path in runs:
-        doc = None
-        try:
-            doc = json.loads(mans[mid]) if mid in mans and mans[mid] is not None else None
-        except ValueError:
-            doc = None
-        if path is None or not isinstance(doc, dict) or "child_map" not in doc:
-            out[run] = 9999
-            continue
-        node = next((u for sec in ("nodes", "sources") for u, e in (doc.get(sec) or {}).items()
-                     if e.get("original_file_path") == path or e.get("path") == path), None)
-        if node is None:
-            out[run] = 9999
-            continue
-        cm, seen, frontier = doc["child_map"] or {}, set(), list((doc["child_map"] or {}).get(node, []))
-        while frontier:
-            x = frontier.pop()
-            if x not in seen:
-                seen.add(x)
-                frontier.extend(cm.get(x, []))
-        out[run] = sum(1 for x in seen if not x.startswith(("test.", "unit_test.")))
-    return out
+    return {run: files.get(manifest, {}).get(path, 9999) for run, manifest, path in runs}
 
 
 def test_incident_blast_radius_on_data(spark, mid_dir):

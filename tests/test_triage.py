@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pipecheck.plans import lineage_jobs, triage_jobs
 from pipecheck.functions import is_data_fix, is_idempotent
 from pipecheck.operators import triage as TR
 from pipecheck.sources.runbooks import runbook_catalog
@@ -133,8 +134,8 @@ def test_runbook_match_regex_and_literal(spark):
         [("r1", "a", "x null in buyer"), ("r2", "b", "oops [unclosed bracket"), ("r3", "a", "null\nbuyer")],
         "run_id string, issue_id string, error_log string",
     )
-    got = sorted((r.run_id, r.runbook_issue_id) for r in TR.match_runbooks(spark, runs, runbook_catalog(files)).collect())
-    assert got == [("r1", "a"), ("r2", "b")]
+    got = sorted(map(tuple, TR.match_runbooks(runs, runbook_catalog(files)).collect()))
+    assert got == [("r1", "a", True), ("r2", "b", True), ("r3", None, False)]
 
 
 def test_error_signature(spark):
@@ -143,15 +144,33 @@ def test_error_signature(spark):
     assert [r[0] for r in df.select(TR.error_signature("log")).collect()] == ["error: row # of # failed", ""]
 
 
-def test_runbook_match_in_chunks_equals_one_broadcast(spark):
+def test_runs_that_share_a_log_share_its_matches(spark):
     files = spark.createDataFrame(
         [(f"runbooks/r{i}.md", f"Error signature: `code {i}`") for i in range(7)] + [("runbooks/x.md", "Error signature: `co.e 3`")],
         "path string, content string",
     )
     runs = spark.createDataFrame(
-        [(f"run{i}", "r0", f"failed with code {i % 9}") for i in range(20)], "run_id string, issue_id string, error_log string"
+        [(i, "r0", f"failed with code {i % 9}") for i in range(20)] + [(20, "r0", None)], "run_id int, issue_id string, error_log string"
     )
-    cat = runbook_catalog(files)
-    whole = sorted(map(tuple, TR.match_runbooks(spark, runs, cat).collect()))
-    chunked = sorted(map(tuple, TR.match_runbooks(spark, runs, cat, broadcast_limit=2).collect()))
-    assert whole == chunked and len(whole) > 0
+    got = {tuple(r) for r in TR.match_runbooks(runs, runbook_catalog(files)).collect()}
+    expected = {(i, f"r{i % 9}" if i % 9 < 7 else None, i % 9 == 0) for i in range(20)} | {(i, "x", False) for i in (3, 12)}
+    assert got == expected | {(20, None, False)}
+
+
+def test_merge_audit_agrees_with_the_queue(spark, small_dir):
+    queue = {r.run_id: r.status for r in triage_jobs.triage_review_queue(spark, small_dir).collect()}
+    production = {r.run_id for r in triage_jobs.production_target_guard(spark, small_dir).collect()}
+    audit = triage_jobs.merge_policy_audit(spark, small_dir).collect()
+    assert audit
+    for r in audit:
+        assert r.allowed == (queue.get(r.run_id) == "auto_merged" and r.run_id not in production), r
+
+
+def test_owner_load_loses_no_review(spark, small_dir):
+    waiting = triage_jobs.triage_review_queue(spark, small_dir).filter("status = 'awaiting_review'")
+    owners = {}
+    for r in lineage_jobs.downstream_owners(spark, small_dir).filter("owner is not null").collect():
+        owners.setdefault(r.run_id, set()).add(r.owner)
+    load = triage_jobs.owner_review_load(spark, small_dir).collect()
+    assert sum(r.n_runs for r in load) == sum(len(owners.get(r.run_id, {None})) for r in waiting.collect())
+    assert all(r.n_runs == r.n_data_engineer + r.n_on_call for r in load)

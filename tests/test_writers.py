@@ -1,4 +1,4 @@
-"""Writers: statement runner rules, untouched partitions, quarantine law, idempotent rewrites."""
+"""Writers: safe replacement, untouched partitions, quarantine law, idempotent rewrites."""
 
 import glob
 import os
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pipecheck.config import Guard, run_folder
 from pipecheck.operators.models import volume_anomalies
-from pipecheck.operators.writers import Target, append_table, replace_table
+from pipecheck.operators.writers import Target, append_table, replace_table, write_partitioned
+from pipecheck.operators.sales import fill_missing_users
 from pipecheck.plans import repair
 from pipecheck.sources.tables import read_table
 
@@ -25,7 +26,10 @@ def _files(path, day):
 
 
 def test_backfill_and_restore_touch_only_their_partitions(spark, small_dir, scratch_dir):
-    target, saved = repair._backfill(spark, small_dir, scratch_dir, "staging")
+    raw = read_table(spark, small_dir, "raw_sales")
+    target, saved = Target(f"{scratch_dir}/daily"), Target(f"{scratch_dir}/saved")
+    write_partitioned(repair.build_on_time(raw, target), saved, ["day"])
+    repair.backfill_late_days(raw, target)
     days = sorted({os.path.basename(p).split("=")[1] for p in glob.glob(f"{target.path}/day=*")})
     outside = [d for d in days if not ("2026-11-01" <= d <= "2026-11-07")]
     before = {d: _files(target.path, d) for d in outside}
@@ -92,3 +96,47 @@ def test_append_reaches_a_table_that_lives_elsewhere(spark, scratch_dir):
     append_table(spark.range(3), Target(f"{scratch_dir}/first", name, "staging"))
     append_table(spark.range(2), Target(f"{scratch_dir}/second", name, "staging"))
     assert spark.table(name).count() == 5
+
+
+def test_failed_replace_keeps_the_old_table(spark, scratch_dir):
+    name = "replace_" + run_folder(spark, "t").rsplit("-", 1)[-1]
+    target = Target(f"{scratch_dir}/t", name)
+    replace_table(spark.range(3), target)
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).alias("id")), target)
+    assert spark.table(name).count() == 3
+    replace_table(spark.table(name).filter("id > 0"), target)  # reads the table that it replaces
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2]
+
+
+def test_partitions_get_few_files(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 16).select("id", (F.col("id") % 20).alias("day"))
+    write_partitioned(rows, Target(f"{scratch_dir}/p"), ["day"])
+    assert len(glob.glob(f"{scratch_dir}/p/day=*/*.parquet")) == 20
+
+
+def test_missing_users_are_filled(spark):
+    raw = spark.createDataFrame([(1, None, 1.0), (2, None, 1.0), (2, 7, 2.0), (3, None, 1.0), (3, 7, 1.0), (3, 8, 1.0), (None, None, 5.0)], "sale_id long, user_id long, amount double")
+    feed = spark.createDataFrame([(1, 1, " Update", 1.0, 5, 1), (2, 1, "insert", 1.0, 6, 2), (3, 1, "insert", 1.0, None, 3), (4, 1, "delete", 1.0, 9, 4)],
+                                 "correction_id long, sale_id long, action string, amount double, user_id long, corrected_at long")
+    filled = fill_missing_users(raw, feed)
+    expected = [(None, None, 5.0), (1, 6, 1.0), (2, 7, 1.0), (2, 7, 2.0), (3, None, 1.0), (3, 7, 1.0), (3, 8, 1.0)]
+    assert sorted(map(tuple, filled.collect()), key=str) == sorted(expected, key=str)
+    assert repair.multiset_difference(filled, fill_missing_users(filled, feed)).first() == (0, 0)
+
+
+def test_feed_is_applied_archived_and_emptied(spark, scratch_dir):
+    raw = spark.createDataFrame([(1, 1, 1.0, "a"), (1, 1, 1.0, "a"), (2, 1, 1.0, "b"), (None, 1, 1.0, "c")], "sale_id long, user_id long, amount double, note string")
+    feed = spark.createDataFrame(
+        [(1, 1, "update", 9.0, None, 1), (2, 2, "insert", 5.0, 5, 1), (3, 2, "DELETE ", None, None, 1), (4, 3, "update", 4.0, 4, 1),
+         (5, 4, "delete", None, None, 1), (6, None, "update", 1.0, 1, 1), (7, 1, None, 1.0, 1, 9), (1, 1, "update", 9.0, None, 1)],
+        "correction_id long, sale_id long, action string, amount double, user_id long, corrected_at long")
+    sales, archive, staging = (Target(f"{scratch_dir}/{t}") for t in ("sales", "archive", "feed"))
+    out = repair.close_feed(raw, feed, sales, archive, staging)
+    assert {r.correction_id: r.outcome for r in out.collect()} == {
+        1: "updated", 2: "superseded", 3: "deleted", 4: "inserted", 5: "not_found", 6: "no_key", 7: "bad_action"}
+    assert out.count() == 7
+    got = spark.read.parquet(f"{sales.path}/version-*").select("sale_id", "user_id", "amount", "note")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, 1, 9.0, "a"), (1, 1, 9.0, "a"), (3, 4, 4.0, None), (None, 1, 1.0, "c")], key=str)
+    emptied = spark.read.parquet(f"{staging.path}/version-*")
+    assert emptied.count() == 0 and emptied.columns == feed.columns
