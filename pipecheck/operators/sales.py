@@ -20,9 +20,14 @@ TOTAL = "decimal(38,2)"
 
 
 def money(c: Column | str) -> Column:
-    """An amount as ``decimal(18,2)``; NaN (and anything not representable) becomes null."""
+    """An amount as ``decimal(18,2)``; null and NaN become null.
+
+    An amount too large for the type fails the job: left out, it would silently change sums.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(c), c).try_cast(MONEY)
+    exact = F.when(~F.isnan(c), c).try_cast(MONEY)
+    message = F.concat(F.lit(f"amount does not fit {MONEY}: "), c.cast("string"))
+    return F.when(c.isNotNull() & ~F.isnan(c) & exact.isNull(), F.raise_error(message)).otherwise(exact)
 
 
 def channel_norm(c: Column | str = "channel") -> Column:

@@ -142,3 +142,12 @@ def test_last_day_of_spec_drift_is_the_whole_table(spark, small_dir):
         assert r.row_count >= days.get(r.issue_id, 0)
         days[r.issue_id] = r.row_count
     assert days and all(days[i] == whole[i] for i in days if i in whole)
+
+
+def test_amounts_are_never_left_out_of_sums(spark):
+    from pipecheck.operators.sales import money
+
+    rows = spark.createDataFrame([(1.005e3,), (None,), (float("nan"),), (-2.5,)], "amount double")
+    assert float(rows.agg(F.sum(money("amount"))).first()[0]) == 1002.5
+    with pytest.raises(Exception, match="does not fit"):
+        spark.createDataFrame([(1e17,)], "amount double").agg(F.sum(money("amount"))).collect()
