@@ -15,6 +15,12 @@ from pyspark.sql import SparkSession
 _ROOT_KEY = "spark.checkpoint.dir"
 
 
+def refuse_local_folder(master: str, folder: str) -> None:
+    """Refuse a machine-local folder for job output when executors run on other machines."""
+    if not master.startswith("local") and folder.startswith(("file:", "/")):
+        raise ValueError(f"set spark.checkpoint.dir to shared storage: executors may not see {folder}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, setting the checkpoint dir if unset."""
     root = spark.conf.get(_ROOT_KEY, None)
@@ -25,6 +31,7 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        refuse_local_folder(spark.sparkContext.master, warehouse)
         root = warehouse.rstrip("/") + "/_pipecheck"
         try:
             spark.sparkContext.setCheckpointDir(root + "/checkpoints")

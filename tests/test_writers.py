@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pipecheck.config import Guard, run_folder
+from pipecheck.config import Guard, refuse_local_folder, run_folder
 from pipecheck.operators.models import volume_anomalies
 from pipecheck.operators.writers import Target, append_table, replace_table, write_partitioned
 from pipecheck.operators.sales import fill_missing_users
@@ -140,3 +140,10 @@ def test_feed_is_applied_archived_and_emptied(spark, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, 1, 9.0, "a"), (1, 1, 9.0, "a"), (3, 4, 4.0, None), (None, 1, 1.0, "c")], key=str)
     emptied = spark.read.parquet(f"{staging.path}/version-*")
     assert emptied.count() == 0 and emptied.columns == feed.columns
+
+
+def test_clusters_need_shared_storage():
+    refuse_local_folder("local[4]", "file:/tmp/warehouse")
+    refuse_local_folder("yarn", "hdfs://store/warehouse")
+    with pytest.raises(ValueError, match="shared storage"):
+        refuse_local_folder("yarn", "file:/tmp/warehouse")
