@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 4
+DEPTH = 6
 #: Contexts of fewer bytes than this are shared by strings of many tasks and summed up apart.
 LOCAL = 2
 

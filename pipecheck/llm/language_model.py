@@ -3,27 +3,31 @@
 The byte model is context-tree weighting (see ``context_tree``); its probability of a text is the
 code length in bits, negated and rescaled. The word model counts words. Both are tables that grow
 with the corpus, so they are never sent whole to a task: documents are dealt into blocks, each
-block asks for the words and byte strings it holds, and gets their values back by a join.
+block asks for the words and byte strings it holds, and gets their values back.
+
+Words and byte strings are held as numbers. They travel in buckets, one row for each bucket of a
+block, as compressed differences of sorted numbers: about a byte for each string in place of eight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipecheck.llm import context_tree as ct
-from pipecheck.llm.graph import in_groups
 from pipecheck.llm.stage import save
 
 #: Documents in one block.
-BLOCK = 4096
-WORD, STRING, TEXT = 0, 1, 2
+BLOCK = 8192
+#: Words have buckets below zero; the texts of a block come after all its buckets.
+TEXT = 1 << 16
 #: Stands for the end of a text: no word holds a line end.
 END = "\n"
 
@@ -63,107 +67,180 @@ def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[real], np.cumsum(sizes - ct.DEPTH)
 
 
-def _count(texts: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """(kind, keys, counts) of the words and the byte strings of some texts."""
+def turned(strings: np.ndarray) -> np.ndarray:
+    """The bytes before the last in reverse order, so that sorting puts like contexts together; turns back too."""
+    return strings.byteswap() & ((1 << 56) - 1) | strings & 255
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress 8-byte numbers: first all their lowest bytes, then the next."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _spread(data: bytes, size: int, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _keys(row: dict) -> np.ndarray:
+    return np.cumsum(_spread(row["keys"], row["size"]))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _add(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of some (keys, counts), and the sum of each key's counts."""
+    keys, counts = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def _count(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """(keys, counts) of the words and of the byte strings of some texts."""
     words, at, _ = running_words(texts)
     counts = np.bincount(at, minlength=len(words))
     keys = [word_key(w) for w, n in zip(words, counts) if n] + [word_key(END)]
     codes = pc.value_counts(pa.array(strings(texts)[0]))
-    return [(WORD, np.array(keys, np.int64), np.append(counts[counts > 0], len(texts))), (STRING, codes.field(0).to_numpy(), codes.field(1).to_numpy())]
+    return (np.array(keys, np.int64), np.append(counts[counts > 0], len(texts))), _add([(turned(codes.field(0).to_numpy()), codes.field(1).to_numpy())])
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and byte strings of each block with their counts in learning texts."""
-    def merged(block: int, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for kind in (WORD, STRING):
-            keys, at = np.unique(np.concatenate([k for own, k, _ in parts if own == kind]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([n for own, _, n in parts if own == kind])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(keys.size, block)), pa.array(np.full(keys.size, kind, np.int8)), pa.array(keys), pa.array(counts)], ["block", "kind", "key", "count"])
-
-    last, parts = None, []
+    """Distinct words and byte strings of each block with their counts in learning texts, one row per bucket."""
+    def dealt(block: int, words: list, codes: list) -> Iterator[pa.RecordBatch]:
+        for parts, bucket in ((words, lambda keys: -1 - (keys & 63)), (codes, lambda keys: ((keys >> 40 & 65535) * 40503 & 65535) >> 7)):
+            keys, counts = _add(parts)  # strings with the same two bytes before the last share a bucket
+            buckets = bucket(keys)
+            order = np.argsort(buckets, kind="stable")
+            cuts = np.flatnonzero(np.diff(buckets[order])) + 1
+            for own in np.split(order, cuts):
+                yield _row(block=block, bucket=int(buckets[own[0]]), size=own.size, keys=_squeeze(np.diff(keys[own], prepend=0)), counts=_squeeze(counts[own]))
+
+    last, words, codes = None, [], []
     for batch in batches:
-        for start in range(0, batch.num_rows, 1024):
-            rows = batch.slice(start, 1024)
+        for start in range(0, batch.num_rows, 512):
+            rows = batch.slice(start, 512)
             for block in pc.unique(rows.column(0)).to_pylist():
-                if block != last and parts:
-                    yield from merged(last, parts)
-                    parts = []
+                if block != last and words:
+                    yield from dealt(last, words, codes)
+                    words, codes = [], []
                 last = block
                 for learn in (True, False):
                     texts = rows.column(2).filter(pc.and_(pc.equal(rows.column(0), block), pc.equal(rows.column(1), learn)))
                     if len(texts):
-                        parts += [(kind, keys, counts * learn) for kind, keys, counts in _count(texts)]
-    if parts:
-        yield from merged(last, parts)
+                        for parts, (keys, counts) in zip((words, codes), _count(texts)):
+                            parts.append((keys, counts * learn))
+                            if len(parts) > 6:
+                                parts[:] = [_add(parts)]
+    if words:
+        yield from dealt(last, words, codes)
+
 
+def _row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-    if not parts:
-        return np.empty(0, np.int64), np.empty(0)
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).astype(float)
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each bucket in all blocks with their counts in the corpus."""
+    for bucket, rows in groupby(_rows(batches), lambda row: row["bucket"]):
+        parts = []
+        for row in rows:
+            parts.append((_keys(row), _spread(row["counts"], row["size"])))
+            if len(parts) > 16:
+                parts = [_add(parts)]
+        keys, counts = _add(parts)
+        yield _row(bucket=bucket, size=keys.size, keys=_squeeze(np.diff(keys, prepend=0)), counts=_squeeze(counts), total=int(counts.sum()), known=int((counts > 0).sum()))
 
 
 def _top_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = _whole(batches)
-    for bit in range(8) if keys.size else ():
-        _, below, logs = ct.local_tree(keys, counts, bit)
-        value = (keys >> (7 - bit)) & 1
-        size = 1 << 16
-        place = ct.nodes(keys, bit, 1)
-        sums = [np.bincount(place, counts * (1 - value), size), np.bincount(place, counts * value, size), np.bincount((below >> 8 & 255) << 8 | below & 255, logs, size)]
-        used = np.unique(place)
-        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(s[used]) for s in sums]], ["node", "zeros", "ones", "logs"])
-
-
-def string_values(counted: DataFrame) -> DataFrame:
-    """``key`` and ``value`` (log10 probability of its last byte) for a table of distinct byte strings."""
-    dealt = counted.repartition(F.expr("shiftright(key, 8) & 65535")).select("key", "count")
-    sums = dealt.mapInArrow(_top_nodes, "node long, zeros double, ones double, logs double").groupBy("node").agg(
+    for row in _rows(batches):
+        keys, counts = turned(_keys(row)), _spread(row["counts"], row["size"]).astype(float)
+        for bit in range(8):
+            _, below, logs = ct.local_tree(keys, counts, bit)
+            value = (keys >> (7 - bit)) & 1
+            size = 1 << 16
+            place = ct.nodes(keys, bit, 1)
+            sums = [np.bincount(place, counts * (1 - value), size), np.bincount(place, counts * value, size), np.bincount((below >> 8 & 255) << 8 | below & 255, logs, size)]
+            used = np.unique(place)
+            yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(s[used]) for s in sums]], ["node", "zeros", "ones", "logs"])
+
+
+def key_values(counted: DataFrame) -> DataFrame:
+    """``values`` of the keys of each bucket: a word's count, or log10 probability of a string's last byte."""
+    sums = counted.where("bucket >= 0").select("size", "keys", "counts").mapInArrow(_top_nodes, "node long, zeros double, ones double, logs double").groupBy("node").agg(
         F.sum("zeros"), F.sum("ones"), F.sum("logs")).toPandas().to_numpy()  # at most 65,280 rows
     place = sums[:, 0].astype(np.int64)
     top = ct.top_tree(place, *sums[:, 1:].T)
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _whole(batches)
-        if keys.size:
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ct.log10_chances(keys, counts, top))], ["key", "value"])
+        for row in _rows(batches):
+            values = _spread(row["counts"], row["size"]).astype(float)
+            if row["bucket"] >= 0:
+                values = ct.log10_chances(turned(_keys(row)), values, top)
+            yield _row(bucket=row["bucket"], size=row["size"], keys=row["keys"], values=_squeeze(values))
+
+    return counted.select("bucket", "size", "keys", "counts").mapInArrow(value, "bucket long, size long, keys binary, values binary")
+
 
-    return dealt.mapInArrow(value, "key long, value double")
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values that each block asked for; a bucket's own row comes before those of the blocks."""
+    for bucket, rows in groupby(_rows(batches), lambda row: row["bucket"]):
+        whole = next(rows)
+        keys, values = _keys(whole), _spread(whole["values"], whole["size"], np.float64)
+        for row in rows:
+            yield _row(block=row["block"], bucket=bucket, size=row["size"], keys=row["keys"], values=_squeeze(values[np.searchsorted(keys, _keys(row))]))
 
 
 def _score(total: int, distinct: int):
-    def look_up(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        own = table.filter(pc.equal(table.column("kind"), kind))
-        keys, values = own.column("key").to_numpy(), own.column("value").to_numpy()
-        order = np.argsort(keys)
-        return keys[order], values[order]
-
-    def run(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        word_keys, word_counts = look_up(block, WORD)
-        string_keys, string_logs = look_up(block, STRING)
-        docs = block.filter(pc.equal(block.column("kind"), TEXT)).select(["id", "text"]).combine_chunks()
-        below = total + 0.1 * (distinct + 1)
+    below = total + 0.1 * (distinct + 1)
+
+    def look_up(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([_keys(r) for r in rows])
+        order = np.argsort(keys, kind="stable")
+        return keys[order], np.concatenate([_spread(r["values"], r["size"], np.float64) for r in rows])[order]
+
+    def scored(part: pa.RecordBatch, word_keys: np.ndarray, word_counts: np.ndarray, string_keys: np.ndarray, string_logs: np.ndarray) -> pa.RecordBatch:
         end = word_counts[np.searchsorted(word_keys, word_key(END))]
-        for start in range(0, docs.num_rows, 1024):
-            part = docs.slice(start, 1024)
-            texts = pa.array(part.column("text").to_pylist(), pa.string())
-            words, at, ends = running_words(texts)
-            keys = np.array([word_key(w) if w else word_keys[0] for w in words], np.int64)
-            counts = word_counts[np.searchsorted(word_keys, keys)][at] if words else np.empty(0)
-            logs = np.concatenate([[0], np.cumsum(np.log10((counts + 0.1) / below))])
-            known = np.concatenate([[0], np.cumsum(counts > 0)])
-            begins = np.concatenate([[0], ends[:-1]])
-            codes, stops = strings(texts)
-            found = pa.array(codes).dictionary_encode()
-            values = string_logs[np.searchsorted(string_keys, found.dictionary.to_numpy())][found.indices.to_numpy()]
-            score = np.add.reduceat(values, np.concatenate([[0], stops[:-1]]))
-            yield pa.RecordBatch.from_arrays([
-                part.column("id").combine_chunks() if part.column("id").num_chunks != 1 else part.column("id").chunk(0),
-                pa.array((ends - begins + 1).astype(np.int64)), pa.array((known[ends] - known[begins] + (end > 0)).astype(np.int64)),
-                pa.array(np.full(part.num_rows, total, np.int64)), pa.array(logs[ends] - logs[begins] + np.log10((end + 0.1) / below)), pa.array(score),
-            ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        texts = pa.array(part.column("text").to_pylist(), pa.string())
+        words, at, ends = running_words(texts)
+        keys = np.array([word_key(w) if w else word_keys[0] for w in words], np.int64)
+        counts = word_counts[np.searchsorted(word_keys, keys)][at] if words else np.empty(0)
+        logs = np.concatenate([[0], np.cumsum(np.log10((counts + 0.1) / below))])
+        known = np.concatenate([[0], np.cumsum(counts > 0)])
+        begins = np.concatenate([[0], ends[:-1]])
+        codes, stops = strings(texts)
+        found = pa.array(codes).dictionary_encode()
+        values = string_logs[np.searchsorted(string_keys, turned(found.dictionary.to_numpy()))][found.indices.to_numpy()]
+        score = np.add.reduceat(values, np.concatenate([[0], stops[:-1]]))
+        return pa.RecordBatch.from_arrays([
+            part.column("id"),
+            pa.array((ends - begins + 1).astype(np.int64)), pa.array((known[ends] - known[begins] + (end > 0)).astype(np.int64)),
+            pa.array(np.full(part.num_rows, total, np.int64)), pa.array(logs[ends] - logs[begins] + np.log10((end + 0.1) / below)), pa.array(score),
+        ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tables = [], ()
+        for batch in batches:
+            block, text = batch.column("block").to_numpy(), batch.column("bucket").to_numpy() == TEXT
+            cuts = np.flatnonzero((block[1:] != block[:-1]) | (text[1:] != text[:-1])) + 1
+            for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                part = batch.slice(start, stop - start)
+                if not part.num_rows:
+                    continue
+                if not text[start]:
+                    tables = ()
+                    held += part.select(["bucket", "size", "keys", "values"]).to_pylist()
+                    continue
+                if held:
+                    tables = *look_up([r for r in held if r["bucket"] < 0]), *look_up([r for r in held if r["bucket"] >= 0])
+                    held = []
+                for at in range(0, part.num_rows, 512):
+                    yield scored(part.slice(at, 512), *tables)
 
     return run
 
@@ -181,17 +258,13 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     block = F.floor(F.monotonically_increasing_id() / BLOCK)
     blocks = save(docs.select(block.alias("block"), F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"), F.col(id_column).alias("id")), "blocks")
-    asked = blocks.select("block", "learn", "text").mapInArrow(_ask, "block long, kind byte, key long, count long")
-    # A key has one row per block that holds it; their sum is the corpus count.
-    same = Window.partitionBy("kind", "key")
-    first = F.row_number().over(same.orderBy("block")) == 1
-    asked = save(asked.select("block", "kind", "key", F.sum("count").over(same.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("count"), first.alias("first")), "asked")
-    total, distinct = asked.where(f"kind = {WORD} and first and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    words = asked.where(f"kind = {WORD}").select("block", "kind", "key", F.col("count").cast("double").alias("value"))
-    values = string_values(asked.where(f"kind = {STRING} and first"))
-    answers = words.unionByName(asked.where(f"kind = {STRING}").select("block", "kind", "key").join(values, "key"))
+    asked = save(blocks.select("block", "learn", "text").mapInArrow(_ask, "block long, bucket long, size long, keys binary, counts binary"), "asked")
+    counted = save(asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_up, "bucket long, size long, keys binary, counts binary, total long, known long"), "counted")
+    total, distinct = counted.where("bucket < 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     nothing = lambda name, kind: F.lit(None).cast(kind).alias(name)
-    rows = answers.select("block", "kind", "key", "value", nothing("id", kind), nothing("text", "string")).unionAll(
-        blocks.select("block", F.lit(TEXT).cast("byte"), nothing("key", "long"), nothing("value", "double"), "id", "text"))
+    both = key_values(counted).withColumn("block", F.lit(-1).cast("long")).unionByName(asked.select("block", "bucket", "size", "keys", nothing("values", "binary")))
+    answers = both.repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(_answer, "block long, bucket long, size long, keys binary, values binary")
+    rows = answers.select("*", nothing("id", kind), nothing("text", "string")).unionAll(
+        blocks.select("block", F.lit(TEXT).cast("long").alias("bucket"), nothing("size", "long"), nothing("keys", "binary"), nothing("values", "binary"), "id", "text"))
     out = f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return in_groups(rows, ["block"], _score(total, distinct), out).withColumnRenamed("id", id_column)
+    return rows.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(_score(total, distinct), out).withColumnRenamed("id", id_column)

@@ -167,6 +167,35 @@ def test_word_scores_equal_brute_force_and_bytes_sum_to_one(docs):
     assert np.isclose((10 ** context_tree.log10_chances(every, counts, top)).sum(), 1)
 
 
+def test_byte_scores_follow_the_sixth_byte_back(spark):
+    # Made-up texts: only the byte six places back tells which byte follows "-----".
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(["a-----b", "c-----d"]) for _ in range(60)) for _ in range(40)] + ["a-----b" * 9, "a-----d" * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs["doc_id"] < 40).collect()}
+    assert got[40] > got[41] + 9
+
+
+def test_byte_scores_equal_one_table_of_all_strings(docs):
+    rows = docs.collect()
+    texts = [(r["text"] or "").lower() for r in rows]
+    every, stops = language_model.strings(pa.array(texts))
+    learnt, _ = language_model.strings(pa.array([t for r, t in zip(rows, texts) if r["doc_id"] % 3]))
+    keys = np.unique(every)
+    counts = np.bincount(np.searchsorted(keys, learnt), minlength=keys.size).astype(float)
+    nodes = []
+    for bit in range(8):
+        _, below, logs = context_tree.local_tree(keys, counts, bit)
+        place, value = context_tree.nodes(keys, bit, 1), keys >> (7 - bit) & 1
+        sums = [np.bincount(place, counts * (1 - value), 1 << 16), np.bincount(place, counts * value, 1 << 16), np.bincount((below >> 8 & 255) << 8 | below & 255, logs, 1 << 16)]
+        nodes.append(np.stack([np.unique(place), *[s[np.unique(place)] for s in sums]]))
+    top = context_tree.top_tree(*(x.astype(np.int64) if i == 0 else x for i, x in enumerate(np.concatenate(nodes, axis=1))))
+    values = context_tree.log10_chances(keys, counts, top)[np.searchsorted(keys, every)]
+    want = np.add.reduceat(values, [0, *stops[:-1]])
+    got = language_model.score_texts(docs, docs["doc_id"] % 3 != 0).collect()
+    assert np.allclose(sorted((r["doc_id"], r["score"]) for r in got), sorted(zip([r["doc_id"] for r in rows], want)))
+
+
 def test_suffixes_are_in_order_and_equal_ones_together():
     rng = random.Random(5)
     for length in (8, 13, 40, 100):
