@@ -7,7 +7,9 @@ anchor occurs again can hold repeats; all others are dropped on their hashes alo
 
 Runs with equal bytes are repeated as a whole. Runs that share an anchor but differ somewhere are
 compared by suffix sorting (see ``suffixes``), one copy of each. An anchor with very many
-different runs is spread over tasks by the content of each string instead.
+different runs is spread over tasks by the content of each string instead. If so many runs could
+share a string that one task cannot hold them, its copies are dealt into blocks: each block is sorted,
+then one copy of each string from every block.
 
 Texts are known by their MD5 digest, so equal texts are treated alike and rows need no key.
 """
@@ -30,6 +32,8 @@ from pipecheck.llm.suffixes import sort_suffixes
 
 #: Different runs of one anchor that are sorted in one task, about 1 MB.
 GROUP = 2000
+#: Single strings in one block, as a multiple of the runs.
+BLOCK = 10
 #: Bytes of text that are hashed at once; longer texts are read in overlapping parts.
 PART = 1 << 20
 #: Strings of a run that are looked at together.
@@ -109,8 +113,13 @@ def _scan(length: int):
 
 
 def _sort_group(length: int):
-    """Which strings of runs that occur once are repeated in other runs of the same anchor."""
+    """Which strings of runs that occur once are repeated in other runs of the same anchor.
+
+    A block of single strings (``block`` from 0 on) also gives one copy of each string, to be compared
+    with those of other blocks; ``copies`` over 1 marks those whose places are already given.
+    """
     def run(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchor, part, block = (group.column(c)[0].as_py() for c in ("anchor", "part", "block"))
         rows = group.select(["text", "start", "lead", "copies", "bytes"]).to_pylist()
         # Equal strings lie equally far from the anchor; a tile is a stretch of such distances.
         tiles = defaultdict(list)
@@ -121,6 +130,7 @@ def _sort_group(length: int):
                 whole = high - low == TILE - 1
                 tiles[tile].append((n, low, high, row["bytes"][high : low + length] if whole else None))
         found = defaultdict(list)
+        several = []
         for parts in tiles.values():
             # Strings of a full tile share all but a few outer bytes; without a partner in those it cannot repeat.
             seen = defaultdict(int)
@@ -136,12 +146,17 @@ def _sort_group(length: int):
             owner = [(n, low + k) for n, low, high, _ in parts for k in range(high - low + 1)]
             for equal in sort_suffixes(text, starts, length):
                 if len(equal) > 1:
+                    several.append(owner[equal[0]][0])
                     for i in equal:
                         found[owner[i][0]].append(owner[i][1])
-        out = [(rows[n]["text"], rows[n]["start"] + a, rows[n]["start"] + b + length)
+        out = [(rows[n]["text"], rows[n]["start"] + a, rows[n]["start"] + b + length, *[None] * 5)
                for n, places in found.items() if rows[n]["copies"] == 1 for a, b in _stretches(sorted(places))]
+        if block >= 0:
+            one_each = [(rows[n], 2) for n in several] + [(row, row["copies"]) for n, row in enumerate(rows) if n not in found]
+            out += [(row["text"], row["start"], None, anchor, part, row["lead"], copies, row["bytes"]) for row, copies in one_each]
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.binary(), pa.int32(), pa.int32()])], ["text", "from", "to"])
+            types = [pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["text", "from", "to", "anchor", "part", "lead", "copies", "bytes"])
 
     return run
 
@@ -159,7 +174,7 @@ def _stretches(places: list[int]) -> Iterator[tuple[int, int]]:
 def _fetch(length: int, group: int):
     """The bytes of each wanted run; runs of crowded anchors as one row per string."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
         for batch in batches:
             for i in range(0, batch.num_rows, 100):
                 out = []
@@ -167,13 +182,16 @@ def _fetch(length: int, group: int):
                     for r in row["wanted"]:
                         data = row["data"][r["start"] : r["stop"] + length - 1]
                         if r["variants"] <= group:
-                            out.append((r["anchor"], 0, row["text"], r["start"], r["lead"], r["copies"], data))
+                            out.append((r["anchor"], 0, -1, row["text"], r["start"], r["lead"], r["copies"], data))
                         else:
+                            # Each run holds a string once at most, so this many blocks are enough for any string.
+                            blocks = -(-r["variants"] // (BLOCK * group))
+                            block = xxhash.xxh3_64_intdigest(row["text"] + b"%d" % r["start"]) % blocks if blocks > 1 else -1
                             for k in range(r["stop"] - r["start"]):
                                 string = data[k : k + length]
-                                out.append((r["anchor"], xxhash.xxh3_64_intdigest(string) - 2**63, row["text"], r["start"] + k, r["lead"] - k, r["copies"], string))
+                                out.append((r["anchor"], xxhash.xxh3_64_intdigest(string) - 2**63, block, row["text"], r["start"] + k, r["lead"] - k, r["copies"], string))
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["anchor", "part", "text", "start", "lead", "copies", "bytes"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["anchor", "part", "block", "text", "start", "lead", "copies", "bytes"])
 
     return run
 
@@ -215,10 +233,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
         .groupBy("text").agg(F.collect_list("run").alias("wanted"))
     )
     texts = named.join(wanted.select("text"), "text", "left_semi").dropDuplicates(["text"])
-    pieces = texts.join(wanted, "text").mapInArrow(_fetch(length, group), "anchor long, part long, text binary, start int, lead int, copies long, bytes binary")
-    partly = in_groups(pieces, ["anchor", "part"], _sort_group(length), "text binary, from int, to int")
+    pieces = texts.join(wanted, "text").mapInArrow(_fetch(length, group), "anchor long, part long, block long, text binary, start int, lead int, copies long, bytes binary")
+    out = "text binary, from int, to int, anchor long, part long, lead int, copies long, bytes binary"
+    partly = save(in_groups(pieces, ["anchor", "part", "block"], _sort_group(length), out), "partly")
+    one_each = partly.where("bytes is not null").select("anchor", "part", F.lit(-1).cast("long").alias("block"), "text", F.col("from").alias("start"), "lead", "copies", "bytes")
+    across = in_groups(one_each, ["anchor", "part"], _sort_group(length), out)
 
-    spans = whole.unionAll(partly).distinct().groupBy("text").agg(F.collect_list(F.struct("from", "to")).alias("found"))
+    spans = whole.unionAll(partly.where("bytes is null").select("text", "from", "to")).unionAll(across.select("text", "from", "to")).distinct().groupBy("text").agg(F.collect_list(F.struct("from", "to")).alias("found"))
     cut = F.pandas_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
     kept = docs.select(F.struct(*without(docs, "spans", "kept")).alias("row"), F.unhex(F.md5(data)).alias("text"), data.alias("data"))
     return kept.join(spans, "text", "left").select("row", cut("data", "found").alias("cut")).select("row.*", "cut.*")

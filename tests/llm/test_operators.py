@@ -220,6 +220,29 @@ def test_repeated_bytes_equal_brute_force(docs, group):
     assert sorted((r["doc_id"], hashlib.sha256(r["kept"]).hexdigest()) for r in got) == sorted(want)
 
 
+def test_a_passage_in_many_surroundings_is_cut_everywhere(spark):
+    # Made-up texts around one passage; every run at its edges is different.
+    length, passage = 60, words(70, 40)
+    texts = [f"{words(200 + i, 12)} {passage} {words(400 + i, 12)}" for i in range(60)]
+    count = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    want = []
+    for n, t in enumerate(texts):
+        gone = {k for i in range(len(t) - length + 1) if count[t[i : i + length]] > 1 for k in range(i, i + length)}
+        want.append((n, "".join(c for k, c in enumerate(t) if k not in gone).encode()))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(docs, length, group=1).select("doc_id", "kept").collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in got) == want
+
+
+def test_equal_strings_of_many_runs_are_sorted_in_bounded_blocks():
+    # Made-up runs of one anchor that all hold the same string.
+    rows = [{"text": hashlib.md5(b"%d" % i).digest(), "data": b"x" * 40, "wanted": [{"anchor": 1, "start": 0, "stop": 1, "lead": 3, "copies": 1, "variants": 4000}]} for i in range(4000)]
+    found = Counter()
+    for batch in repeats._fetch(40, 20)(iter([pa.RecordBatch.from_pylist(rows)])):
+        found.update(tuple(r[k] for k in ("anchor", "part", "block") if k in r) for r in batch.to_pylist())
+    assert found.total() == 4000 and max(found.values()) < 300
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels, bench = spark.createDataFrame([], "doc_id long, quality int"), spark.createDataFrame([], "item_id long, text string")
