@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from pipecheck.llm import chat, context_tree, decontamination, language_model, near_texts, near_vectors, packing, quality, repeats, sharding, suffixes, urls
 
 DOCS = "doc_id long, text string, shard string, score string"
@@ -234,6 +235,17 @@ def test_a_passage_in_many_surroundings_is_cut_everywhere(spark):
     assert sorted((r["doc_id"], bytes(r["kept"])) for r in got) == want
 
 
+def test_pipeline_cuts_a_shared_passage_of_51_words(spark):
+    # Made-up documents that share nothing but the passage.
+    passage = words(80, 51)
+    rows = [(i, f"{words(81 + i, 150)} {passage} {words(91 + i, 150)}", "en", "web", 0) for i in range(2)] + [(2, words(99, 200), "en", "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert len(passage) < 400 and got[2] == rows[2][1]
+    for i in range(2):
+        assert passage not in got[i] and len(rows[i][1]) - len(got[i]) >= len(passage)
+
+
 def test_equal_strings_of_many_runs_are_sorted_in_bounded_blocks():
     # Made-up runs of one anchor that all hold the same string.
     rows = [{"text": hashlib.md5(b"%d" % i).digest(), "data": b"x" * 40, "wanted": [{"anchor": 1, "start": 0, "stop": 1, "lead": 3, "copies": 1, "variants": 4000}]} for i in range(4000)]
