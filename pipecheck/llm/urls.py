@@ -5,7 +5,7 @@ allowed ones and one from the blocked ones. Each estimates a character from the
 smoothed by the estimate from one, then none. A URL is judged by the difference of its two
 log-likelihoods per character against the point half-way between the examples' means.
 
-Host and path are read over an alphabet of 34 signs, so a model is a table of 34^3 entries
+The model reads all of a URL after ``://``, or the whole of one without it, over an alphabet of 34 signs, so a model is a table of 34^3 entries
 however many URLs there are; it travels to the rows as one constant array, and the rows are
 never shuffled.
 """
@@ -87,15 +87,18 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
     The longest fitting rule decides; ``rule`` is null where none fits, and then the model does.
-    A null URL, or one without ``://``, has an empty host and path and scores 0. Without
+    A null URL, or one without ``://``, has an empty host and path; a null or empty one scores 0. Without
     examples of both kinds every score and the threshold are 0, and such URLs are allowed.
     Input columns with the names of results are replaced.
     """
     names = ("host", "path", "rule", "score", "verdict")
-    host, path = split_url(F.coalesce(F.col(url), F.lit("")))
+    whole = F.coalesce(F.col(url), F.lit(""))
+    host, path = split_url(whole)
+    at = F.instr(whole, "://")
+    read = F.when(at > 0, whole.substr(at + 3, F.length(whole))).otherwise(whole)
     urls = (
-        pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
-        .withColumns({"rule": _first_fit(rules, lambda r: r.name), "ruled": _first_fit(rules, lambda r: r.verdict), "signs": _signs(F.concat("host", "path"))})
+        pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), read.alias("read"))
+        .withColumns({"rule": _first_fit(rules, lambda r: r.name), "ruled": _first_fit(rules, lambda r: r.verdict), "signs": _signs(F.col("read"))})
         .withColumn("places", _places(F.col("signs")))
     )
     examples = urls.where("ruled is not null").select("places", (F.col("ruled") == "allow").alias("good"))

@@ -96,6 +96,15 @@ def test_longest_url_rule_decides_and_the_model_judges_the_rest(spark):
     assert got[None]["host"] == "" and got["no address"]["rule"] is None and got["http://xa.net"]["rule"] is None
 
 
+def test_url_model_reads_queries_and_addresses_without_a_scheme(spark):
+    # Made-up addresses; only the query tells the blocked ones.
+    rules = [urls.Rule("a.net", "/", "allow"), urls.Rule("b.net", "/", "block")]
+    rows = [(f"http://{host}.net/x?q={word}{i}",) for i in range(30) for host, word in (("a", "garden"), ("b", "pills"))]
+    rows += [("http://c.org/x?q=pillspills",), ("http://c.org/x?q=gardengarden",), ("c.org/x?q=pillspills",), ("c.org/x#gardengarden",)]
+    got = {r["url"]: r["verdict"] for r in urls.judge_urls(spark.createDataFrame(rows, "url string"), rules).collect()}
+    assert [got[r[0]] for r in rows[-4:]] == ["block", "allow", "block", "allow"]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = docs.collect()
     sets = [set(s.tolist()) for s in near_texts.gram_sets(pa.array([r["text"] for r in rows], pa.string()), 5)]
