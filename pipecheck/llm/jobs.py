@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecheck.llm import decontamination, language_model, near_texts, near_vectors, packing, quality, repeats, sharding, urls
+from pipecheck.llm import decontamination, language_model, near_texts, near_vectors, nearest, packing, quality, repeats, sharding, urls
 
 #: Hosts and paths decided by hand; the longest that fits wins.
 URL_RULES = [
@@ -83,3 +83,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings of equal label whose cosine is 0.93 or more."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
