@@ -6,8 +6,10 @@ the largest inner product. How many leaves a query visits is calibrated: some qu
 every vector, and visits widen until the leaves in reach hold the wanted share of their true
 neighbours. Within a leaf every vector is compared.
 
-Equal vectors are one entry with its smallest ids, so neither a vector that fills a third of the table nor
-its queries cost more than one. Leaves and their queries are cut into blocks of bounded size.
+Neighbouring leaves form a region. A task holds one region and the queries that visit any of its leaves, so a
+query travels once for each region, not for each leaf. Regions and their queries are cut into blocks of bounded
+size. Equal vectors are one entry with its smallest ids, so neither a vector that fills a third of the table nor
+its queries cost more than one.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from pipecheck.llm.stage import save
 #: most: beyond LEAVES x LEAF vectors leaves grow with the table.
 SAMPLE, BRANCHES, LEAF, LEAVES = 4_000_000, 12, 256, 8192
 #: Queries that are compared with every vector, and the share of true neighbours that leaves in reach must hold.
-AUDIT, RECALL = 256, 0.97
-#: Vectors or queries of a leaf that are compared at once.
-BLOCK = 4096
+AUDIT, RECALL = 256, 0.95
+#: Numbers of a region's vectors that a task holds, about, and regions of a small table.
+REGION, REGIONS = 2_000_000, 8
 
 Tree = dict[str, list]  # "centres": per node, the centres of its branches; "to": what each leads to
 
@@ -46,9 +48,9 @@ def matrix(vectors: pa.Array, dims: int) -> np.ndarray:
     return out
 
 
-def _split(x: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Centres of up to ``BRANCHES`` clusters, and the cluster of each row."""
-    centres = x[random.choice(len(x), min(BRANCHES, len(x)), replace=False)]
+def _split(x: np.ndarray, branches: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of up to ``branches`` clusters, and the cluster of each row."""
+    centres = x[random.choice(len(x), branches, replace=False)]
     for _ in range(8):
         own = ((centres * centres).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
         kept = np.unique(own)
@@ -62,7 +64,7 @@ def fit_tree(x: np.ndarray, leaf: int) -> Tree:
     waiting = [(x, None)]
     while waiting:
         rows, above = waiting.pop()
-        centres, own = _split(rows, random) if len(rows) > leaf else (rows[:1], np.zeros(len(rows), int))
+        centres, own = _split(rows, min(BRANCHES, -(-len(rows) // leaf)), random) if len(rows) > leaf else (rows[:1], np.zeros(len(rows), int))
         if len(centres) < 2 and above is not None:
             leaves += 1
             tree["to"][above[0]][above[1]] = -leaves
@@ -124,8 +126,8 @@ def calibrate(entries: DataFrame, tree: Tree, dims: int, k: int, n: int, target:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near, leaf = np.full((len(queries.value), 0), -np.inf), np.zeros((len(queries.value), 0), np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(start, BLOCK)
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
                 near = np.hstack([near, queries.value @ matrix(part.column(0), dims).T])
                 leaf = np.hstack([leaf, np.broadcast_to(part.column(1).to_numpy(), (len(near), part.num_rows))])
                 best = np.argsort(-near, axis=1)[:, : k + 1]
@@ -144,27 +146,41 @@ def calibrate(entries: DataFrame, tree: Tree, dims: int, k: int, n: int, target:
 
 
 def _compare(dims: int, k: int):
+    """The best of a region's vectors for each query, from the leaves that it visits."""
     def run(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        asks = group.column("asks").to_numpy()
-        queries, known = group.filter(pa.array(asks)), group.filter(pa.array(~asks))
+        asks = group.column("asks")
+        queries, known = group.filter(asks).combine_chunks(), group.filter(pc.invert(asks)).sort_by("leaf").combine_chunks()
         if not queries.num_rows or not known.num_rows:
             return
-        q, x = (matrix(t.column("vector").combine_chunks(), dims) for t in (queries, known))
-        ids, copies = known.column("ids").to_pylist(), pc.list_value_length(known.column("ids")).to_numpy()
-        node, own = queries.column("node").to_pylist(), known.column("node").to_pylist()
-        for start in range(0, len(q), 256):
-            near = q[start : start + 256] @ x.T
-            out = []
-            for i, row in enumerate(near, start):
-                # Products of a matrix may differ in the last digit: take a little more, then compare exactly.
-                least = np.partition(row, -min(k + 1, row.size))[-min(k + 1, row.size)]
-                some = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least)))
-                exact = (x[some] * q[i]).sum(axis=1)
-                found = [(-s, vec, own[j] == node[i]) for s, j in zip(exact.tolist(), some) for vec in ids[j]]
-                out.append([{"far": f, "id": v, "same": s} for f, v, s in sorted(found)[: k + 1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node[start : start + 256], pa.binary()), pa.array(out, pa.list_(pa.struct([("far", pa.float64()), ("id", pa.int64()), ("same", pa.bool_())])))],
-                ["node", "near"])
+        x, leaf = matrix(known.column("vector").combine_chunks(), dims), known.column("leaf").to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], leaf[1:] != leaf[:-1], [True]]))
+        ids, copies = known.column("ids").combine_chunks().flatten().to_numpy(), pc.list_value_length(known.column("ids")).to_numpy()
+        first_id, own = np.cumsum(copies) - copies, np.array(known.column("node").to_pylist(), object)
+        most = min(k + 1, len(x))
+        for start in range(0, queries.num_rows, 128):
+            part = queries.slice(start, 128)
+            q, leaves, node = matrix(part.column("vector").combine_chunks(), dims), part.column("leaves").combine_chunks(), part.column("node")
+            at, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
+            near = np.full((len(q), len(x)), -np.inf)
+            for a, b in zip(edges, edges[1:]):
+                if (some := at[visited == leaf[a]]).size:
+                    near[some, a:b] = q[some] @ x[a:b].T
+            # Products of a matrix may differ in the last digit: take a little more, then compare exactly.
+            least = np.maximum(np.partition(near, -most, axis=1)[:, -most], -1e300)
+            i, j = np.nonzero(near >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+            exact = np.concatenate([(x[j[c : c + 50_000]] * q[i[c : c + 50_000]]).sum(axis=1) for c in range(0, i.size, 50_000)] or [np.empty(0)])
+            same = own[j] == np.array(node.to_pylist(), object)[i]
+            count = copies[j]
+            row = np.repeat(np.arange(i.size), count)
+            vec = ids[first_id[j][row] + np.arange(row.size) - np.repeat(np.cumsum(count) - count, count)]
+            order = np.lexsort([vec, -exact[row], i[row]])
+            row, vec = row[order], vec[order]
+            each = np.bincount(i[row], minlength=len(q))
+            kept = np.arange(row.size) - np.repeat(np.cumsum(each) - each, each) < k + 1
+            row, vec = row[kept], vec[kept]
+            found = pa.StructArray.from_arrays([pa.array(-exact[row]), pa.array(vec), pa.array(same[row].astype(bool))], ["far", "id", "same"])
+            ends = np.concatenate([[0], np.cumsum(np.minimum(each, k + 1))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([node.combine_chunks(), pa.ListArray.from_arrays(pa.array(ends), found)], ["node", "near"])
 
     return run
 
@@ -204,21 +220,34 @@ def nearest_vectors(
     entries = save(entries.mapInArrow(dealt, f"node binary, vector {kind}, asked boolean, ids array<long>, leaf long"), "leaves")
     visits = calibrate(entries, tree, dims, k, n, target)
 
+    leaves = tree["leaves"]
+    regions = min(leaves, max(REGIONS, n * dims // REGION))
+
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [visit(shared.value, q, visits) for q in matrix(batch.column("vector"), dims)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("vector"), pa.array(leaves, pa.list_(pa.int64()))], ["node", "vector", "leaves"])
-
-    asking = entries.where("asked").select("node", "vector").mapInArrow(visited, f"node binary, vector {kind}, leaves array<long>")
-    asking = save(asking.select("node", "vector", F.explode("leaves").alias("leaf")), "visits")
-    blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = F.broadcast(blocks(entries, "known").join(blocks(asking, "asking"), "leaf"))  # one row per leaf
+            out = []
+            for i, query in enumerate(matrix(batch.column("vector"), dims)):
+                near = np.sort(visit(shared.value, query, visits))
+                own, first = np.unique(near * regions // leaves, return_index=True)
+                out += [(i, region, some) for region, some in zip(own.tolist(), np.split(near, first[1:]))]
+            at = pa.array([i for i, _, _ in out], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(at), batch.column("vector").take(at), pa.array([r for _, r, _ in out], pa.int64()), pa.array([s for _, _, s in out], pa.list_(pa.int64()))],
+                ["node", "vector", "region", "leaves"])
+
+    asking = entries.where("asked").select("node", "vector").mapInArrow(visited, f"node binary, vector {kind}, region long, leaves array<long>")
+    asking = save(asking, "visits")
+    known = entries.withColumn("region", F.floor(F.col("leaf") * regions / leaves))
+    blocks = lambda df, name: df.groupBy("region").agg(F.ceil(F.count("*") * dims / (2 * REGION)).cast("int").alias(name))
+    sizes = F.broadcast(blocks(known, "known").join(blocks(asking, "asking"), "region"))  # at most LEAVES rows
     block = lambda own, other, by: [F.pmod(F.xxhash64("node"), own).cast("int").alias(by[0]), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(by[1])]
-    nothing = F.lit(None).cast("array<long>").alias("ids")
-    keys = ["leaf", "a", "b"]
-    columns = [*keys, "asks", "node", "vector", "ids"]
-    known = entries.join(sizes, "leaf").select("leaf", *block("known", "asking", "ab"), F.lit(False).alias("asks"), "node", "vector", "ids").select(columns)
-    asks = asking.join(sizes, "leaf").select("leaf", *block("asking", "known", "ba"), F.lit(True).alias("asks"), "node", "vector", nothing).select(columns)
+    nothing = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    keys = ["region", "a", "b"]
+    columns = [*keys, "asks", "node", "vector", "ids", "leaf", "leaves"]
+    known = known.join(sizes, "region").select(
+        "region", *block("known", "asking", "ab"), F.lit(False).alias("asks"), "node", "vector", "ids", "leaf", nothing("array<long>", "leaves")).select(columns)
+    asks = asking.join(sizes, "region").select(
+        "region", *block("asking", "known", "ba"), F.lit(True).alias("asks"), "node", "vector", nothing("array<long>", "ids"), nothing("long", "leaf"), "leaves").select(columns)
     found = in_groups(known.unionAll(asks), keys, _compare(dims, k), "node binary, near array<struct<far double, id long, same boolean>>")
     near = save(found.groupBy("node").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k + 1).alias("near")), "nearest")
 

@@ -29,7 +29,7 @@ LETTERS = "[a-zÀ-ÿ]+"
 COLUMNS, CLASSES = 64, 4
 PAIRS = list(combinations(range(CLASSES), 2))
 #: Words of one cut of a block.
-CUT = 1024
+CUT = 8192
 #: Distinct words that a task counts before it passes them on, and letters it reads at once.
 HELD, PART = 300_000, 1 << 20
 
@@ -86,6 +86,19 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["block", "pair", "word", "n"])
 
 
+def _may_be_near(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A quick look at bytes: false only if more than one edit parts a pair."""
+    width = 24
+    row, at = np.repeat(np.arange(sizes.size), sizes), np.arange(points.size) - np.repeat(starts, sizes)
+    left, right = np.zeros((2, sizes.size, width), np.uint8)
+    short = sizes[row] <= width
+    left[row[short], at[short]] = points[short]
+    right[row[short], (width - sizes[row] + at)[short]] = points[short]
+    same = lambda side: ((side[a] == side[b]) & (side[a] != 0)).sum(axis=1)
+    ahead = same(left)
+    return (sizes[b] > width) | np.where(sizes[a] == sizes[b], ahead >= sizes[a] - 1, ahead + same(right) >= sizes[a])
+
+
 def _one_edit(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether one edit turns word ``a`` into ``b``, which is as long or one letter longer."""
     def common(back: bool) -> np.ndarray:
@@ -129,37 +142,64 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _near_in_blocks(table.combine_chunks())
 
 
+def _alike(counts: np.ndarray, first: np.ndarray, own: np.ndarray, all_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose squared distance is two at most.
+
+    Block ``k`` compares ``own[k]`` rows from ``first[k]`` on with the ``all_[k]`` rows from there on.
+    """
+    x = counts.astype(np.float32 if counts.max(initial=0) < 1000 else np.float64)
+    square, found = (x * x).sum(axis=1), []
+
+    def compare(start: np.ndarray, rows: np.ndarray, others: np.ndarray, real: np.ndarray | None) -> None:
+        apart = x[rows] @ x[others].swapaxes(-1, -2)
+        apart *= -2
+        apart += square[rows][..., None]
+        apart += square[others][..., None, :]
+        *group, i, j = np.nonzero(apart <= 2 if real is None else (apart <= 2) & real)
+        group = group[0] if group else 0
+        found.append(np.stack([start[group] + i, others[..., j] if others.ndim == 1 else others[group, j]]))
+
+    small = own * all_ <= 1024
+    for k in np.flatnonzero(~small):
+        others = np.arange(first[k], first[k] + all_[k])
+        for row in range(first[k], first[k] + own[k], 512):
+            compare(np.array([row]), np.arange(row, min(row + 512, first[k] + own[k])), others, None)
+    # Small blocks of like size are multiplied together.
+    up = lambda n: 1 << np.ceil(np.log2(n)).astype(int)
+    shape = up(own) * 4096 + up(all_)
+    for wanted in np.unique(shape[small]):
+        some, height, width = np.flatnonzero(small & (shape == wanted)), wanted // 4096, wanted % 4096
+        step = max(1, (1 << 20) // (height * width + (height + width) * COLUMNS))
+        for at in range(0, some.size, step):
+            k = some[at : at + step]
+            place = lambda size: np.minimum(first[k][:, None] + np.arange(size), len(x) - 1)
+            real = (np.arange(height) < own[k][:, None])[:, :, None] & (np.arange(width) < all_[k][:, None])[:, None, :]
+            compare(first[k], place(height), place(width), real)
+    a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+    return a[a < b], b[a < b]
+
+
 def _near_in_blocks(table: pa.Table) -> Iterator[pa.RecordBatch]:
     words, n = table.column("word").combine_chunks(), table.column("n").to_numpy()
     counts, points, starts = letter_counts(words)
     sizes = np.diff(np.append(starts, points.size))
     low, high, cut, pair = (table.column(c).to_numpy() for c in ("low", "high", "cut", "pair"))
     keys = np.stack([table.column("block").to_numpy(), low, high])
-    edges = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True]]))
-    first, many = edges[:-1], np.diff(edges)
-    found = []
-    # Blocks of like size are multiplied together; empty places stand far from every word.
-    room = 1 << np.ceil(np.log2(np.maximum(many, 2))).astype(int)
-    for size in np.unique(room[many > 1]):
-        alike = first[(room == size) & (many > 1)], many[(room == size) & (many > 1)]
-        step = max(1, (1 << 20) // (size * max(size, COLUMNS)))
-        for at in range(0, alike[0].size, step):
-            start, count = alike[0][at : at + step], alike[1][at : at + step]
-            place = np.minimum(start[:, None] + np.arange(size), len(words) - 1)
-            real = np.arange(size) < count[:, None]
-            x = counts[place].astype(np.float64)
-            square = np.where(real, (x * x).sum(axis=2), np.inf)
-            for row in range(0, size, 256):
-                some = x[:, row : row + 256]
-                apart = square[:, row : row + 256, None] + square[:, None, :] - 2 * (some @ x.transpose(0, 2, 1))
-                group, i, j = np.nonzero(apart <= 2)
-                a, b = place[group, i + row], place[group, j]
-                found.append(np.stack([a, b])[:, (sizes[b] == sizes[a]) & (a < b) | (sizes[b] == sizes[a] + 1)])
-    a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+    block = np.cumsum(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    # In order of length, words meet those as long and those one letter longer.
+    order = np.lexsort([sizes, block])
+    key = block[order] * (sizes.max() + 2) + sizes[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    own = np.diff(np.append(first, key.size))
+    longer = np.append(key[first[1:]] == key[first[:-1]] + 1, False)
+    every = own + np.where(longer, np.append(own[1:], 0), 0)
+    some = every > 1
+    a, b = (order[p] for p in _alike(counts[order], first[some], own[some], every[some]))
     meet = (np.minimum(cut[a], cut[b]) == low[a]) & (np.maximum(cut[a], cut[b]) == high[a])
     a, b = a[meet], b[meet]
-    near = _one_edit(points, starts, sizes, a, b) & (a != b)
-    a, b = a[near], b[near]
+    for test in (_may_be_near, _one_edit):
+        near = test(points, starts, sizes, a, b)
+        a, b = a[near], b[near]
     # Classes in which a pair differs; it counts in the first two that it agrees in.
     differs = (counts[a] != counts[b]).reshape(-1, COLUMNS // CLASSES, CLASSES).any(axis=1)
     agrees = np.stack([~differs[:, p].any(axis=1) for p in map(list, PAIRS)], axis=1)

@@ -42,7 +42,7 @@ def test_recall_on_clusters_of_different_lengths(spark, monkeypatch):
 
 
 def test_copies_ties_and_unusable_vectors(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK", 50)
+    monkeypatch.setattr(nearest, "REGION", 20)
     rows = [(i, [1.0, 0.0, 0.0], None) for i in range(300)]  # one vector fills most of the table
     rows += [(i, [float(i % 3), 1.0, -1.0], None) for i in range(300, 330)]
     rows += [(340, None, None), (360, [0.0, 0.0, 0.0], None), (380, [float("nan"), 1.0, 1.0], None), (400, [None, 1.0, 1.0], None), (420, [], None)]

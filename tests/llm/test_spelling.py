@@ -27,7 +27,7 @@ def brute_force(texts):
     return {(w, form[w], root(w), n[w], len(near[w]), n[form[w]] if form[w] else None) for w in n}
 
 
-def made_up(seed, size, letters="abcdeé"):
+def made_up(seed, size, letters="abceéi"):
     rng = random.Random(seed)
     words = ["".join(rng.choices(letters, k=rng.randint(4, 8))) for _ in range(size)]
     return [" ".join(rng.choices(words, k=40)) + rng.choice([".", "; Aİ", "\n"]) for _ in range(size // 2)] + [None, "", "ABCDE abcde Ébcde"]
