@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipecheck.llm import context_tree as ct
-from pipecheck.llm.stage import save
+from pipecheck.llm.stage import save, slices
 
 #: Documents in one block.
 BLOCK = 8192
@@ -73,15 +73,21 @@ def turned(strings: np.ndarray) -> np.ndarray:
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress 8-byte numbers: first all their lowest bytes, then the next."""
-    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+    """Compress numbers: first the lowest bytes of all, then the next."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T), "zstd", asbytes=True)
 
 
 def _spread(data: bytes, size: int, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * size, "zstd"), np.uint8).reshape(width, size)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _values(row: dict) -> np.ndarray:
+    """Word counts are exact; a logarithm keeps seven digits, half the disk of sixteen."""
+    return _spread(row["values"], row["size"], np.float64 if row["bucket"] < 0 else np.float32)
+
+
 def _keys(row: dict) -> np.ndarray:
     return np.cumsum(_spread(row["keys"], row["size"]))
 
@@ -106,8 +112,9 @@ def _count(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.nda
     words, at, _ = running_words(texts)
     counts = np.bincount(at, minlength=len(words))
     keys = [word_key(w) for w, n in zip(words, counts) if n] + [word_key(END)]
-    codes = pc.value_counts(pa.array(strings(texts)[0]))
-    return (np.array(keys, np.int64), np.append(counts[counts > 0], len(texts))), _add([(turned(codes.field(0).to_numpy()), codes.field(1).to_numpy())])
+    codes = np.sort(turned(strings(texts)[0]))
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return (np.array(keys, np.int64), np.append(counts[counts > 0], len(texts))), (codes[first], np.diff(np.append(first, codes.size)))
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +130,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     last, words, codes = None, [], []
     for batch in batches:
-        for start in range(0, batch.num_rows, 512):
-            rows = batch.slice(start, 512)
+        for rows in slices(batch, 2, 512):
             for block in pc.unique(rows.column(0)).to_pylist():
                 if block != last and words:
                     yield from dealt(last, words, codes)
@@ -160,8 +166,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _top_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         keys, counts = turned(_keys(row)), _spread(row["counts"], row["size"]).astype(float)
+        orders = ct.in_order(keys)
         for bit in range(8):
-            _, below, logs = ct.local_tree(keys, counts, bit)
+            _, below, logs = ct.local_tree(keys, counts, bit, orders)
             value = (keys >> (7 - bit)) & 1
             size = 1 << 16
             place = ct.nodes(keys, bit, 1)
@@ -181,7 +188,7 @@ def key_values(counted: DataFrame) -> DataFrame:
         for row in _rows(batches):
             values = _spread(row["counts"], row["size"]).astype(float)
             if row["bucket"] >= 0:
-                values = ct.log10_chances(turned(_keys(row)), values, top)
+                values = ct.log10_chances(turned(_keys(row)), values, top).astype(np.float32)
             yield _row(bucket=row["bucket"], size=row["size"], keys=row["keys"], values=_squeeze(values))
 
     return counted.select("bucket", "size", "keys", "counts").mapInArrow(value, "bucket long, size long, keys binary, values binary")
@@ -191,7 +198,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The values that each block asked for; a bucket's own row comes before those of the blocks."""
     for bucket, rows in groupby(_rows(batches), lambda row: row["bucket"]):
         whole = next(rows)
-        keys, values = _keys(whole), _spread(whole["values"], whole["size"], np.float64)
+        keys, values = _keys(whole), _values(whole)
         for row in rows:
             yield _row(block=row["block"], bucket=bucket, size=row["size"], keys=row["keys"], values=_squeeze(values[np.searchsorted(keys, _keys(row))]))
 
@@ -202,7 +209,7 @@ def _score(total: int, distinct: int):
     def look_up(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         keys = np.concatenate([_keys(r) for r in rows])
         order = np.argsort(keys, kind="stable")
-        return keys[order], np.concatenate([_spread(r["values"], r["size"], np.float64) for r in rows])[order]
+        return keys[order], np.concatenate([_values(r) for r in rows])[order].astype(np.float64)
 
     def scored(part: pa.RecordBatch, word_keys: np.ndarray, word_counts: np.ndarray, string_keys: np.ndarray, string_logs: np.ndarray) -> pa.RecordBatch:
         end = word_counts[np.searchsorted(word_keys, word_key(END))]
@@ -214,8 +221,13 @@ def _score(total: int, distinct: int):
         known = np.concatenate([[0], np.cumsum(counts > 0)])
         begins = np.concatenate([[0], ends[:-1]])
         codes, stops = strings(texts)
-        found = pa.array(codes).dictionary_encode()
-        values = string_logs[np.searchsorted(string_keys, turned(found.dictionary.to_numpy()))][found.indices.to_numpy()]
+        # Looked up in order, neighbours in the table are read one after the other.
+        codes = turned(codes)
+        order = np.argsort(codes)
+        codes = codes[order]
+        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        values = np.empty(codes.size)
+        values[order] = np.repeat(string_logs[np.searchsorted(string_keys, codes[first])], np.diff(np.append(first, codes.size)))
         score = np.add.reduceat(values, np.concatenate([[0], stops[:-1]]))
         return pa.RecordBatch.from_arrays([
             part.column("id"),
