@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipecheck.llm.graph import components, in_groups
-from pipecheck.llm.stage import save
+from pipecheck.llm.stage import save, slices
 
 #: 14 bands of 3 values miss a pair of similarity 0.8 once in 20,000 cases, more alike ones less.
 BANDS, WIDTH, VALUES, STEP = 14, 3, 64, 16
@@ -91,8 +91,7 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
 def _profile(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for rows in slices(batch, 1, 1000):
                 sets = gram_sets(rows.column(1), words)
                 content = [xxhash.xxh3_128_digest(s.tobytes()) if s.size else None for s in sets]
                 values = [min_values(s).tobytes() if s.size else None for s in sets]
@@ -104,8 +103,8 @@ def _profile(words: int):
 def _grams(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = [s.tobytes() for s in gram_sets(batch.column(0).slice(at, 500), words)]
+            for rows in slices(batch, 0, 500):
+                sets = [s.tobytes() for s in gram_sets(rows.column(0), words)]
                 content = [xxhash.xxh3_128_digest(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([pa.array(content, pa.binary()), pa.array(sets, pa.binary())], ["content", "grams"])
 
@@ -187,7 +186,8 @@ def near_duplicates(
     members = save(banded.join(first, ["band", "key"]), "members")
 
     wanted = members.select("content").distinct().join(classes, "content")
-    texts = source.join(wanted.select("id").distinct(), "id").select("text").mapInArrow(_grams(words), "content binary, grams binary")
+    ids = wanted.select(F.col("id").alias("wanted")).distinct()
+    texts = source.join(ids, F.col("id").eqNullSafe(F.col("wanted"))).select("text").mapInArrow(_grams(words), "content binary, grams binary")
     blocks = F.ceil(F.col("size") / BLOCK)
     units = (
         members.withColumn("block", F.pmod(F.xxhash64("content", F.lit(2)), blocks).cast("int"))

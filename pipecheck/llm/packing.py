@@ -11,19 +11,59 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipecheck.llm.stage import save
+from pipecheck.llm.stage import save, slices
 
-#: Entries that each of an encoder's two tables holds at most, about 80 MB.
-CACHED_WORDS = 400_000
+#: Words that an encoder remembers at most, in about 50 bytes each.
+CACHED_WORDS = 1_000_000
+
+
+class WordTable:
+    """Token ids of many words in a few flat arrays; a word is known by 128 bits of its hash."""
+
+    def __init__(self):
+        self._keys, self._order = np.empty((0, 2), np.uint64), np.empty(0, np.uint64)  # sorted by the first half
+        self._first, self._size, self._ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each word, given its key; -1 for unknown words."""
+        if not len(self):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self._order, keys[:, 0]), len(self) - 1)
+        return np.where((self._keys[at] == keys).all(axis=1), at, -1)
+
+    def add(self, words: dict[str, bytes]) -> None:
+        """Add words that the table lacks."""
+        size = np.array([len(x) // 4 for x in words.values()], np.int64)
+        keys = np.concatenate([self._keys, word_keys(words)])
+        order = np.argsort(keys[:, 0])
+        self._first = np.concatenate([self._first, self._ids.size + np.cumsum(size) - size])[order]
+        self._keys, self._order, self._size = keys[order], keys[order, 0], np.concatenate([self._size, size])[order]
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(words.values()), "<u4")])
+
+    def ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words at some places, one word after the other, and where each word ends."""
+        count = self._size[at]
+        ends = np.cumsum(count)
+        places = np.repeat(self._first[at] - (ends - count), count)
+        places += np.arange(places.size)
+        return self._ids[places], ends
+
+
+def word_keys(words: Iterable[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
 
 
 class WordEncoder:
@@ -39,48 +79,51 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
-        self._letters: dict[str, bytes] = {}
+        self._known = WordTable()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text; null counts as empty."""
         rows = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         running = rows.flatten().dictionary_encode()
-        words, at = running.dictionary.to_pylist(), running.indices.to_numpy()
+        words = running.dictionary.to_pylist()
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        if len(self._letters) > CACHED_WORDS:
-            self._letters.clear()
-        self._learn(set(words).difference(self._known))
-        found = [self._known[w] for w in words]
-        sizes = np.array([len(x) // 4 for x in found], dtype=np.int64)
-        starts = np.cumsum(sizes) - sizes
-        count = sizes[at]
-        ends = np.cumsum(count)
-        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[at] - (ends - count), count) + np.arange(count.sum())]
+            self._known = WordTable()
+        keys = word_keys(words)
+        places = self._known.find(keys)
+        if (places < 0).any():
+            self._learn([words[i] for i in np.flatnonzero(places < 0)])
+            places = self._known.find(keys)
+        ids, ends = self._known.ids(places[running.indices.to_numpy()])
         cuts = np.concatenate([[0], ends])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode new words; letters with punctuation after them as two parts."""
         parts = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(string.punctuation)).lower().isalpha()}
-        self._learn_letters([stem for stem in {stem for stem, _ in parts.values()} if stem not in self._letters])
-        others = [*(new - parts.keys()), *({tail for _, tail in parts.values()} - self._known.keys())]
-        for at in range(0, len(others), 256):
-            some = others[at : at + 256]
-            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[word] = _pack(found.ids)
-        for word, (stem, tail) in parts.items():
-            self._known[word] = self._letters[stem] + self._known[tail]
-
-    def _learn_letters(self, stems: list[str]) -> None:
+        stems, tails = {stem for stem, _ in parts.values()}, {tail for _, tail in parts.values()}
+        pieces = [*stems.difference(new), *tails]  # a new word is no known piece
+        at = self._known.find(word_keys(pieces))
+        ids, ends = self._known.ids(at[at >= 0])
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        found = dict(zip([pieces[i] for i in np.flatnonzero(at >= 0)], [data[a:b] for a, b in zip([0, *ends], ends)]))
+        fresh = self._encode_letters(list(stems - found.keys()))
+        others = [*(w for w in new if w not in parts), *(tails - found.keys())]
+        for start in range(0, len(others), 256):
+            some = others[start : start + 256]
+            fresh.update(zip(some, [_pack(x.ids) for x in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+        found |= fresh
+        self._known.add(fresh | {w: found[stem] + found[tail] for w, (stem, tail) in parts.items() if tail})
+
+    def _encode_letters(self, stems: list[str]) -> dict[str, bytes]:
         """Encode words of letters a thousand at a time, which is far faster than one by one."""
+        out = {}
         for at in range(0, len(stems), 1000):
             some = stems[at : at + 1000]
             found = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ends = np.cumsum(np.bincount(found.word_ids, minlength=len(some))) * 4
             ids = _pack(found.ids)
-            self._letters.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            out.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+        return out
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -97,8 +140,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_colum
         part, before = TaskContext.get().partitionId(), 0
         encoder = WordEncoder(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                rows = batch.slice(at, 2000)
+            for rows in slices(batch, 1, 1000):
                 ids = [x.tobytes() + end for x in encoder.encode(rows.column(1))]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 starts = before + np.cumsum(sizes) - sizes
