@@ -58,15 +58,15 @@ def myers(item: str, text: str) -> tuple[int, int]:
 
 
 class Finder:
-    """Searches texts for a list of (id, plain item)."""
+    """Searches texts for a list of (id, plain item); items under ``min_chars`` only as whole words without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float):
+    def __init__(self, items: list[tuple[int, str]], rate: float, min_chars: int = 0):
         import ahocorasick
 
-        self.items = [(key, item, edit_budget(len(item), rate)) for key, item in items]
+        self.items = [(key, item, edit_budget(len(item), rate) if len(item) >= min_chars else -1) for key, item in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item, budget) in enumerate(self.items):
-            for offset, piece in pieces(item, budget):
+            for offset, piece in pieces(item, max(0, budget)):
                 found.setdefault(piece, []).append((n, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
@@ -84,6 +84,10 @@ class Finder:
                 if best.get(n, (1, 0))[0] == 0 or tried.get(n) == start:
                     continue  # an exact copy is known, or another piece led to this very place
                 tried[n] = start
+                if budget < 0:
+                    if text[start - 1 : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        best[n] = (0, end + 1)
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[n] = (0, start + len(item))
                     continue
@@ -101,13 +105,13 @@ def find_items(
     """One row per document and item found in it: both ids, ``edits`` and ``end``.
 
     ``rate`` edits per item character are allowed; ``end`` is where the closest copy ends in the
-    document's plain text. Items with fewer than ``min_chars`` plain characters cannot be told
-    from ordinary language and match nothing, as do null and empty texts. Items of equal text are
+    document's plain text. Items with fewer than ``min_chars`` plain characters must occur word for
+    word. Null texts and those without letters or digits match nothing. Items of equal text are
     found under each of their ids, repeated rows of one item once. A benchmark larger than
     ``PASS_CHARS`` is searched for in several passes, so a task holds a bounded part of it.
     """
     key_type, item_type = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
-    items = benchmark.select(F.col(item_column).alias("key"), plain(F.col(item_text)).alias("item")).where(F.length("item") >= min_chars).distinct()
+    items = benchmark.select(F.col(item_column).alias("key"), plain(F.col(item_text)).alias("item")).where("item != ''").distinct()
     total = items.agg(F.sum(F.length("item"))).first()[0] or 0
     passes = -(-total // PASS_CHARS) or 1
     texts = docs.select(F.col(id_column).alias("id"), plain(F.col(text_column)).alias("text")).where("text != ''")
@@ -117,7 +121,7 @@ def find_items(
             [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == n).collect()])
 
         def search(batches: Iterator[pa.RecordBatch], part=part) -> Iterator[pa.RecordBatch]:
-            finder = Finder(part.value, rate)
+            finder = Finder(part.value, rate, min_chars)
             for batch in batches:
                 if not part.value:
                     continue

@@ -44,7 +44,7 @@ def word_key(token: str) -> str:
 def word_rows(text: str, known: dict[str, int]) -> np.ndarray:
     """The table row of each word of ``text``; ``known`` remembers words for the length of a task."""
     tokens = _TOKEN.findall(text)
-    if len(known) > 200_000:
+    if len(known) > 100_000:
         known.clear()
     for token in set(tokens).difference(known):
         known[token] = zlib.crc32(word_key(token).encode()) % WORDS
@@ -173,13 +173,14 @@ def score_documents(
     y = examples["label"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         return kept.withColumn("score", F.lit(float(y.mean()) if len(y) else 0.5))
-    net = docs.sparkSession.sparkContext.broadcast(fit(np.stack(examples["x"]).astype(float), y))
+    net = docs.sparkSession.sparkContext.broadcast(vars(fit(np.stack(examples["x"]).astype(float), y)))  # plain arrays: workers may lack this package
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, int] = {}
+        network = Network(**net.value)
         for texts in batches:
             x = [pool(t, vectors.value, known) for t in texts]
-            yield pd.Series(net.value.probability(np.stack(x).astype(float)) if x else np.empty(0))
+            yield pd.Series(network.probability(np.stack(x).astype(float)) if x else np.empty(0))
 
     return kept.withColumn("score", score(text_column))

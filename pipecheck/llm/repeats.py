@@ -16,6 +16,7 @@ Texts are known by their MD5 digest, so equal texts are treated alike and rows n
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,10 +24,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipecheck.llm.graph import in_groups
+from pipecheck.llm.language_model import running_words
 from pipecheck.llm.stage import save, without
 from pipecheck.llm.suffixes import sort_suffixes
 
@@ -217,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     first occurrence included. Null texts count as empty; shorter texts stay whole; rows that repeat
     remove each other. Anchors with more than ``group`` different runs are spread. Input columns named ``spans`` or ``kept`` are replaced.
     """
-    data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    data = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     named = docs.select(F.unhex(F.md5(data)).alias("text"), data.alias("data"))
     runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs", "gzip")
     again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -243,3 +245,36 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     cut = F.pandas_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
     kept = docs.select(F.struct(*without(docs, "spans", "kept")).alias("row"), F.unhex(F.md5(data)).alias("text"), data.alias("data"))
     return kept.join(spans, "text", "left").select("row", cut("data", "found").alias("cut")).select("row.*", "cut.*")
+
+
+def as_text(data: str) -> Column:
+    """Bytes as text. A cut may fall inside a character; what is left of it is not text."""
+    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
+def _word_hashes(texts: pd.Series) -> pd.Series:
+    words, at, ends = running_words(pa.array(texts, pa.string()).fill_null(""))
+    hashes = np.array([xxhash.xxh32_intdigest(w) for w in words], np.uint32)[at].tobytes() if at.size else b""
+    return pd.Series([hashes[4 * a : 4 * b] for a, b in zip([0, *ends], ends)], dtype=object)
+
+
+def _without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    out = []
+    for text, cuts in zip(texts, spans):
+        if len(cuts):
+            starts = [m.start() for m in re.finditer(r"[^ \t\n\v\f\r]+", text)] + [len(text)]
+            edges = [0, *[starts[e] for cut in cuts for e in (-(-cut["start"] // 4), cut["end"] // 4)], len(text)]
+            text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
+def remove_repeated_words(docs: DataFrame, words: int = 51, text_column: str = "text") -> DataFrame:
+    """``docs`` without the passages of ``words`` words or more that occur again anywhere.
+
+    Each word is four bytes of hash, so a passage has the same length however long its words are.
+    White space may differ between the copies. Texts without such a passage stay as they are; null stays null.
+    """
+    hashed = docs.withColumn("_words", F.pandas_udf(_word_hashes, "binary")(text_column))
+    found = remove_repeats(hashed, 4 * words, "_words")
+    return found.withColumn(text_column, F.pandas_udf(_without_words, "string")(text_column, "spans")).select(docs.columns)

@@ -195,7 +195,7 @@ def test_byte_scores_equal_one_table_of_all_strings(docs):
     counts = np.bincount(np.searchsorted(keys, learnt), minlength=keys.size).astype(float)
     nodes = []
     for bit in range(8):
-        _, below, logs = context_tree.local_tree(keys, counts, bit)
+        _, below, logs = context_tree.local_tree(keys, counts, bit, context_tree.in_order(keys))
         place, value = context_tree.nodes(keys, bit, 1), keys >> (7 - bit) & 1
         sums = [np.bincount(place, counts * (1 - value), 1 << 16), np.bincount(place, counts * value, 1 << 16), np.bincount((below >> 8 & 255) << 8 | below & 255, logs, 1 << 16)]
         nodes.append(np.stack([np.unique(place), *[s[np.unique(place)] for s in sums]]))
@@ -245,14 +245,25 @@ def test_a_passage_in_many_surroundings_is_cut_everywhere(spark):
 
 
 def test_pipeline_cuts_a_shared_passage_of_51_words(spark):
-    # Made-up documents that share nothing but the passage.
-    passage = words(80, 51)
-    rows = [(i, f"{words(81 + i, 150)} {passage} {words(91 + i, 150)}", "en", "web", 0) for i in range(2)] + [(2, words(99, 200), "en", "web", 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Made-up documents that share nothing but the passage of very short words; a passage of 50 words stays.
+    passage, short = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 26] * (1 + i // 26) for i in range(51)), words(85, 50)
+    texts = [f"{words(81 + i, 150)}\n{passage} {words(91 + i, 150)} {short}." for i in range(2)] + [words(99, 200), None, "é\t"]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
-    assert len(passage) < 400 and got[2] == rows[2][1]
-    for i in range(2):
-        assert passage not in got[i] and len(rows[i][1]) - len(got[i]) >= len(passage)
+    assert got == {i: t and t.replace(passage + " ", "") for i, t in enumerate(texts)}
+
+
+def test_near_texts_without_ids_link(spark):
+    text = words(70, 60)
+    rows = [(None, text), (None, text + " more"), (5, text + " other")]
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["n_links"] for r in found] == [2, 2, 2] and {r["class_id"] for r in found} == {5}
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So, what is the Capital of Peru?"), (2, "what is the capital of perugia"), (3, "what is the capitol of peru")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is the capital of Peru?"), (8, "??")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_items(docs, items).collect()] == [(1, 7, 0, 30)]
 
 
 def test_equal_strings_of_many_runs_are_sorted_in_bounded_blocks():
