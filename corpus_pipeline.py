@@ -17,8 +17,8 @@ from pipecheck.llm.stage import save
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents whose quality is less likely than this are rejected.
 QUALITY = 0.5
-#: Bytes of a repeated passage that is cut: 99 of 100 stretches of 51 words are longer.
-PASSAGE = 230
+#: Words of a repeated passage that is cut.
+PASSAGE = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +34,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once; documents left without text go."""
-    rest = repeats.remove_repeats(docs, PASSAGE)
-    # A cut may fall inside a character; what is left of it is not text.
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(whole)
-    cut = rest.withColumn("text", text).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    rest = repeats.remove_repeated_words(docs.withColumn("whole", F.col("text")), PASSAGE)
+    cut = rest.where(F.col("text").eqNullSafe(F.col("whole")) | (F.trim("text") != ""))
+    return cut.withColumn("n_chars", F.when(F.col("text").eqNullSafe(F.col("whole")), F.col("n_chars")).otherwise(F.length("text"))).select(COLUMNS)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
