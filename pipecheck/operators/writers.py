@@ -44,10 +44,14 @@ def register(spark: SparkSession, target: Target) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote('.'.join(parts[:-1]))}")
     q = _quote(target.name)
     if spark.catalog.tableExists(target.name):
-        spark.sql(f"ALTER TABLE {q} SET LOCATION '{target.path}'")
-        spark.sql(f"REFRESH TABLE {q}")
-    else:
-        spark.catalog.createTable(target.name, path=target.path, source="parquet")
+        if spark.catalog.getTable(target.name).tableType != "EXTERNAL":
+            raise ValueError(f"{target.name} keeps its own files; only tables over a given path can be replaced")
+        if spark.table(target.name).schema == spark.read.parquet(target.path).schema:
+            spark.sql(f"ALTER TABLE {q} SET LOCATION '{target.path}'")
+            spark.sql(f"REFRESH TABLE {q}")
+            return
+        spark.sql(f"DROP TABLE {q}")  # the name only: the files of an external table stay
+    spark.catalog.createTable(target.name, path=target.path, source="parquet")
 
 
 def replace_table(df: DataFrame, target: Target) -> DataFrame:
@@ -91,7 +95,7 @@ def write_partitioned(df: DataFrame, target: Target, partition_by: Sequence[str]
     """
     refuse_production(target.env)
     df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target.path)
-    return df.sparkSession.read.parquet(target.path)
+    return df.sparkSession.read.schema(df.schema).parquet(target.path)  # an empty table has no files to tell it
 
 
 def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[str]) -> DataFrame:
@@ -107,7 +111,7 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
         .partitionBy(*partition_by)
         .parquet(target.path)
     )
-    return df.sparkSession.read.parquet(target.path)
+    return df.sparkSession.read.schema(df.schema).parquet(target.path)
 
 
 class MergeSourceError(ValueError):

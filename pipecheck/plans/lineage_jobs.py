@@ -70,18 +70,20 @@ def incident_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.select("run_id", "issue_id", "manifest_id", "file_path").dropDuplicates(["run_id"])
 
 
-def _resolved_runs(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
+def resolved_runs(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
+    """Incident runs with the node that their changed file stands for, and whether it is ``known``."""
     index = L.path_index(lin.nodes)
     return L.resolve_changes(incident_runs(spark, data_dir), lin.health, index)
 
 
-def _roots(resolved: DataFrame) -> DataFrame:
+def roots_of(resolved: DataFrame) -> DataFrame:
+    """Distinct changed nodes, to start a search from."""
     return resolved.filter("known").select("manifest_id", F.col("node_id").alias("root")).distinct()
 
 
 def incident_radius(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
-    resolved = _resolved_runs(spark, data_dir, lin)
-    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach")
+    resolved = resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach")
     return L.attach_radius(resolved, L.radius_per_root(reach))
 
 
@@ -92,8 +94,8 @@ def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_descendants(spark: SparkSession, data_dir: str, lin: Lineage) -> DataFrame:
-    resolved = _resolved_runs(spark, data_dir, lin)
-    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach")
+    resolved = resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach")
     runs = resolved.filter("known").select("run_id", "manifest_id", F.col("node_id").alias("root"))
     return runs.join(reach, ["manifest_id", "root"])
 
@@ -108,8 +110,8 @@ def incident_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
 def upstream_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared sources feeding each incident's changed node, directly or through other assets."""
     lin = load_lineage(spark, data_dir, "upstream")
-    resolved = _resolved_runs(spark, data_dir, lin)
-    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach-up", reverse=True)
+    resolved = resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach-up", reverse=True)
     runs = resolved.filter("known").select("run_id", "manifest_id", F.col("node_id").alias("root"))
     up = runs.join(reach.filter(F.col("node").startswith("source.")), ["manifest_id", "root"])
     return up.select("run_id", F.col("node").alias("source_id"), "distance")
@@ -126,8 +128,8 @@ def downstream_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     so a node shared by many runs is not expanded into runs times descendants.
     """
     lin = load_lineage(spark, data_dir, "owners")
-    resolved = _resolved_runs(spark, data_dir, lin)
-    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
+    resolved = resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
     owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
     per_root = reach.join(owners, "node", "left").groupBy("manifest_id", "root", "owner").agg(
         F.count_distinct("node").cast("long").alias("n_assets")
@@ -145,8 +147,8 @@ def impact_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     the distinct nodes that touch an owner counts each run once.
     """
     lin = load_lineage(spark, data_dir, "owner-impact")
-    resolved = _resolved_runs(spark, data_dir, lin)
-    reach = L.reachable(spark, lin.edges, _roots(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
+    resolved = resolved_runs(spark, data_dir, lin)
+    reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
     owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
     owned = reach.join(owners, "node").select("manifest_id", "root", "node", "owner")
     runs_per_root = resolved.filter("known").groupBy("manifest_id", F.col("node_id").alias("root")).agg(
@@ -299,7 +301,7 @@ def stale_manifest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's blast radius estimated from per-node HyperLogLog sketches."""
     lin = load_lineage(spark, data_dir, "approx-radius")
-    resolved = _resolved_runs(spark, data_dir, lin)
+    resolved = resolved_runs(spark, data_dir, lin)
     est = L.approx_radius_per_node(spark, lin.edges, f"{lin.folder}/sketches")
     j = resolved.join(est.withColumnRenamed("node", "node_id"), ["manifest_id", "node_id"], "left")
     approx = F.when(~F.col("known"), F.lit(float(L.UNKNOWN_RADIUS))).otherwise(F.coalesce("approx", F.lit(0.0)))

@@ -91,12 +91,15 @@ def missing_user_backfill(spark: SparkSession, data_dir: str, env: str = "stagin
 def close_feed(raw: DataFrame, feed: DataFrame, sales: Target, archive: Target, staging: Target) -> DataFrame:
     """Apply a correction feed, archive it with outcomes, then empty it; returns the archive.
 
-    The feed is emptied last: a run that fails earlier can be repeated with the same feed.
+    The archive only grows: a correction that it holds keeps its outcome. The feed is emptied last, so a run
+    that fails earlier can be repeated with the same feed, and closing an emptied feed changes nothing.
     """
     judged = S.correction_outcomes(raw, feed)
-    archived = replace_table(judged, archive)
-    kept = raw.join(archived.filter("outcome = 'deleted'").select("sale_id"), "sale_id", "left_anti").select(*raw.columns)
-    upserts = archived.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
+    archived = append_rows(judged.limit(0), archive)
+    archived = append_rows(judged.join(archived.select("correction_id"), "correction_id", "left_anti").select(*judged.columns), archive)
+    mine = archived.join(feed.select("correction_id"), "correction_id", "left_semi")
+    kept = raw.join(mine.filter("outcome = 'deleted'").select("sale_id"), "sale_id", "left_anti").select(*raw.columns)
+    upserts = mine.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
     replace_table(merge_upsert(kept, upserts, ["sale_id"], ["amount", "user_id"]), sales)
     replace_table(feed.limit(0), staging)
     return archived
@@ -137,6 +140,7 @@ def daily_partition_backfill(spark: SparkSession, data_dir: str, env: str = "sta
     return _daily_columns(_backfilled(spark, data_dir, "backfill", env))
 
 
+DAILY_SCHEMA = "user_id long, amount double, n_rows long, day date"  # an empty table has no files to tell it
 RESTORE_FIRST = dt.date(2026, 11, 1)
 RESTORE_LAST = dt.date(2026, 11, 7)
 
@@ -154,14 +158,14 @@ def restore_days(spark: SparkSession, target: Target, saved: Target, first: dt.d
         f"CREATE TABLE {view} (user_id BIGINT, amount DOUBLE, n_rows BIGINT, day DATE) "
         f"USING parquet PARTITIONED BY (day) LOCATION '{target.path}'"
     )
-    copy = spark.read.parquet(saved.path)
+    copy = spark.read.schema(DAILY_SCHEMA).parquet(saved.path)
     d = first
     while d <= last:
         copy.filter(F.col("day") == F.lit(d)).select("user_id", "amount", "n_rows").createOrReplaceTempView("_restore_day")
         spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (day = DATE'{d.isoformat()}') SELECT * FROM _restore_day")
         d += dt.timedelta(days=1)
     spark.sql(f"DROP TABLE IF EXISTS {view}")
-    return spark.read.parquet(target.path)
+    return spark.read.schema(DAILY_SCHEMA).parquet(target.path)
 
 
 def partition_restore(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:

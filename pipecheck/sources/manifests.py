@@ -8,20 +8,14 @@ Null, truncated or non-object documents yield a health row, never an exception.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELDS = ("original_file_path", "path", "resource_type")
-# Variants keep each value's JSON type, so that only strings are taken as text.
-ENTRY = T.StructType([T.StructField(f, T.VariantType()) for f in FIELDS])
-DOCUMENT = T.StructType(
-    [
-        T.StructField("nodes", T.MapType(T.StringType(), ENTRY)),
-        T.StructField("sources", T.MapType(T.StringType(), ENTRY)),
-        T.StructField("child_map", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-    ]
-)
+# Variants keep each entry as it is: one that is no object or list leaves all others readable.
+_ENTRIES = T.MapType(T.StringType(), T.VariantType())
+DOCUMENT = T.StructType([T.StructField(name, _ENTRIES) for name in ("nodes", "sources", "child_map")])
 SECTIONS = ("nodes", "sources")
 
 
@@ -29,9 +23,12 @@ def parse_manifests(manifest_files: DataFrame) -> DataFrame:
     """Parse each document once: ``manifest_id, project, generated_at, status, doc``.
 
     status: ``missing`` (null content), ``corrupt`` (not a valid JSON object),
-    ``no_child_map`` (no ``child_map`` key) or ``ok`` (an empty child map is ok).
+    ``no_child_map`` (no ``child_map`` key) or ``ok`` (an empty child map is ok). Text after the object,
+    single quotes and the like make a document corrupt: what is left of it must not look like a small graph.
     """
-    keys = F.json_object_keys("content")
+    whole = F.from_json(
+        F.concat(F.lit("["), "content", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    keys = F.when(F.size(whole) == 1, F.map_keys(F.get(whole, 0)))
     status = (
         F.when(F.col("content").isNull(), F.lit("missing"))
         .when(keys.isNull(), F.lit("corrupt"))
@@ -64,16 +61,25 @@ def manifest_nodes(parsed: DataFrame) -> DataFrame:
     out = parts[0].unionByName(parts[1])
     return out.select(
         "manifest_id", "section", F.col("ordinal").cast("int"), "uid",
-        *[F.when(F.schema_of_variant(f"entry.{f}") == "STRING", F.variant_get(f"entry.{f}", "$", "string")).alias(f) for f in FIELDS],
+        *[_text(F.try_variant_get("entry", f"$.{f}", "variant")).alias(f) for f in FIELDS],
     )
 
 
+def _text(value: Column) -> Column:
+    """A JSON string as text; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def manifest_edges(parsed: DataFrame) -> DataFrame:
-    """Distinct ``(manifest_id, parent, child)`` of every child map; ids kept exactly, self-loops too."""
+    """Distinct ``(manifest_id, parent, child)`` of every child map; ids kept exactly, self-loops too.
+
+    A value that is not a list, or an element that is not a string, gives no edge and costs no other its own.
+    """
     return (
         parsed.filter(F.col("status") == "ok")
         .select("manifest_id", F.explode("doc.child_map").alias("parent", "children"))
-        .select("manifest_id", "parent", F.explode("children").alias("child"))
+        .select("manifest_id", "parent", F.explode(F.try_variant_get("children", "$", "array<variant>")).alias("child"))
+        .select("manifest_id", "parent", _text(F.col("child")).alias("child"))
         .filter(F.col("child").isNotNull())
         .distinct()
     )
