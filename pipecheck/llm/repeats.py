@@ -198,15 +198,21 @@ def _fetch(length: int, group: int):
     return run
 
 
+def _merged(found: np.ndarray | None) -> list[dict]:
+    """Spans in order, those that touch as one."""
+    merged: list[dict] = []
+    for start, end in sorted((s["from"], s["to"]) for s in found) if found is not None else ():
+        if merged and start <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], end)
+        else:
+            merged.append({"start": start, "end": end})
+    return merged
+
+
 def _cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
     out = []
     for text, found in zip(data, spans):
-        merged: list[dict] = []
-        for span in sorted((s["from"], s["to"]) for s in found) if found is not None else ():
-            if merged and span[0] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span[1])
-            else:
-                merged.append({"start": span[0], "end": span[1]})
+        merged = _merged(found)
         edges = [0, *[e for s in merged for e in (s["start"], s["end"])], len(text)]
         out.append((merged, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
     return pd.DataFrame(out, columns=["spans", "kept"])
@@ -219,6 +225,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     first occurrence included. Null texts count as empty; shorter texts stay whole; rows that repeat
     remove each other. Anchors with more than ``group`` different runs are spread. Input columns named ``spans`` or ``kept`` are replaced.
     """
+    cut = F.pandas_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
+    return _with_repeats(docs.select(*without(docs, "spans", "kept")), length, text_column, group).select("row", cut("data", "found").alias("cut")).select("row.*", "cut.*")
+
+
+def _with_repeats(docs: DataFrame, length: int, text_column: str, group: int = GROUP) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``data`` and the repeated ranges ``found`` there, not merged."""
     data = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     named = docs.select(F.unhex(F.md5(data)).alias("text"), data.alias("data"))
     runs = save(named.where(F.octet_length("data") >= length).mapInArrow(_scan(length), "anchor long, content long, text binary, start int, stop int, lead int"), "runs", "gzip")
@@ -242,9 +254,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
     across = in_groups(one_each, ["anchor", "part"], _sort_group(length), out)
 
     spans = whole.unionAll(partly.where("bytes is null").select("text", "from", "to")).unionAll(across.select("text", "from", "to")).distinct().groupBy("text").agg(F.collect_list(F.struct("from", "to")).alias("found"))
-    cut = F.pandas_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
-    kept = docs.select(F.struct(*without(docs, "spans", "kept")).alias("row"), F.unhex(F.md5(data)).alias("text"), data.alias("data"))
-    return kept.join(spans, "text", "left").select("row", cut("data", "found").alias("cut")).select("row.*", "cut.*")
+    kept = docs.select(F.struct(*docs.columns).alias("row"), F.unhex(F.md5(data)).alias("text"), data.alias("data"))
+    return kept.join(spans, "text", "left").select("row", "data", "found")
 
 
 def as_text(data: str) -> Column:
@@ -253,15 +264,18 @@ def as_text(data: str) -> Column:
 
 
 def _word_hashes(texts: pd.Series) -> pd.Series:
-    words, at, ends = running_words(pa.array(texts, pa.string()).fill_null(""))
-    hashes = np.array([xxhash.xxh32_intdigest(w) for w in words], np.uint32)[at].tobytes() if at.size else b""
-    return pd.Series([hashes[4 * a : 4 * b] for a, b in zip([0, *ends], ends)], dtype=object)
+    out: list[bytes] = []
+    for start in range(0, len(texts), 200):
+        words, at, ends = running_words(pa.array(texts.iloc[start : start + 200], pa.string()).fill_null(""))
+        hashes = np.array([xxhash.xxh32_intdigest(w) for w in words], np.uint32)[at].tobytes() if at.size else b""
+        out += [hashes[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+    return pd.Series(out, dtype=object)
 
 
 def _without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
     out = []
-    for text, cuts in zip(texts, spans):
-        if len(cuts):
+    for text, found in zip(texts, spans):
+        if cuts := _merged(found):
             starts = [m.start() for m in re.finditer(r"[^ \t\n\v\f\r]+", text)] + [len(text)]
             edges = [0, *[starts[e] for cut in cuts for e in (-(-cut["start"] // 4), cut["end"] // 4)], len(text)]
             text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -270,11 +284,15 @@ def _without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def remove_repeated_words(docs: DataFrame, words: int = 51, text_column: str = "text") -> DataFrame:
-    """``docs`` without the passages of ``words`` words or more that occur again anywhere.
+    """``docs`` without the passages of ``words`` words or more that occur again anywhere; ``cut`` tells which texts held one.
 
     Each word is four bytes of hash, so a passage has the same length however long its words are.
     White space may differ between the copies. Texts without such a passage stay as they are; null stays null.
     """
-    hashed = docs.withColumn("_words", F.pandas_udf(_word_hashes, "binary")(text_column))
-    found = remove_repeats(hashed, 4 * words, "_words")
-    return found.withColumn(text_column, F.pandas_udf(_without_words, "string")(text_column, "spans")).select(docs.columns)
+    docs = docs.select(*without(docs, "cut"))
+    # Saved, so that no task runs two Python workers and no text is hashed twice.
+    hashed = save(docs.select(F.struct(*docs.columns).alias("doc"), F.pandas_udf(_word_hashes, "binary")(text_column).alias("words")), "word-hashes", "gzip")
+    found = _with_repeats(hashed, 4 * words, "words").select("row.doc", "found")
+    rest = F.pandas_udf(_without_words, "string")(f"doc.{text_column}", "found")
+    return found.select("doc", rest.alias("rest"), F.col("found").isNotNull().alias("cut")).select(
+        *[F.col("rest" if c == text_column else f"doc.`{c}`").alias(c) for c in docs.columns], "cut")
