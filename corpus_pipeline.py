@@ -34,9 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once; documents left without text go."""
-    rest = repeats.remove_repeated_words(docs.withColumn("whole", F.col("text")), PASSAGE)
-    cut = rest.where(F.col("text").eqNullSafe(F.col("whole")) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.when(F.col("text").eqNullSafe(F.col("whole")), F.col("n_chars")).otherwise(F.length("text"))).select(COLUMNS)
+    rest = repeats.remove_repeated_words(docs, PASSAGE).where(~F.col("cut") | (F.trim("text") != ""))
+    return rest.withColumn("n_chars", F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars"))).select(COLUMNS)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
