@@ -33,8 +33,11 @@ def fix_success(train: DataFrame, score: DataFrame) -> DataFrame:
 
     ``train`` has ``label`` (1 fixed, 0 gave up) and the incident text columns; only
     incident columns are features: the issue class, error log, pipeline code, runbook
-    presence and the changed file's folder.
+    presence and the changed file's folder. Without training rows there are no scores.
     """
+    if train.isEmpty():
+        return score.sparkSession.createDataFrame([], "run_id string, p_fixed double")
+
     def prep(df: DataFrame) -> DataFrame:
         return df.select(
             "*",
@@ -57,8 +60,10 @@ def error_class(train: DataFrame, score: DataFrame) -> DataFrame:
     """Issue class predicted from the error log: TF-IDF of log words, multinomial logistic regression.
 
     ``train`` has ``error_log`` and ``label_class``; ``score`` has ``run_id`` and
-    ``error_log``. Predictions are always one of the classes seen in training.
+    ``error_log``. Predictions are always one of the classes seen in training; without training rows there are none.
     """
+    if train.isEmpty():
+        return score.sparkSession.createDataFrame([], "run_id string, predicted_class string")
     indexer = StringIndexer(inputCol="label_class", outputCol="label", handleInvalid="skip")
     stages = _text_features("error_log", "e", 1 << 14) + [
         IDF(inputCol="e_tf", outputCol="features", minDocFreq=1),

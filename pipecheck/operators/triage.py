@@ -192,12 +192,16 @@ def run_history(steps: DataFrame) -> DataFrame:
     )
 
 
-def error_signature(log: Column | str) -> Column:
-    """Last non-blank line, trimmed, lower-cased, with every run of ASCII digits as ``#``."""
+def last_line(log: Column | str) -> Column:
+    """Last non-blank line of a log, trimmed; empty if there is none."""
     lines = F.filter(F.split(F.col(log) if isinstance(log, str) else log, _LINE_END),
                      lambda l: F.length(py_strip(l)) > 0)
-    last = F.when(F.size(lines) > 0, F.element_at(lines, -1)).otherwise(F.lit(""))
-    return F.regexp_replace(F.lower(py_strip(last)), "[0-9]+", "#")
+    return py_strip(F.when(F.size(lines) > 0, F.element_at(lines, -1)).otherwise(F.lit("")))
+
+
+def error_signature(log: Column | str) -> Column:
+    """Last non-blank line, trimmed, lower-cased, with every run of ASCII digits as ``#``."""
+    return F.regexp_replace(F.lower(last_line(log)), "[0-9]+", "#")
 
 
 def error_signature_groups(incidents: DataFrame) -> DataFrame:

@@ -54,15 +54,21 @@ def register(spark: SparkSession, target: Target) -> None:
     spark.catalog.createTable(target.name, path=target.path, source="parquet")
 
 
+def write_version(df: DataFrame, target: Target) -> Target:
+    """Write ``df`` as a new version of the table; its readers see it once ``register`` points the name there."""
+    refuse_production(target.env)
+    version = replace(target, path=f"{target.path}/version-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(version.path)
+    return version
+
+
 def replace_table(df: DataFrame, target: Target) -> DataFrame:
     """Replace the table with ``df``; running it again with the same input changes nothing.
 
     Each call writes one new version folder below ``target.path`` and returns the table
     read from it. The catalog name, if any, moves to that folder after the write.
     """
-    refuse_production(target.env)
-    version = replace(target, path=f"{target.path}/version-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(version.path)
+    version = write_version(df, target)
     register(df.sparkSession, version)
     return df.sparkSession.read.parquet(version.path)
 

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipecheck.config import run_folder
 from pipecheck.operators import approx as A
 from pipecheck.operators import models as MD
 from pipecheck.operators import triage as TR
+from pipecheck.operators.drift import value_drift
 from pipecheck.sources.tables import read_table
 
 SPLIT_AT = dt.datetime(2026, 11, 10, tzinfo=dt.timezone.utc)
@@ -60,3 +62,8 @@ def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_sales")
     counts = raw.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
     return MD.volume_anomalies(counts)
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches whose amounts are spread unlike those of all earlier batches, whatever their row count."""
+    return value_drift(read_table(spark, data_dir, "raw_sales"), "batch_id", "amount", run_folder(spark, "value-drift"))

@@ -88,6 +88,13 @@ def missing_user_backfill(spark: SparkSession, data_dir: str, env: str = "stagin
     return replace_table(filled, Target(f"{run_folder(spark, 'user-backfill')}/raw_sales", None, env))
 
 
+def apply_outcomes(sales: DataFrame, judged: DataFrame) -> DataFrame:
+    """Sales with the corrections applied that take effect, given every correction's outcome."""
+    kept = sales.join(judged.filter("outcome = 'deleted'").select("sale_id"), "sale_id", "left_anti").select(*sales.columns)
+    upserts = judged.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
+    return merge_upsert(kept, upserts, ["sale_id"], ["amount", "user_id"])
+
+
 def close_feed(raw: DataFrame, feed: DataFrame, sales: Target, archive: Target, staging: Target) -> DataFrame:
     """Apply a correction feed, archive it with outcomes, then empty it; returns the archive.
 
@@ -98,9 +105,7 @@ def close_feed(raw: DataFrame, feed: DataFrame, sales: Target, archive: Target,
     archived = append_rows(judged.limit(0), archive)
     archived = append_rows(judged.join(archived.select("correction_id"), "correction_id", "left_anti").select(*judged.columns), archive)
     mine = archived.join(feed.select("correction_id"), "correction_id", "left_semi")
-    kept = raw.join(mine.filter("outcome = 'deleted'").select("sale_id"), "sale_id", "left_anti").select(*raw.columns)
-    upserts = mine.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
-    replace_table(merge_upsert(kept, upserts, ["sale_id"], ["amount", "user_id"]), sales)
+    replace_table(apply_outcomes(raw, mine), sales)
     replace_table(feed.limit(0), staging)
     return archived
 
