@@ -15,6 +15,8 @@ expanded again. The level at which an id is first found is its fewest-edge dista
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,37 +35,32 @@ def reachable(
     child to parent (upstream). ``distance`` is the fewest edges, at least 1.
 
     Breadth-first, ``hops`` levels per written step. Only the newest level meets the
-    edges, so nothing is computed for nodes that no root reaches. Every shortest path to
-    a farther node passes through the frontier, so the least distance found for a node
-    not seen before is exact. Each step is written to ``<folder>/found/step=i``; reading
-    the folder gives every pair seen so far.
+    edges, so nothing is computed for nodes that no root reaches, and a step's levels are
+    grouped once. Every shortest path to a farther node passes through the last level, so
+    the least distance found for a node not seen before is exact. Each step is written to
+    ``<folder>/found/step=i``; reading the folder gives every pair seen so far.
     """
     src, dst = ("child", "parent") if reverse else ("parent", "child")
     step = edges.select(F.col("manifest_id").alias("_m"), F.col(src).alias("_from"), F.col(dst).alias("_to"))
     pair = ["manifest_id", "root", "node"]
     at_edge = (F.col("manifest_id") == F.col("_m")) & (F.col("node") == F.col("_from"))
-    frontier = roots.select("manifest_id", "root", F.col("root").alias("node")).distinct()
+    # The roots themselves are left out: a root counts only when a cycle leads back to it.
+    newest = roots.select("manifest_id", "root", F.col("root").alias("node")).distinct()
     found = f"{folder}/found"
-    level = 0
+    last = 0
     while True:
-        # The frontier itself is left out: a root counts only when a cycle leads back to it.
-        rows = frontier.join(step, at_edge).select("manifest_id", "root", F.col("_to").alias("node")).distinct()
-        rows = rows.withColumn("distance", F.lit(level + 1))
-        for d in range(level + 1, level + hops):
-            own, beyond = F.struct("node", "distance"), F.struct(F.col("_to").alias("node"), F.lit(d + 1).alias("distance"))
-            rows = (
-                rows.join(step, at_edge & (F.col("distance") == d), "left")
-                .select("manifest_id", "root", F.inline(F.when(F.col("_to").isNull(), F.array(own)).otherwise(F.array(own, beyond))))
-                .groupBy(*pair)
-                .agg(F.min("distance").alias("distance"))
-            )
-        if level:
+        levels = []
+        for level in range(last + 1, last + hops + 1):
+            newest = newest.join(step, at_edge).select("manifest_id", "root", F.col("_to").alias("node")).distinct()
+            levels.append(newest.withColumn("distance", F.lit(level)))
+        rows = reduce(DataFrame.unionAll, levels).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        if last:
             rows = rows.join(spark.read.parquet(found).select(*pair), pair, "left_anti")
-        level += hops
-        path = f"{found}/step={level // hops}"
+        last += hops
+        path = f"{found}/step={last // hops}"
         rows.write.parquet(path)
-        frontier = spark.read.parquet(path).filter(F.col("distance") == level).select(*pair)
-        if frontier.isEmpty():
+        newest = spark.read.parquet(path).filter(F.col("distance") == last).select(*pair)
+        if newest.isEmpty():
             return spark.read.parquet(found).select(*pair, F.col("distance").cast("int"))
 
 

@@ -7,7 +7,10 @@ few files. Data files are never changed or removed, so any version can be read o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +53,7 @@ class VersionedTable:
         return self._read(self.files(version))
 
     def _read(self, files: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*files) if files else self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(unquote, files)) if files else self.spark.createDataFrame([], self.schema)
 
     def _commit(self, label: str, files: list[str], rows: DataFrame | None) -> int:
         """Write ``rows`` to new files and list them with ``files`` as the next version, in one last write."""
@@ -74,16 +77,25 @@ class VersionedTable:
         """Make the rows of an earlier version the next version; no data is written."""
         return self._commit(f"restore {version}", self.files(version), None)
 
-    def change(self, deleted: DataFrame, upserts: DataFrame, update_columns: list[str], label: str = "") -> int:
+    def adopt(self, table: DataFrame, label: str = "") -> int:
+        """List the files of an existing Parquet ``table`` as the next version; no data is written, the files must stay."""
+        # Named as ``change`` finds them; ``inputFiles`` spells the same paths differently.
+        files = table.select(F.col("_metadata.file_path").alias("file")).distinct().collect()
+        return self._commit(label, [r["file"] for r in files], None)
+
+    def change(self, deleted: DataFrame | None, upserts: DataFrame | None, update_columns: Sequence[str] = (), label: str = "") -> int:
         """Remove the rows of the ``deleted`` keys and upsert ``upserts`` (one row per key), as ``merge_upsert`` does.
 
         Only files that hold one of these keys are read whole and rewritten; keys new to the table get new files.
         """
         refuse_production(self.env)
-        files, keys = self.files(), deleted.select(self.key).unionAll(upserts.select(self.key))
+        files, keys = self.files(), reduce(DataFrame.unionAll, [df.select(self.key) for df in (deleted, upserts) if df is not None])
         held = self._read(files).select(self.key, F.col("_metadata.file_path").alias("file")) if files else self.spark.createDataFrame([], f"{self.key} long, file string")
         touched = {r["file"] for r in held.join(keys, self.key, "left_semi").select("file").distinct().collect()}  # names of files
-        rows = self._read(sorted(touched)).join(deleted, self.key, "left_anti")
-        rows = merge_upsert(rows.select(*self._read([]).columns), upserts, [self.key], update_columns)
-        changes = bool(touched) or not upserts.isEmpty()
+        rows = self._read(sorted(touched))
+        if deleted is not None:
+            rows = rows.join(deleted, self.key, "left_anti").select(*rows.columns)
+        if upserts is not None:
+            rows = merge_upsert(rows, upserts, [self.key], update_columns)
+        changes = bool(touched) or (upserts is not None and not upserts.isEmpty())
         return self._commit(label, [f for f in files if f not in touched], rows if changes else None)

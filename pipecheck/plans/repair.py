@@ -19,6 +19,7 @@ from pipecheck.operators.writers import (
     replace_table,
     write_partitioned,
 )
+from pipecheck.plans.version_jobs import sales_versions
 from pipecheck.sources.specs import spec_catalog
 from pipecheck.sources.tables import SALES_COLUMNS, read_table
 
@@ -68,17 +69,25 @@ def merge_corrections(current: DataFrame, corrections: DataFrame, target: Target
 
 
 def sales_corrections_merge(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
-    """Upsert the correction feed into landed sales by sale_id; keyless corrections are quarantined."""
-    target = Target(f"{run_folder(spark, 'merge')}/raw_sales", None, env)
-    raw, corrections = (read_table(spark, data_dir, t) for t in ("raw_sales", "sale_corrections"))
-    return merge_corrections(raw, corrections, target).select(*SALES_COLUMNS)
+    """Upsert the correction feed into landed sales by sale_id; keyless corrections are quarantined.
+
+    Landed files without a corrected sale stay part of the table as they are.
+    """
+    folder = run_folder(spark, "merge")
+    source, quarantine = S.upsert_source(read_table(spark, data_dir, "sale_corrections"))
+    replace_table(quarantine, Target(f"{folder}/quarantine", None, env))
+    table = sales_versions(spark, f"{folder}/raw_sales", env)
+    table.adopt(read_table(spark, data_dir, "raw_sales"), "landed")
+    table.change(None, source, ["amount", "user_id"], "corrected")
+    return table.read()
 
 
 def correction_deletes_rewrite(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:
-    """Remove every sale named by a delete correction, as a rewrite of the table."""
-    deleted = S.deleted_sales(read_table(spark, data_dir, "sale_corrections"))
-    kept = read_table(spark, data_dir, "raw_sales").join(deleted, "sale_id", "left_anti")
-    return replace_table(kept.select(*SALES_COLUMNS), Target(f"{run_folder(spark, 'deletes')}/raw_sales", None, env))
+    """Remove every sale named by a delete correction: files that hold one are rewritten, never changed in place."""
+    table = sales_versions(spark, f"{run_folder(spark, 'deletes')}/raw_sales", env)
+    table.adopt(read_table(spark, data_dir, "raw_sales"), "landed")
+    table.change(S.deleted_sales(read_table(spark, data_dir, "sale_corrections")), None, label="deleted")
+    return table.read()
 
 
 def missing_user_backfill(spark: SparkSession, data_dir: str, env: str = "staging") -> DataFrame:

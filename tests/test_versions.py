@@ -29,6 +29,19 @@ def test_a_small_change_rewrites_only_the_files_of_its_keys(spark, scratch_dir):
         VersionedTable(spark, f"{scratch_dir}/p", "id long", "id", "production").create(spark.range(1))
 
 
+def test_landed_files_are_taken_over_without_a_copy(spark, scratch_dir):
+    landed = f"{scratch_dir}/landed sales"
+    spark.range(0, 900, 1, 9).selectExpr("id", "id v").write.parquet(landed)
+    table = VersionedTable(spark, f"{scratch_dir}/t", "id long, v long", "id")
+    table.adopt(spark.read.parquet(landed))
+    before = table.files()
+    table.change(spark.createDataFrame([(250,)], "id long"), None)
+    table.change(None, spark.createDataFrame([(610, 0)], "id long, v long"), ["v"])
+    assert len(before) == 9 and len(set(before) & set(table.files())) == 7
+    assert {r.id: r.v for r in table.read().collect()} == {i: i if i != 610 else 0 for i in range(900) if i != 250}
+    assert table.read().count() == 899 and spark.read.parquet(landed).count() == 900
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_weekly_versions(spark, request, which, scratch_dir):
     data_dir = request.getfixturevalue(which)
