@@ -97,7 +97,9 @@ def write_partitioned(df: DataFrame, target: Target, partition_by: Sequence[str]
     """Replace the whole table with ``df``, partitioned by ``partition_by``.
 
     Rows are first brought together by partition value, large values split over several
-    tasks, so a partition gets a few files however many tasks computed its rows.
+    tasks, so a partition gets a few files however many tasks computed its rows. Unlike
+    ``replace_table`` this writes in place, as later partition overwrites need one folder:
+    after a failed write the table is incomplete until the write is repeated.
     """
     refuse_production(target.env)
     df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target.path)
