@@ -73,3 +73,10 @@ def test_table_without_a_key_and_empty_table(spark, scratch_dir):
     rows = spark.createDataFrame([(1, None), (1, "x"), (1, "x")], "a long, b string")
     assert minimal_keys(rows, f"{scratch_dir}/a") == (2, [])
     assert minimal_keys(rows.limit(0), f"{scratch_dir}/b") == (0, [])
+
+
+def test_sets_around_a_near_key_are_checked_among_its_repeated_rows(spark, scratch_dir):
+    rows = spark.range(5000).selectExpr("if(id < 40, id div 2, id) a", "id % 7 b", "id % 2 c", "cast(id % 20 as string) d")
+    n, keys = minimal_keys(rows, scratch_dir)
+    assert (n, keys) == (5000, [("a", "b"), ("a", "c"), ("a", "d")])
+    assert spark.read.parquet(f"{scratch_dir}/alike/a").count() == 40
