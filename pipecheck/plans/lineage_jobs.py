@@ -1,7 +1,7 @@
 """Lineage jobs: manifest tables, blast radii, descendants, cycles, depth and components.
 
 Each job parses the manifests once, writes the node, edge and health tables to its
-run folder, and runs the reachability loops over those written tables.
+run folder, and runs the searches over those written tables.
 """
 
 from __future__ import annotations
@@ -299,7 +299,7 @@ def stale_manifest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident's blast radius estimated from per-node HyperLogLog sketches."""
+    """Every incident's blast radius estimated from each node's descendants with the least hashes."""
     lin = load_lineage(spark, data_dir, "approx-radius")
     resolved = resolved_runs(spark, data_dir, lin)
     est = L.approx_radius_per_node(spark, lin.edges, f"{lin.folder}/sketches")
