@@ -243,29 +243,23 @@ def _decide_runs(key, batches, state):
         issue_id = trace_url = runbook = diagnosis = file_path = pass_fix = None
         manifest_id = first_pass = max_no = None
         has_incident = has_last = decided = False
-    for pdf in batches:
-        inc = pdf[pdf["_kind"] == "incident"]
-        if len(inc) and not has_incident:
-            r = inc.iloc[0]
-            issue_id, trace_url, runbook, diagnosis = r["issue_id"], r["trace_url"], r["runbook"], r["diagnosis"]
-            manifest_id = None if pd.isna(r["manifest_id"]) else int(r["manifest_id"])
-            file_path, has_incident = r["file_path"], True
-        att = pdf[pdf["_kind"] == "attempt"]
-        if len(att):
-            nos = att["attempt_no"].astype("int64")
-            passed = (att["test_result"].fillna("").str.startswith("PASS")
-                      & att["semantic_result"].fillna("").str.startswith("PASS"))
-            if passed.any():
-                best = nos[passed].idxmin()
-                if first_pass is None or int(nos[best]) < first_pass:
-                    first_pass, pass_fix = int(nos[best]), att.loc[best, "proposed_fix"]
-            has_last = bool(has_last or (nos == 3).any())
-            max_no = int(max(nos.max(), max_no or 0))
-    out = pd.DataFrame(columns=DECISION.replace(" string", "").replace(" bigint", "").replace(" int", "").split(", "))
+    # A run has few rows in a micro-batch: one by one they are folded in far faster than by column operations.
+    for r in (row for pdf in batches for row in pdf.to_dict("records")):
+        if r["_kind"] == "incident":
+            if not has_incident:
+                issue_id, trace_url, runbook, diagnosis = r["issue_id"], r["trace_url"], r["runbook"], r["diagnosis"]
+                manifest_id = None if pd.isna(r["manifest_id"]) else int(r["manifest_id"])
+                file_path, has_incident = r["file_path"], True
+            continue
+        no = int(r["attempt_no"])
+        passed = str(r["test_result"]).startswith("PASS") and str(r["semantic_result"]).startswith("PASS")
+        if passed and (first_pass is None or no < first_pass):
+            first_pass, pass_fix = no, r["proposed_fix"]
+        has_last, max_no = has_last or no == 3, max(no, max_no or 0)
     fixed = first_pass is not None and first_pass <= 3
     if not decided and has_incident and (fixed or has_last):
         decided = True
-        out = pd.DataFrame([{
+        yield pd.DataFrame([{
             "run_id": run_id, "issue_id": issue_id, "trace_url": trace_url, "runbook": runbook,
             "diagnosis": diagnosis, "manifest_id": manifest_id, "file_path": file_path,
             "outcome": "fixed" if fixed else "gave_up", "attempts": first_pass if fixed else 3,
@@ -273,7 +267,6 @@ def _decide_runs(key, batches, state):
         }])
     state.update((issue_id, trace_url, runbook, diagnosis, manifest_id, file_path,
                   has_incident, first_pass, pass_fix, has_last, max_no, decided))
-    yield out
 
 
 def review_queue(
