@@ -2,6 +2,7 @@
 
 from pipecheck.functions.columns import (
     DATA_FIX_MARKERS,
+    DIGEST,
     IDEMPOTENT_MARKERS,
     contains_any,
     hours_between,
@@ -10,6 +11,7 @@ from pipecheck.functions.columns import (
     is_test_id,
     late_flag,
     norm_text,
+    row_digest,
     starts_pass,
     strip_ws,
     utc_day,
@@ -17,6 +19,7 @@ from pipecheck.functions.columns import (
 
 __all__ = [
     "DATA_FIX_MARKERS",
+    "DIGEST",
     "IDEMPOTENT_MARKERS",
     "contains_any",
     "hours_between",
@@ -25,6 +28,7 @@ __all__ = [
     "is_test_id",
     "late_flag",
     "norm_text",
+    "row_digest",
     "starts_pass",
     "strip_ws",
     "utc_day",
