@@ -131,8 +131,9 @@ def downstream_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = resolved_runs(spark, data_dir, lin)
     reach = L.reachable(spark, lin.edges, roots_of(resolved), f"{lin.folder}/reach").filter(~is_test_id("node"))
     owners = _owners(spark, data_dir).withColumnRenamed("uid", "node")
+    # Pairs of root and node, and of asset and owner, occur once, so rows are assets.
     per_root = reach.join(owners, "node", "left").groupBy("manifest_id", "root", "owner").agg(
-        F.count_distinct("node").cast("long").alias("n_assets")
+        F.count(F.lit(1)).cast("long").alias("n_assets")
     )
     runs = resolved.filter("known").select("run_id", "manifest_id", F.col("node_id").alias("root"))
     return runs.join(per_root, ["manifest_id", "root"]).select("run_id", "owner", "n_assets")
