@@ -136,3 +136,26 @@ def test_ingest_keeps_every_row_of_files_in_any_order(spark, small_dir, scratch_
         thirds.where(F.col("third") == part + 1).drop("third").write.mode("append").parquet(src)
         path = SJ.ingest_distinct(stream(spark, src, "raw_sales"), out)
     assert spark.read.parquet(path).count() == sales.distinct().count()
+
+
+def test_a_run_gives_no_rows_until_it_is_decided():
+    import pandas as pd
+
+    from pipecheck.streaming.jobs import ATTEMPT_COLUMNS, INCIDENT_COLUMNS, _decide_runs
+
+    class State:
+        exists, get = False, None
+
+        def update(self, new):
+            self.exists, self.get = True, new
+
+    def arrive(state, **row):
+        row = dict.fromkeys([*INCIDENT_COLUMNS, *ATTEMPT_COLUMNS]) | row
+        return [r for out in _decide_runs(("r",), iter([pd.DataFrame([row])]), state) for r in (out.to_dict("records") or [None])]
+
+    state = State()
+    assert arrive(state, _kind="attempt", attempt_no=1, test_result="FAIL", proposed_fix="one") == []
+    assert arrive(state, _kind="attempt", attempt_no=2, test_result="PASS", semantic_result="PASS", proposed_fix="two") == []
+    (decided,) = arrive(state, _kind="incident", issue_id="i", manifest_id=4, file_path="f")
+    assert (decided["outcome"], decided["attempts"], decided["passing_fix"], decided["manifest_id"]) == ("fixed", 2, "two", 4)
+    assert arrive(state, _kind="attempt", attempt_no=3, test_result="FAIL") == []
