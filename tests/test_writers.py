@@ -147,3 +147,11 @@ def test_clusters_need_shared_storage():
     refuse_local_folder("yarn", "hdfs://store/warehouse")
     with pytest.raises(ValueError, match="shared storage"):
         refuse_local_folder("yarn", "file:/tmp/warehouse")
+
+
+def test_difference_counts_copies_and_tells_nulls_apart(spark):
+    nan, schema = float("nan"), "a string, b string, c double"
+    once = spark.createDataFrame([("x", None, 1.0), (None, None, nan), ("y", "y", 0.0), ("y", "y", 0.0)], schema)
+    twice = spark.createDataFrame([(None, "x", 1.0), (None, None, nan), ("y", "y", -0.0), ("z", "y", None), ("z", "y", None)], schema)
+    assert repair.multiset_difference(once, twice).first() == (2, 3)
+    assert repair.multiset_difference(twice, twice).first() == (0, 0)
