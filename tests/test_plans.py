@@ -3,8 +3,9 @@
 import pytest
 
 from pipecheck.operators.stats import output_stats
-from pipecheck.plans import building_blocks, reports
-from pipecheck.sources.tables import read_table
+from pipecheck.operators.sales import duplicate_delivery_report
+from pipecheck.plans import building_blocks, repair, reports
+from pipecheck.sources.tables import SCHEMAS, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -43,3 +44,12 @@ def test_report_jobs_have_no_python(spark, small_dir, job):
 def test_filters_reach_the_scan(spark, small_dir):
     text = plan_text(building_blocks.null_key_filter(spark, small_dir))
     assert "PushedFilters: [IsNotNull(user_id)]" in text
+
+
+@pytest.mark.parametrize("compare", [duplicate_delivery_report, lambda raw: repair.multiset_difference(raw, raw)])
+def test_rows_are_compared_without_shuffling_their_texts(spark, compare):
+    import re
+
+    raw = spark.createDataFrame([(None,) * len(SCHEMAS["raw_sales"])] * 3, SCHEMAS["raw_sales"])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan_text(compare(raw)))
+    assert shuffled and not any("note" in columns or "_row" in columns for columns in shuffled)
