@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,35 +26,40 @@ def apply_weeks(table: VersionedTable, raw: DataFrame, feed: DataFrame) -> None:
     """Write the landed sales as version 0, then one version per week of the feed, in order of time.
 
     A version is labelled with its Monday; weeks that the table has are left alone, so a rerun adds nothing.
+    Sales that the weeks ahead correct are kept in files apart, so a week reads and writes only those.
     """
     done = set(table.versions().values())
-    if "landed" not in done:
-        table.create(raw, "landed")
     feed = feed.withColumn("week", F.date_trunc("week", utc_day("corrected_at")).cast("date"))
-    for (week,) in feed.select("week").distinct().orderBy("week").collect():  # one row per week
-        if str(week) in done:
-            continue
-        judged = correction_outcomes(table.read(), feed.filter(F.col("week") == F.lit(week)).drop("week"))
+    weeks = [week for (week,) in feed.select("week").distinct().orderBy("week").collect() if str(week) not in done]  # one row per week
+    ahead = feed.filter(F.col("week").isin(weeks)).select("sale_id")
+    if "landed" not in done:
+        table.create(raw, "landed", ahead)
+    settled: set[str] = set()  # files without a sale that these weeks correct
+    for week in weeks:
+        files = [f for f in table.files() if f not in settled]
+        within = sorted(table.holding(ahead, files))
+        settled.update(set(files).difference(within))
+        judged = correction_outcomes(table.read_files(within), feed.filter(F.col("week") == F.lit(week)).drop("week"))
         path = f"{table.path}/outcomes/week={week}"
         judged.write.mode("overwrite").parquet(path)
         judged = table.spark.read.schema(judged.schema).parquet(path)
         upserts = judged.filter("outcome in ('updated', 'inserted')").select("sale_id", "amount", "user_id")
-        table.change(judged.filter("outcome = 'deleted'").select("sale_id"), upserts, ["amount", "user_id"], str(week))
+        table.change(judged.filter("outcome = 'deleted'").select("sale_id"), upserts, ["amount", "user_id"], str(week), within, ahead)
 
 
 def version_counts(table: VersionedTable) -> DataFrame:
     """Rows, keyless rows and amount of every version, with what each week removed and added."""
     money = F.when(~F.isnan("amount"), F.col("amount")).cast("decimal(18,2)")
+    sums = table.sums(F.lit(1), F.col("user_id").isNull().cast("int"), money)
     rows, before = [], 0
-    for version, label in table.versions().items():
-        count, keyless, amount = table.read(version).agg(
-            F.count("*"), F.count_if(F.col("user_id").isNull()), F.coalesce(F.sum(money), F.lit(0)).cast("decimal(38,2)")).first()
+    for version, label, count, keyless, amount in sorted(map(tuple, sums.collect())):  # one row per version
+        count = count or 0
         added = 0
         if version:
             outcomes = table.spark.read.parquet(f"{table.path}/outcomes/week={label}")
             added = outcomes.filter("outcome = 'inserted'").count()
         removed = before + added - count if version else 0
-        rows.append((version, label if version else None, count, removed, added, keyless, amount))
+        rows.append((version, label if version else None, count, removed, added, keyless or 0, amount or Decimal(0)))
         before = count
     named = table.spark.createDataFrame(rows, COUNTS.replace("week date", "week string"))
     return named.withColumn("week", F.col("week").cast("date"))

@@ -79,3 +79,20 @@ def test_weekly_versions(spark, request, which, scratch_dir):
                 sales[sale] = [(pick(c.amount, a), pick(c.user_id, u)) for a, u in sales.get(sale, [(None, None)])]
         want.append(state(len(want), week, removed, added))
     assert found == want
+
+
+def test_weeks_write_only_the_sales_that_they_correct(spark, small_dir, scratch_dir):
+    raw, feed = (read_table(spark, small_dir, t) for t in ("raw_sales", "sale_corrections"))
+    feed = feed.filter("corrected_at < timestamp'2026-10-26 00:00:00+00:00'")
+    at_once, in_two = (version_jobs.sales_versions(spark, f"{scratch_dir}/{name}") for name in ("once", "two"))
+    version_jobs.apply_weeks(at_once, raw, feed)
+    version_jobs.apply_weeks(in_two, raw, feed.filter("corrected_at < timestamp'2026-10-12 00:00:00+00:00'"))
+    first = len(in_two.versions())
+    version_jobs.apply_weeks(in_two, raw, feed)
+    assert 1 < first < len(in_two.versions()) == len(at_once.versions())
+    for table, runs in ((at_once, 1), (in_two, 2)):
+        written = {f for v in table.versions() for f in table.files(v)}
+        assert table.read_files(sorted(written)).count() < (runs + 0.5) * raw.count()
+    assert sorted(map(tuple, version_jobs.version_counts(at_once).collect()), key=lambda r: r[0]) == sorted(
+        map(tuple, version_jobs.version_counts(in_two).collect()), key=lambda r: r[0])
+    assert at_once.read().exceptAll(in_two.read()).isEmpty()
